@@ -20,7 +20,7 @@ FIELD_COUNT = 9
 STATUSES = ("null", "empty", "header", "missing", "short", "long", "bad_number", "ok")
 
 # Characters U+0000-U+0020 are stripped from both ends of a field (a U+FEFF stays).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 # A finite decimal: optional sign, digits, optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -34,7 +34,12 @@ _TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 def strip_controls(c: Column) -> Column:
     """Trim characters U+0000-U+0020 from both ends, as the feed's producers pad fields."""
-    return F.regexp_replace(c, _EDGE_CONTROLS, "")
+    return F.btrim(c, F.lit(_EDGE_CONTROLS))
+
+
+def drop_trailing_separators(value: Column) -> Column:
+    """The line without trailing ';' characters (Java-style split drops those fields)."""
+    return F.call_function("rtrim", F.lit(";"), value)
 
 
 def split_fields(value: Column) -> Column:
@@ -42,7 +47,7 @@ def split_fields(value: Column) -> Column:
 
     Trailing empty fields vanish, so ``a;b;;`` has two fields while ``a;;b`` has three.
     """
-    return F.split(F.regexp_replace(value, ";+$", ""), ";", -1)
+    return F.split(drop_trailing_separators(value), ";", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -55,54 +60,91 @@ def is_decimal_number(text: Column) -> Column:
     return F.coalesce(text.rlike(_DECIMAL_NUMBER), F.lit(False))
 
 
-def line_status(value: Column, fields: Column) -> Column:
-    """The first status that applies to a raw line; see ``STATUSES``."""
-    numbers_ok = is_decimal_number(field(fields, 3))
-    for position in range(4, FIELD_COUNT + 1):
-        numbers_ok = numbers_ok & is_decimal_number(field(fields, position))
+# A nine-field line whose fields 3-9, once trimmed, are all finite decimal numbers.
+_NUMBERS_LINE = (
+    r"^[^;]*;[^;]*(;[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[\x00-\x20]*){7}$"
+)
+
+
+def field_count(value: Column) -> Column:
+    """Number of ';'-separated fields once trailing ';' characters are dropped."""
+    body = drop_trailing_separators(value)
+    return F.length(body) - F.length(F.replace(body, F.lit(";"), F.lit(""))) + 1
+
+
+def line_status(value: Column) -> Column:
+    """The first status that applies to a raw line; see ``STATUSES``.
+
+    Computed from the raw text with one separator count and one regular
+    expression, so it stays cheap even where the optimizer copies it into a
+    pushed-down filter.
+    """
+    count = field_count(value)
     return (
         F.when(value.isNull(), "null")
         .when(F.length(value) == 0, "empty")
         .when(value.contains("Date"), "header")
         .when(value.contains("?"), "missing")
-        .when(F.size(fields) < FIELD_COUNT, "short")
-        .when(F.size(fields) > FIELD_COUNT, "long")
-        .when(~numbers_ok, "bad_number")
+        .when(count < FIELD_COUNT, "short")
+        .when(count > FIELD_COUNT, "long")
+        .when(~drop_trailing_separators(value).rlike(_NUMBERS_LINE), "bad_number")
         .otherwise("ok")
     )
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+# A wall-clock time with each part in range: hours 0-23, minutes and seconds 0-59.
+_VALID_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
+
+# Hour field before the first ':', 0-23 in one or two digits.
+_VALID_HOUR = r"^([01]?[0-9]|2[0-3])$"
+
+
+def int_part(text: Column, delimiter: str, position: int) -> Column:
+    """The integer at a 1-based position of ``text`` cut on a literal delimiter, else null."""
+    return F.split_part(text, F.lit(delimiter), F.lit(position)).try_cast("int")
+
+
+def two_digit_year(year_text: Column) -> Column:
+    """Year number; a two-digit year means 20yy."""
+    return year_text.try_cast("int") + F.when(F.length(year_text) == 2, 2000).otherwise(0)
 
 
-def parse_date(text: Column) -> Column:
-    """Day-first date; a two-digit year means 20yy.  Impossible dates give null."""
-    matched = text.rlike(_DATE_PATTERN)
-    day = _part(text, _DATE_PATTERN, 1)
-    month = _part(text, _DATE_PATTERN, 2)
-    year_text = F.regexp_extract(text, _DATE_PATTERN, 3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
-        year_text.try_cast("int")
+def is_date_shape(text: Column) -> Column:
+    """Day and month of one or two digits and a year of two or four, '/'-separated."""
+    return text.rlike(_DATE_PATTERN)
+
+
+def is_valid_time(text: Column) -> Column:
+    """hours:minutes:seconds with every part in range."""
+    return text.rlike(_VALID_TIME)
+
+
+def is_leap(year: Column) -> Column:
+    return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    return (
+        F.when(month.isin(4, 6, 9, 11), 30)
+        .when(month == 2, F.when(is_leap(year), 29).otherwise(28))
+        .otherwise(31)
     )
-    moment = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(matched, moment.cast("date"))
+
+
+def calendar_date(shape_ok: Column, year: Column, month: Column, day: Column) -> Column:
+    """The date of checked parts, null when the day does not exist (31/2, 0/13)."""
+    valid = shape_ok & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.when(valid, F.date_add(F.make_date(year, month, F.lit(1)), day - 1))
 
 
 def parse_hour(text: Column) -> Column:
     """The integer before the first ':' of the time field when it is 0-23, else null."""
     head = F.substring_index(text, ":", 1)
-    hour = F.when(head.rlike("^[0-9]{1,2}$"), head.try_cast("int"))
-    return F.when(hour.between(0, 23), hour)
-
-
-def parse_timestamp(date: Column, text: Column) -> Column:
-    """Date plus hours:minutes:seconds, each field in range; null otherwise."""
-    hours = _part(text, _TIME_PATTERN, 1)
-    minutes = _part(text, _TIME_PATTERN, 2)
-    seconds = _part(text, _TIME_PATTERN, 3)
-    valid = text.rlike(_TIME_PATTERN) & (hours <= 23) & (minutes <= 59) & (seconds <= 59)
-    moment = F.try_make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds
-    )
-    return F.when(valid & date.isNotNull(), moment)
+    return F.when(head.rlike(_VALID_HOUR), head.try_cast("int"))
+
+
+def wall_clock(date: Column, time_ok: Column, hours: Column, minutes: Column, seconds: Column) -> Column:
+    """Date plus a checked time of day as ``timestamp_ntz``; null when either is invalid."""
+    offset = hours * 3600 + minutes * 60 + seconds
+    moment = F.timestamp_add("SECOND", offset, date.cast("timestamp_ntz"))
+    return F.when(date.isNotNull() & time_ok, moment)

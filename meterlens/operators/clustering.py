@@ -336,8 +336,9 @@ def bucket_groups(totals: DataFrame, k: int, by: Sequence[str] = ()) -> DataFram
         )
 
     points = totals.select(*by, F.col("bucket").cast("int"), F.col("usage_wh").cast("double"))
-    grouping = by if by else [F.lit(0)]
-    return points.groupBy(*grouping).applyInPandas(solve, schema)
+    if not by:
+        points = points.withColumn("_all", F.lit(0))
+    return points.groupBy(*(by or ["_all"])).applyInPandas(solve, schema)
 
 
 def per_key_cost_curves(points: DataFrame, features: Sequence[str], max_k: int, by: Sequence[str], seed: int = 42) -> DataFrame:

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.lines import (
+    calendar_date,
     field,
+    int_part,
+    is_date_shape,
+    is_valid_time,
     line_status,
-    parse_date,
     parse_hour,
-    parse_timestamp,
     split_fields,
+    two_digit_year,
+    wall_clock,
 )
 from meterlens.functions.measures import MEASURES
 
@@ -43,28 +47,46 @@ _FIELDS = "_fields"
 
 
 def classify_lines(feed: DataFrame) -> DataFrame:
-    """Add the split fields and the line ``status`` to every feed row."""
-    with_fields = feed.withColumn(_FIELDS, split_fields(F.col("value")))
-    return with_fields.withColumn("status", line_status(F.col("value"), F.col(_FIELDS)))
+    """Add the line ``status`` to every feed row."""
+    return feed.withColumn("status", line_status(F.col("value")))
 
 
 def _typed(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    fields = F.col(_FIELDS)
-    date_text, time_text = field(fields, 1), field(fields, 2)
-    return (
-        classified.withColumn("date", parse_date(date_text))
-        .withColumn("hour", parse_hour(time_text))
-        .withColumn("ts", parse_timestamp(F.col("date"), time_text))
-        .select(
-            *(c for c in READING_COLUMNS if c not in MEASURES and c not in ("date", "hour", "ts")),
-            "date",
-            "hour",
-            "ts",
-            *(field(fields, 3 + i).try_cast("double").alias(m) for i, m in enumerate(MEASURES)),
-            *keep,
-        )
-        .select(*READING_COLUMNS, *keep)
+    """Typed reading columns, built in stages so every part is computed once per row.
+
+    The typed values leave through ``inline`` of a one-element array.  Filters
+    that later jobs place on ``date``, ``hour`` or ``ts`` therefore stay above
+    the parse instead of being pushed below it, where the optimizer would copy
+    the whole parse into the filter and evaluate it twice.
+    """
+    c = F.col
+    split = classified.withColumn(_FIELDS, split_fields(c("value")))
+    texts = split.withColumns(
+        {
+            "_d": field(c(_FIELDS), 1),
+            "_t": field(c(_FIELDS), 2),
+            **{m: field(c(_FIELDS), 3 + i).try_cast("double") for i, m in enumerate(MEASURES)},
+        }
     )
+    parts = texts.withColumns(
+        {
+            "_day": int_part(c("_d"), "/", 1),
+            "_month": int_part(c("_d"), "/", 2),
+            "_year": two_digit_year(F.split_part(c("_d"), F.lit("/"), F.lit(3))),
+            "_date_ok": is_date_shape(c("_d")),
+            "_hh": int_part(c("_t"), ":", 1),
+            "_mi": int_part(c("_t"), ":", 2),
+            "_ss": int_part(c("_t"), ":", 3),
+            "_time_ok": is_valid_time(c("_t")),
+            "hour": parse_hour(c("_t")),
+        }
+    )
+    dated = parts.withColumn("date", calendar_date(c("_date_ok"), c("_year"), c("_month"), c("_day")))
+    timed = dated.withColumn("ts", wall_clock(c("date"), c("_time_ok"), c("_hh"), c("_mi"), c("_ss")))
+    parsed = ("date", "hour", "ts", *MEASURES)
+    passthrough = [x for x in (*READING_COLUMNS, *keep) if x not in parsed]
+    fenced = timed.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
+    return fenced.select(*READING_COLUMNS, *keep)
 
 
 def classify_and_parse(feed: DataFrame) -> DataFrame:
