@@ -68,26 +68,31 @@ class KMeansFit:
     cost: float
 
 
-def _means(points: DataFrame, features: Sequence[str], label: Column, changed: Column | None):
-    aggs = [F.count(F.lit(1)).alias("_n"), *(F.sum(f).alias(f) for f in features)]
-    if changed is not None:
-        aggs.append(F.sum(F.when(changed, 1).otherwise(0)).alias("_changed"))
-    rows = points.groupBy(label.alias("_g")).agg(*aggs).orderBy("_g").collect()
-    groups = [r["_g"] for r in rows]
-    sizes = [r["_n"] for r in rows]
-    centres = [[r[f] / r["_n"] for f in features] for r in rows]
-    moved = sum(r["_changed"] for r in rows) if changed is not None else None
-    return groups, centres, sizes, moved
+def _own_centre_sq_distance(features: Sequence[str], centres, label: Column) -> Column:
+    own = [F.element_at(F.array(*(F.lit(float(c[i])) for c in centres)), label + 1) for i in range(len(features))]
+    return sum(((F.col(f) - o) * (F.col(f) - o) for f, o in zip(features, own)), F.lit(0.0))
 
 
-def _cost(points: DataFrame, features: Sequence[str], centres) -> float:
+def _means(points: DataFrame, features: Sequence[str], centres, changed: Column | None = None):
+    """One Lloyd round: group sizes, means and cost under ``centres``, plus points moved.
+
+    Returns k rows at most, so only k means travel to the driver.
+    """
     label = nearest_centre(features, centres)
-    own = [
-        F.element_at(F.array(*(F.lit(float(c[i])) for c in centres)), label + 1) for i in range(len(features))
+    aggs = [
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(_own_centre_sq_distance(features, centres, label)).alias("_cost"),
+        *(F.sum(f).alias(f) for f in features),
     ]
-    sq = sum(((F.col(f) - o) * (F.col(f) - o) for f, o in zip(features, own)), F.lit(0.0))
-    value = points.agg(F.sum(sq)).first()[0]
-    return float(value or 0.0)
+    if changed is not None:
+        aggs.append(F.sum(F.when(changed(label), 1).otherwise(0)).alias("_changed"))
+    rows = sorted(points.groupBy(label.alias("_g")).agg(*aggs).collect(), key=lambda r: r["_g"])
+    groups = [r["_g"] for r in rows]
+    sizes = [r["_n"] for r in rows]
+    means = [[r[f] / r["_n"] for f in features] for r in rows]
+    cost = float(sum(r["_cost"] for r in rows))
+    moved = sum(r["_changed"] for r in rows) if changed is not None else None
+    return groups, means, sizes, cost, moved
 
 
 def _stage(points: DataFrame) -> DataFrame:
@@ -103,47 +108,45 @@ def fit_kmeans(
     features: Sequence[str],
     k: int,
     seed: int = 42,
-    init_iterations: int = 10,
+    max_iter: int = 20,
     max_rounds: int = 500,
     staged: bool = False,
 ) -> KMeansFit | None:
     """Cluster ``points`` on ``features`` into at most ``k`` groups; None when there are no points.
 
-    MLlib provides the starting centres; Lloyd rounds then run until the
-    partition stops changing, so the result is a fixed point whatever MLlib's
-    tolerance.  Each round is one aggregate job over the staged points that
-    returns k rows.  Pass ``staged=True`` when ``points`` is already
+    MLlib's distributed k-means (k-means|| start, run with zero tolerance) does
+    the bulk of the work.  Lloyd rounds with exact distances then continue
+    until no point changes group, so the result is a fixed point even where
+    MLlib stopped at ``max_iter`` or used its distance shortcut; usually two
+    rounds confirm it.  Pass ``staged=True`` when ``points`` is already
     checkpointed and cached.
     """
     _check_k(k)
     features = list(features)
     data = points if staged else _stage(points)
-    _, centres, sizes, _ = _means(data, features, F.lit(0), None)
-    if not sizes:
+    if data.limit(1).count() == 0:
         return None
-    if k > 1:
-        centres = _initial_centres(data, features, k, seed, init_iterations)
-        previous, origin = None, None
-        for _ in range(max_rounds):
-            label = nearest_centre(features, centres)
-            # Compare with the previous round through the group each new centre came
-            # from, so a group that empties does not shift the others' indices.
-            changed = None if previous is None else F.element_at(origin, label + 1) != previous
-            groups, new_centres, new_sizes, moved = _means(data, features, label, changed)
-            if moved == 0:
-                break
-            origin = F.array(*(F.lit(g) for g in groups))
-            previous = label
-            centres = new_centres
-        else:
-            _log.warning("k-means did not settle within %d rounds", max_rounds)
-            label = nearest_centre(features, centres)
-            groups, new_centres, new_sizes, _ = _means(data, features, label, None)
-        keep = [i for i in range(len(centres)) if i in set(groups)]
-        centres = [centres[i] for i in keep]
-        sizes = new_sizes
+    if k == 1:
+        centres = [[0.0] * len(features)]
+        _, centres, sizes, _, _ = _means(data, features, centres)
+    else:
+        centres = _initial_centres(data, features, k, seed, max_iter)
+    previous = None
+    for _ in range(max_rounds):
+        groups, means, sizes, cost, moved = _means(data, features, centres, previous)
+        if moved == 0 or k == 1:
+            break
+        # Compare the next round with this one through the group each new centre
+        # came from, so a group that empties does not shift the others' indices.
+        origin = F.array(*(F.lit(g) for g in groups))
+        this_round = nearest_centre(features, centres)
+        previous = lambda label, origin=origin, this_round=this_round: F.element_at(origin, label + 1) != this_round
+        centres = means
+    else:
+        _log.warning("k-means did not settle within %d rounds", max_rounds)
+    centres = [centres[g] for g in groups]
     assigned = data.withColumn(CLUSTER, nearest_centre(features, centres))
-    return KMeansFit(assigned, centres, sizes, _cost(data, features, centres))
+    return KMeansFit(assigned, centres, sizes, cost)
 
 
 def _initial_centres(points: DataFrame, features, k, seed, iterations) -> list[list[float]]:
@@ -151,7 +154,7 @@ def _initial_centres(points: DataFrame, features, k, seed, iterations) -> list[l
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
-    model = KMeans(k=k, seed=seed, maxIter=iterations, featuresCol="_v").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=0.0, featuresCol="_v").fit(vectors)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 

@@ -310,15 +310,18 @@ HOURS = list(range(24))
 def load_shapes(readings: DataFrame) -> DataFrame:
     """Each meter's mean active power in every hour of the day, as 24 columns h0..h23.
 
-    Meters missing any hour are left out.  The pivot values are fixed, so no
-    extra pass is needed to discover them.
+    Means are taken per meter and hour first; the second aggregate spreads each
+    meter's (at most 24) hourly means into columns.  Meters missing any hour are
+    left out.
     """
     from meterlens.functions.measures import exact_mean
 
     timed = readings.filter(F.col("hour").isNotNull())
-    wide = timed.groupBy("meter_id").pivot("hour", HOURS).agg(exact_mean("active_power_kw"))
-    renamed = wide.select("meter_id", *(F.col(str(h)).alias(f"h{h}") for h in HOURS))
-    return renamed.dropna(subset=[f"h{h}" for h in HOURS])
+    hourly = timed.groupBy("meter_id", "hour").agg(exact_mean("active_power_kw").alias("_mean"))
+    wide = hourly.groupBy("meter_id").agg(
+        *(F.max(F.when(F.col("hour") == h, F.col("_mean"))).alias(f"h{h}") for h in HOURS)
+    )
+    return wide.dropna(subset=[f"h{h}" for h in HOURS])
 
 
 def load_shape_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
