@@ -132,3 +132,21 @@ def reject_lines(feed: DataFrame) -> DataFrame:
 def line_quality(feed: DataFrame) -> DataFrame:
     """Number of feed rows per status; the counts sum to the feed's row count."""
     return classify_lines(feed).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+
+
+def measure_presence(table: DataFrame) -> DataFrame:
+    """Per measure, how many values are present and their exact sum.
+
+    ``table`` has the date, the time and the seven measures in file order under
+    any names (as a delimited reader with a header gives them); measures are
+    taken by position.
+    """
+    from meterlens.functions.measures import decimal_sum
+
+    columns = table.columns[2 : 2 + len(MEASURES)]
+    wide = table.agg(
+        *(F.count(F.col(f"`{c}`").try_cast("double")).alias(f"n{i}") for i, c in enumerate(columns)),
+        *(decimal_sum(F.col(f"`{c}`").try_cast("double")).alias(f"s{i}") for i, c in enumerate(columns)),
+    )
+    pairs = ", ".join(f"'{m}', n{i}, cast(s{i} as double)" for i, m in enumerate(MEASURES))
+    return wide.select(F.expr(f"stack({len(MEASURES)}, {pairs}) as (measure, present, total)"))

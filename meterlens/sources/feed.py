@@ -127,4 +127,12 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     ``?`` marks a missing measure and becomes null.  Inference costs an extra pass
     over the files; jobs that run daily should prefer the typed ingest path.
     """
-    return spark.read.csv(path, sep=";", header=True, inferSchema=True, nullValue="?")
+    return spark.read.csv(
+        path,
+        sep=";",
+        header=True,
+        inferSchema=True,
+        nullValue="?",
+        ignoreLeadingWhiteSpace=True,
+        ignoreTrailingWhiteSpace=True,
+    )
