@@ -200,25 +200,37 @@ def one_group_cost(points: DataFrame, features: Sequence[str]) -> DataFrame:
     ).filter(F.col("_n") > 0).select("cost")
 
 
-def cost_curve(points: DataFrame, features: Sequence[str], max_k: int, seed: int = 42) -> DataFrame:
+# Largest number of points a cost curve fits inside one task (7 doubles each,
+# well under a megabyte); larger inputs use the distributed fit for every k.
+LOCAL_CURVE_LIMIT = 20_000
+
+
+def cost_curve(
+    points: DataFrame, features: Sequence[str], max_k: int, seed: int = 42, local_limit: int = LOCAL_CURVE_LIMIT
+) -> DataFrame:
     """k-means cost of the points for every k from 1 to ``max_k``, each fitted independently.
 
-    The points are staged once and reused by every fit.  No points give no rows.
+    The points are staged once and counted.  Up to ``local_limit`` points (one
+    per week of a few years, say) the whole curve is fitted in one small pandas
+    group; beyond that, each k is a distributed fit over the staged points.  No
+    points give no rows.
     """
     _check_k(max_k)
     spark = points.sparkSession
-    staged = _stage(points)
-    rows = []
-    try:
-        one = one_group_cost(staged, features).collect()
-        if one:
-            rows.append((1, float(one[0]["cost"])))
-            for k in range(2, max_k + 1):
-                fit = fit_kmeans(staged, features, k, seed=seed, staged=True)
-                rows.append((k, fit.cost))
-    finally:
-        staged.unpersist()
+    staged = _stage(points.select(*features))
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("cost", T.DoubleType())])
+    n = staged.count()
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    if n <= local_limit:
+        keyed = staged.withColumn("_all", F.lit(0))
+        return per_key_cost_curves(keyed, features, max_k, ["_all"], seed=seed).select("k", "cost")
+    rows = []
+    one = one_group_cost(staged, features).collect()
+    rows.append((1, float(one[0]["cost"])))
+    for k in range(2, max_k + 1):
+        fit = fit_kmeans(staged, features, k, seed=seed, staged=True)
+        rows.append((k, fit.cost))
     return spark.createDataFrame(rows, schema)
 
 
