@@ -1,3 +1,142 @@
-"""Reference SQL, filled below."""
+"""Reference SQL for DuckDB, stating what several analyses return.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement runs over the tables registered as views under their names
+(``meter_feed``, ``meters``, ``sites``) and should give the same rows as the
+function of the same name in ``meterlens.plans.queries``.  They are written
+independently of the Spark code, as a check on it.
+"""
+
+from __future__ import annotations
+
+# Typed ok readings, as the ingest step defines them.
+READINGS_SQL = r"""
+WITH raw AS (
+  SELECT *, rtrim(value, ';') AS v FROM meter_feed
+), classified AS (
+  SELECT *,
+    CASE
+      WHEN value IS NULL THEN 'null'
+      WHEN length(value) = 0 THEN 'empty'
+      WHEN contains(value, 'Date') THEN 'header'
+      WHEN contains(value, '?') THEN 'missing'
+      WHEN length(v) - length(replace(v, ';', '')) + 1 < 9 THEN 'short'
+      WHEN length(v) - length(replace(v, ';', '')) + 1 > 9 THEN 'long'
+      WHEN NOT regexp_full_match(v, '[^;]*;[^;]*(;[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[\x00-\x20]*){7}')
+        THEN 'bad_number'
+      ELSE 'ok'
+    END AS status
+  FROM raw
+), fields AS (
+  SELECT meter_id, site_id, file_name, line_no, landed_at,
+    list_transform(string_split(v, ';'), lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+  FROM classified WHERE status = 'ok'
+), parts AS (
+  SELECT *, f[1] AS dt, f[2] AS tm,
+    TRY_CAST(split_part(f[1], '/', 1) AS INTEGER) AS dd,
+    TRY_CAST(split_part(f[1], '/', 2) AS INTEGER) AS mm,
+    TRY_CAST(split_part(f[1], '/', 3) AS INTEGER)
+      + CASE WHEN length(split_part(f[1], '/', 3)) = 2 THEN 2000 ELSE 0 END AS yy
+  FROM fields
+), dated AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(dt, '[0-9]{1,2}/[0-9]{1,2}/([0-9]{4}|[0-9]{2})') AND mm BETWEEN 1 AND 12 AND dd >= 1
+      THEN CASE WHEN dd <= day(last_day(make_date(yy, mm, 1))) THEN make_date(yy, mm, dd) END
+    END AS date,
+    CASE WHEN regexp_full_match(split_part(tm, ':', 1), '([01]?[0-9]|2[0-3])')
+      THEN CAST(split_part(tm, ':', 1) AS INTEGER) END AS hour,
+    regexp_full_match(tm, '([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])') AS time_ok
+  FROM parts
+), readings AS (
+  SELECT meter_id, site_id, file_name, line_no, landed_at, date, hour,
+    CASE WHEN date IS NOT NULL AND time_ok THEN CAST(date AS TIMESTAMP)
+      + to_seconds(CAST(split_part(tm, ':', 1) AS INTEGER) * 3600 + CAST(split_part(tm, ':', 2) AS INTEGER) * 60
+                   + CAST(split_part(tm, ':', 3) AS INTEGER)) END AS ts,
+    CAST(f[3] AS DOUBLE) AS active_power_kw, CAST(f[4] AS DOUBLE) AS reactive_power_kw,
+    CAST(f[5] AS DOUBLE) AS voltage_v, CAST(f[6] AS DOUBLE) AS intensity_a,
+    CAST(f[7] AS DOUBLE) AS kitchen_wh, CAST(f[8] AS DOUBLE) AS laundry_wh,
+    CAST(f[9] AS DOUBLE) AS water_heater_and_ac_wh
+  FROM dated
+)
+"""
+
+_LINE_QUALITY = READINGS_SQL.replace("), readings AS (", "), unused AS (") + """
+SELECT status, count(*) AS n FROM classified GROUP BY status
+"""
+
+
+def _exact(column: str) -> str:
+    return f"CAST(sum(CAST({column} AS DECIMAL(38,9))) AS DOUBLE)"
+
+
+def _area_totals(bucket: str, where: str, keys: str = "") -> str:
+    key_cols = f"{keys}, " if keys else ""
+    return READINGS_SQL + f"""
+, areas AS (
+  SELECT {key_cols}{bucket} AS bucket, 'kitchen' AS area, kitchen_wh AS wh FROM readings WHERE {where}
+  UNION ALL SELECT {key_cols}{bucket}, 'laundry', laundry_wh FROM readings WHERE {where}
+  UNION ALL SELECT {key_cols}{bucket}, 'water_heater_and_ac', water_heater_and_ac_wh FROM readings WHERE {where}
+)
+SELECT {key_cols}area, CAST(bucket AS INTEGER) AS bucket, {_exact('wh')} AS usage_wh, {_exact('wh')} / 1000 AS usage_kwh
+FROM areas GROUP BY {key_cols}area, bucket
+"""
+
+
+_US_WEEK = "(dayofyear(date + CAST(6 - dayofweek(date) AS INTEGER)) + 6) // 7"
+
+_MEANS = ", ".join(
+    f"{_exact(m)} / count(*) AS {m}"
+    for m in (
+        "active_power_kw",
+        "reactive_power_kw",
+        "voltage_v",
+        "intensity_a",
+        "kitchen_wh",
+        "laundry_wh",
+        "water_heater_and_ac_wh",
+    )
+)
+
+ORACLE_SQL: dict[str, str] = {
+    "line_quality": _LINE_QUALITY,
+    "monthly_usage_job": _area_totals("month(date)", "date IS NOT NULL"),
+    "hourly_usage_job": _area_totals("hour", "hour IS NOT NULL"),
+    "meter_monthly_usage": _area_totals("month(date)", "date IS NOT NULL", keys="meter_id"),
+    "site_hourly_usage": _area_totals("hour", "hour IS NOT NULL", keys="site_id"),
+    "week_keys": READINGS_SQL
+    + f"""
+SELECT DISTINCT date, CAST(year(date) AS INTEGER) AS year, CAST({_US_WEEK} AS INTEGER) AS week,
+  concat(year(date), '_', {_US_WEEK}) AS week_key
+FROM readings WHERE date IS NOT NULL
+""",
+    "weekly_profiles": READINGS_SQL
+    + f"""
+, keyed AS (
+  SELECT *, CAST(coalesce(year(date), 1900) AS INTEGER) AS y, CAST(coalesce({_US_WEEK}, 0) AS INTEGER) AS w
+  FROM readings
+)
+SELECT y AS year, w AS week, concat(y, '_', w) AS week_key, count(*) AS n, {_MEANS}
+FROM keyed GROUP BY y, w
+""",
+    "daily_usage": READINGS_SQL
+    + f"""
+, areas AS (
+  SELECT date, 'kitchen' AS area, kitchen_wh AS wh FROM readings WHERE date IS NOT NULL
+  UNION ALL SELECT date, 'laundry', laundry_wh FROM readings WHERE date IS NOT NULL
+  UNION ALL SELECT date, 'water_heater_and_ac', water_heater_and_ac_wh FROM readings WHERE date IS NOT NULL
+)
+SELECT area, date, {_exact('wh')} AS usage_wh, count(*) AS rows FROM areas GROUP BY area, date
+""",
+    "duplicate_minutes": READINGS_SQL
+    + """
+SELECT meter_id, ts, count(*) AS copies,
+  count(DISTINCT (active_power_kw, reactive_power_kw, voltage_v, intensity_a, kitchen_wh, laundry_wh,
+                  water_heater_and_ac_wh)) AS variants,
+  count(DISTINCT file_name) AS files
+FROM readings WHERE ts IS NOT NULL GROUP BY meter_id, ts HAVING count(*) > 1
+""",
+    "meter_registry_history": """
+SELECT DISTINCT meter_id, updated_at AS valid_from,
+  lead(updated_at) OVER (PARTITION BY meter_id ORDER BY updated_at) AS valid_to, site_id, status, model
+FROM (SELECT DISTINCT ON (meter_id, updated_at) * FROM meters)
+""",
+}
