@@ -63,8 +63,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The raw feed with its declared schema (no inference, so bad files fail fast)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    """The raw feed with its declared schema (no inference, so bad files fail fast).
+
+    A landing table written as one large row group yields a single scan split,
+    and parsing would then run in one task.  When the scan has fewer splits
+    than the session's default parallelism, raw lines are spread round-robin
+    first; with many files (the usual case on a cluster) the scan is left alone.
+    """
+    feed = spark.read.schema(FEED_SCHEMA).parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < parallelism:
+        feed = feed.repartition(parallelism)
+    return feed
 
 
 def read_meters(spark: SparkSession, path: str) -> DataFrame:
