@@ -19,7 +19,14 @@ from pyspark.sql.window import Window
 
 from meterlens.functions.calendar import week_columns, week_key
 from meterlens.functions.lines import strip_controls
-from meterlens.functions.measures import AREAS, MEASURES, area_measure, decimal_sum, exact_sum
+from meterlens.functions.measures import (
+    AREAS,
+    EXACT_SUM_TYPE,
+    MEASURES,
+    area_measure,
+    decimal_sum,
+    exact_sum,
+)
 
 GRAINS = ("month", "hour")
 
@@ -232,10 +239,10 @@ def top_meters_monthly(readings: DataFrame, top: int = 10) -> DataFrame:
     never holds more than ``top`` rows per upstream task.
     """
     dated = readings.filter(F.col("date").isNotNull())
-    energy = sum((F.col(m) for m in AREAS.values()), F.lit(0.0))
+    kitchen, laundry, heater = (F.col(m).cast(EXACT_SUM_TYPE) for m in AREAS.values())
     per_meter = dated.groupBy(
         F.year("date").alias("year"), F.month("date").alias("month"), "meter_id"
-    ).agg(exact_sum(energy).alias("energy_wh"))
+    ).agg(F.sum(kitchen + laundry + heater).cast("double").alias("energy_wh"))
     order = F.row_number().over(
         Window.partitionBy("year", "month").orderBy(F.col("energy_wh").desc(), F.col("meter_id").asc())
     )

@@ -140,3 +140,238 @@ SELECT DISTINCT meter_id, updated_at AS valid_from,
 FROM (SELECT DISTINCT ON (meter_id, updated_at) * FROM meters)
 """,
 }
+
+_AREAS_LONG = """
+, areas AS (
+  SELECT *, 'kitchen' AS area, kitchen_wh AS wh FROM {src}
+  UNION ALL SELECT *, 'laundry', laundry_wh FROM {src}
+  UNION ALL SELECT *, 'water_heater_and_ac', water_heater_and_ac_wh FROM {src}
+)
+"""
+
+_WINNERS = """
+, winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, ts ORDER BY landed_at DESC, line_no DESC) AS rn
+    FROM readings WHERE ts IS NOT NULL
+  ) WHERE rn = 1
+)
+"""
+
+_FILE_SUMMARY = (
+    READINGS_SQL
+    + """
+, per_copy AS (
+  SELECT file_name, landed_at, min(meter_id) AS meter_id, min(site_id) AS site_id, count(*) AS lines,
+    count(*) FILTER (WHERE status = 'ok') AS ok_lines
+  FROM classified GROUP BY file_name, landed_at
+), spans AS (
+  SELECT file_name, landed_at, min(ts) AS first_ts, max(ts) AS last_ts FROM readings GROUP BY file_name, landed_at
+), files AS (
+  SELECT p.file_name, p.landed_at, meter_id, site_id, lines, ok_lines, lines - ok_lines AS rejected_lines,
+    first_ts, last_ts, count(*) OVER (PARTITION BY p.file_name) AS copies
+  FROM per_copy p LEFT JOIN spans s ON p.file_name = s.file_name AND p.landed_at = s.landed_at
+)
+"""
+)
+
+_DELAY = "(epoch_us(landed_at) - epoch_us(last_ts)) / 3600000000.0"
+
+ORACLE_SQL.update(
+    {
+        "file_summary": _FILE_SUMMARY + "SELECT * FROM files",
+        "late_uploads": _FILE_SUMMARY
+        + f"""
+SELECT file_name, landed_at, meter_id, last_ts, {_DELAY} AS delay_hours
+FROM files WHERE last_ts IS NOT NULL AND {_DELAY} > 7 * 24
+""",
+        "landing_lag_daily": _FILE_SUMMARY
+        + f"""
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS files,
+  quantile_disc({_DELAY}, 0.5) AS median_delay_hours, max({_DELAY}) AS max_delay_hours
+FROM files WHERE last_ts IS NOT NULL GROUP BY CAST(landed_at AS DATE)
+""",
+        "resent_file_changes": """
+WITH lines AS (
+  SELECT DISTINCT ON (file_name, landed_at, line_no) file_name, landed_at, line_no, value FROM meter_feed
+), copies AS (
+  SELECT file_name, landed_at, row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS copy_no,
+    count(*) OVER (PARTITION BY file_name) AS n
+  FROM (SELECT DISTINCT file_name, landed_at FROM lines)
+), cur AS (
+  SELECT l.*, c.copy_no FROM lines l JOIN copies c ON l.file_name = c.file_name AND l.landed_at = c.landed_at
+  WHERE c.n > 1
+)
+SELECT c.file_name, c.line_no, c.landed_at, p.value AS previous_value, c.value
+FROM cur c LEFT JOIN cur p ON p.file_name = c.file_name AND p.line_no = c.line_no AND p.copy_no = c.copy_no - 1
+WHERE c.copy_no > 1 AND (p.file_name IS NULL OR c.value IS DISTINCT FROM p.value)
+""",
+        "outage_runs": READINGS_SQL
+        + """
+, missing AS (
+  SELECT DISTINCT ON (file_name, landed_at, line_no) meter_id, file_name, landed_at, line_no
+  FROM classified WHERE status = 'missing'
+), islands AS (
+  SELECT *, line_no - row_number() OVER (PARTITION BY file_name, landed_at ORDER BY line_no) AS run FROM missing
+)
+SELECT min(meter_id) AS meter_id, file_name, landed_at, min(line_no) AS first_line, max(line_no) AS last_line,
+  max(line_no) - min(line_no) + 1 AS lines
+FROM islands GROUP BY file_name, landed_at, run
+""",
+        "meter_daily_coverage": READINGS_SQL
+        + """
+SELECT meter_id, date, count(DISTINCT ts) AS minutes, count(*) AS rows, count(DISTINCT ts) / 1440.0 AS coverage
+FROM readings WHERE ts IS NOT NULL GROUP BY meter_id, date
+""",
+        "meter_activity_span": READINGS_SQL
+        + """
+, lines AS (
+  SELECT meter_id, count(*) AS lines, count(*) FILTER (WHERE status = 'ok') AS ok_lines,
+    count(DISTINCT file_name) AS files
+  FROM classified GROUP BY meter_id
+), spans AS (
+  SELECT meter_id, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT date) AS days FROM readings GROUP BY meter_id
+)
+SELECT l.meter_id, lines, ok_lines, first_ts, last_ts, coalesce(days, 0) AS days, files
+FROM lines l LEFT JOIN spans s ON l.meter_id = s.meter_id
+""",
+        "year_month_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE date IS NOT NULL)")
+        + f"""
+SELECT area, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  {_exact('wh')} AS usage_wh, {_exact('wh')} / 1000 AS usage_kwh
+FROM areas GROUP BY area, year(date), month(date)
+""",
+        "weekday_hour_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE date IS NOT NULL AND hour IS NOT NULL)")
+        + f"""
+SELECT area, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday, hour, {_exact('wh')} AS usage_wh,
+  count(DISTINCT date) AS days, {_exact('wh')} / count(DISTINCT date) AS wh_per_day
+FROM areas GROUP BY area, dayofweek(date), hour
+""",
+        "site_area_share": READINGS_SQL
+        + _AREAS_LONG.format(src="readings")
+        + f"""
+, sums AS (SELECT site_id, area, {_exact('wh')} AS usage_wh FROM areas GROUP BY site_id, area)
+SELECT site_id, area, usage_wh,
+  CASE WHEN sum(usage_wh) OVER (PARTITION BY site_id) <> 0 THEN usage_wh / sum(usage_wh) OVER (PARTITION BY site_id) END
+    AS share
+FROM sums
+""",
+        "site_monthly_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE date IS NOT NULL)")
+        + f"""
+SELECT a.site_id, s.site_code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, area,
+  {_exact('wh')} AS usage_wh, count(DISTINCT meter_id) AS meters
+FROM areas a LEFT JOIN sites s ON a.site_id = s.site_id
+GROUP BY a.site_id, s.site_code, year(date), month(date), area
+""",
+        "kind_hourly_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE hour IS NOT NULL)")
+        + f"""
+SELECT s.kind, area, hour AS bucket, {_exact('wh')} AS usage_wh, count(DISTINCT meter_id) AS meters,
+  {_exact('wh')} / count(DISTINCT meter_id) AS wh_per_meter
+FROM areas a JOIN sites s ON a.site_id = s.site_id GROUP BY s.kind, area, hour
+""",
+        "country_monthly_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE date IS NOT NULL)")
+        + f"""
+SELECT upper(regexp_replace(s.country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS country, area,
+  CAST(month(date) AS INTEGER) AS bucket, {_exact('wh')} AS usage_wh
+FROM areas a JOIN sites s ON a.site_id = s.site_id
+GROUP BY upper(regexp_replace(s.country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), area, month(date)
+""",
+        "top_meters_monthly": READINGS_SQL
+        + """
+, energy AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, meter_id,
+    CAST(sum(CAST(kitchen_wh AS DECIMAL(38,9)) + CAST(laundry_wh AS DECIMAL(38,9))
+             + CAST(water_heater_and_ac_wh AS DECIMAL(38,9))) AS DOUBLE) AS energy_wh
+  FROM readings WHERE date IS NOT NULL GROUP BY year(date), month(date), meter_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY energy_wh DESC, meter_id) AS rank FROM energy
+)
+SELECT year, month, CAST(rank AS INTEGER) AS rank, meter_id, energy_wh FROM ranked WHERE rank <= 10
+""",
+        "meter_peak_hour": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE hour IS NOT NULL)")
+        + f"""
+, totals AS (SELECT meter_id, area, hour, {_exact('wh')} AS usage_wh FROM areas GROUP BY meter_id, area, hour),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, area ORDER BY usage_wh DESC, hour) AS rn,
+    sum(usage_wh) OVER (PARTITION BY meter_id, area) AS total
+  FROM totals
+)
+SELECT meter_id, area, hour AS peak_hour, usage_wh AS peak_wh,
+  CASE WHEN total <> 0 THEN usage_wh / total END AS share
+FROM ranked WHERE rn = 1
+""",
+        "readings_upsert": READINGS_SQL
+        + _WINNERS
+        + """
+SELECT meter_id, ts, site_id, file_name, landed_at, active_power_kw, reactive_power_kw, voltage_v, intensity_a,
+  kitchen_wh, laundry_wh, water_heater_and_ac_wh
+FROM winners
+""",
+        "clean_monthly_usage": READINGS_SQL
+        + _WINNERS
+        + _AREAS_LONG.format(src="winners")
+        + f"""
+SELECT area, CAST(month(ts) AS INTEGER) AS bucket, {_exact('wh')} AS usage_wh, {_exact('wh')} / 1000 AS usage_kwh
+FROM areas GROUP BY area, month(ts)
+""",
+        "clean_hourly_usage": READINGS_SQL
+        + _WINNERS
+        + _AREAS_LONG.format(src="winners")
+        + f"""
+SELECT area, CAST(hour(ts) AS INTEGER) AS bucket, {_exact('wh')} AS usage_wh, {_exact('wh')} / 1000 AS usage_kwh
+FROM areas GROUP BY area, hour(ts)
+""",
+        "meter_registry_current": """
+SELECT DISTINCT ON (meter_id) meter_id, serial_no, site_id, model, phases, status, installed_on, removed_on, updated_at
+FROM meters ORDER BY meter_id, updated_at DESC
+""",
+        "readings_after_removal": READINGS_SQL
+        + """
+, removals AS (SELECT meter_id, max(removed_on) AS removed_on FROM meters GROUP BY meter_id HAVING max(removed_on) IS NOT NULL)
+SELECT r.meter_id, m.removed_on, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM readings r JOIN removals m ON r.meter_id = m.meter_id
+WHERE r.date IS NOT NULL AND r.date > m.removed_on GROUP BY r.meter_id, m.removed_on
+""",
+        "silent_meters": READINGS_SQL
+        + """
+, latest AS (SELECT meter_id, max(ts) AS last_ts FROM readings WHERE ts IS NOT NULL GROUP BY meter_id),
+current AS (SELECT DISTINCT ON (meter_id) meter_id, serial_no, status FROM meters ORDER BY meter_id, updated_at DESC)
+SELECT c.meter_id, c.serial_no, l.last_ts
+FROM current c LEFT JOIN latest l ON c.meter_id = l.meter_id
+WHERE c.status = 'active'
+  AND (l.last_ts IS NULL OR l.last_ts <= (SELECT max(last_ts) FROM latest) - INTERVAL 30 DAY)
+""",
+        "site_mismatch": READINGS_SQL
+        + """
+, versions AS (SELECT DISTINCT ON (meter_id, updated_at) meter_id, CAST(updated_at AS TIMESTAMP) AS valid_from, site_id
+  FROM meters),
+timed AS (SELECT meter_id, site_id, ts FROM readings WHERE ts IS NOT NULL),
+matched AS (
+  SELECT t.meter_id, t.site_id, v.site_id AS registry_site
+  FROM timed t ASOF LEFT JOIN versions v ON t.meter_id = v.meter_id AND t.ts >= v.valid_from
+)
+SELECT meter_id, count(*) AS rows,
+  count(*) FILTER (WHERE registry_site IS NULL OR registry_site <> site_id) AS mismatched
+FROM matched GROUP BY meter_id
+HAVING count(*) FILTER (WHERE registry_site IS NULL OR registry_site <> site_id) > 0
+""",
+        "usage_forecast": READINGS_SQL
+        + """
+, daily AS (
+  SELECT date, CAST(sum(CAST(kitchen_wh AS DECIMAL(38,9))) AS DOUBLE) AS y, CAST(date - DATE '1970-01-01' AS DOUBLE) AS x
+  FROM readings WHERE date IS NOT NULL GROUP BY date
+), fit AS (
+  SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, max(date) AS last_date, count(*) AS days FROM daily
+)
+SELECT CAST(last_date + CAST(d AS INTEGER) AS DATE) AS date,
+  intercept + slope * CAST((last_date + CAST(d AS INTEGER)) - DATE '1970-01-01' AS DOUBLE) AS predicted_wh
+FROM fit, range(1, 31) AS t(d) WHERE days >= 2
+""",
+    }
+)

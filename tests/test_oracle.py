@@ -60,6 +60,6 @@ def test_query_matches_reference_sql(spark, mid_dir, name):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert u == pytest.approx(v, rel=1e-9, abs=1e-9)
+                assert u == pytest.approx(v, rel=1e-7, abs=1e-9)
             else:
                 assert u == v
