@@ -73,7 +73,7 @@ def _own_centre_sq_distance(features: Sequence[str], centres, label: Column) ->
     return sum(((F.col(f) - o) * (F.col(f) - o) for f, o in zip(features, own)), F.lit(0.0))
 
 
-def _means(points: DataFrame, features: Sequence[str], centres, changed: Column | None = None):
+def _means(points: DataFrame, features: Sequence[str], centres, changed=None):
     """One Lloyd round: group sizes, means and cost under ``centres``, plus points moved.
 
     Returns k rows at most, so only k means travel to the driver.
@@ -138,9 +138,7 @@ def fit_kmeans(
             break
         # Compare the next round with this one through the group each new centre
         # came from, so a group that empties does not shift the others' indices.
-        origin = F.array(*(F.lit(g) for g in groups))
-        this_round = nearest_centre(features, centres)
-        previous = lambda label, origin=origin, this_round=this_round: F.element_at(origin, label + 1) != this_round
+        previous = _moved_since(features, centres, groups)
         centres = means
     else:
         _log.warning("k-means did not settle within %d rounds", max_rounds)
@@ -149,6 +147,17 @@ def fit_kmeans(
     return KMeansFit(assigned, centres, sizes, cost)
 
 
+def _moved_since(features: Sequence[str], centres, groups: list[int]):
+    """A test, for the next round's labels, of whether a point left its group of this round."""
+    origin = F.array(*(F.lit(g) for g in groups))
+    this_round = nearest_centre(features, centres)
+
+    def moved(label: Column) -> Column:
+        return F.element_at(origin, label + 1) != this_round
+
+    return moved
+
+
 def _initial_centres(points: DataFrame, features, k, seed, iterations) -> list[list[float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
