@@ -124,7 +124,7 @@ def fit_kmeans(
     _check_k(k)
     features = list(features)
     data = points if staged else _stage(points)
-    if data.limit(1).count() == 0:
+    if data.isEmpty():
         return None
     if k == 1:
         centres = [[0.0] * len(features)]

@@ -38,6 +38,14 @@ def _reduce(rows: DataFrame) -> DataFrame:
     return best.select("meter_id", "ts", *(F.col(f"_w.{c}").alias(c) for c in _PAYLOAD))
 
 
+def merge_target_schema(readings: DataFrame):
+    """Schema of a table of winners for ``readings`` (it keeps ``line_no`` for later merges)."""
+    from pyspark.sql import types as T
+
+    fields = {f.name: f for f in readings.schema.fields}
+    return T.StructType([fields[c] for c in ("meter_id", "ts", *_PAYLOAD)])
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge new readings into a table of winners (which keeps ``line_no``)."""
     incoming = batch.filter(F.col("ts").isNotNull()).select("meter_id", "ts", *_PAYLOAD)

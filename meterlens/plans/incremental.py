@@ -38,12 +38,13 @@ def last_progress(spark: SparkSession, state_dir: str) -> Progress:
     """The last committed run number and the landing time it covered (0 and None at start)."""
     path = f"{state_dir}/_progress"
     try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("run").desc()).limit(1).collect()
+        log = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+        rows = log.agg(F.max_by(F.struct("run", "landed_to"), "run").alias("last")).select("last.*").collect()
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return Progress(0, None)
         raise
-    if not rows:
+    if not rows or rows[0]["run"] is None:
         return Progress(0, None)
     return Progress(rows[0]["run"], rows[0]["landed_to"])
 

@@ -17,7 +17,7 @@ from meterlens.operators import clustering, dedup, forecast, quality, registry,
 from meterlens.operators.ingest import line_quality as count_statuses
 from meterlens.operators.ingest import parse_readings, reject_lines
 from meterlens.plans import jobs
-from meterlens.sources.feed import read_feed, read_meters, read_sites, table_path
+from meterlens.sources.feed import METERS_SCHEMA, read_feed, read_meters, read_sites, table_path
 from meterlens.sources.sinks import new_output_dir, read_table, write_and_read, write_table
 
 
@@ -344,9 +344,7 @@ def week_kind_model_apply(
     out = new_output_dir(spark, "week_kind_model")
     fit = clustering.fit_kmeans(train, MEASURES, k)
     if fit is None:
-        return profiles.limit(0).select(
-            "year", "week", F.lit("train").alias("split"), F.lit(None).cast("int").alias("group_id")
-        )
+        return spark.createDataFrame([], "year int, week int, split string, group_id int")
     labelled = clustering.relabel_by_min_key(fit, ["year", "week"])
     centres = labelled.groupBy("group_id").agg(*(F.avg(m).alias(m) for m in MEASURES))
     write_table(centres, f"{out}/model")
@@ -371,7 +369,7 @@ def meter_registry_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every meter, upserted into a current-meters table."""
     out = new_output_dir(spark, "meters_current")
     log = _meters(spark, tables_dir)
-    write_table(registry.current_meters(log.limit(0)), f"{out}/current")
+    write_table(spark.createDataFrame([], METERS_SCHEMA), f"{out}/current")
     merged = registry.merge_current_meters(read_table(spark, f"{out}/current"), log)
     return write_and_read(merged, f"{out}/current_next")
 
@@ -403,7 +401,7 @@ def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current reading per meter and minute, merged into a readings table."""
     out = new_output_dir(spark, "readings_current")
     batch = _readings(spark, tables_dir)
-    write_table(dedup.latest_readings(batch.limit(0)), f"{out}/current")
+    write_table(spark.createDataFrame([], dedup.merge_target_schema(batch)), f"{out}/current")
     merged = dedup.merge_latest(read_table(spark, f"{out}/current"), batch)
     table = write_and_read(merged, f"{out}/current_next")
     return table.select(*dedup.CURRENT_COLUMNS)
