@@ -375,3 +375,85 @@ FROM fit, range(1, 31) AS t(d) WHERE days >= 2
 """,
     }
 )
+
+_ISO_YEAR = "isoyear(date)"
+_ISO_WEEK = "weekofyear(date)"
+
+_DAILY_BY_METER = """
+, daily AS (
+  SELECT meter_id, date, CAST(sum(CAST({measure} AS DECIMAL(38,9))) AS DOUBLE) AS y,
+    CAST(date - DATE '1970-01-01' AS DOUBLE) AS x
+  FROM readings WHERE date IS NOT NULL GROUP BY meter_id, date
+)
+"""
+
+ORACLE_SQL.update(
+    {
+        "meter_hourly_usage": _area_totals("hour", "hour IS NOT NULL", keys="meter_id"),
+        "week_keys_iso": READINGS_SQL
+        + f"""
+SELECT DISTINCT date, CAST({_ISO_YEAR} AS INTEGER) AS year, CAST({_ISO_WEEK} AS INTEGER) AS week,
+  concat({_ISO_YEAR}, '_', {_ISO_WEEK}) AS week_key
+FROM readings WHERE date IS NOT NULL
+""",
+        "weekly_profiles_iso": READINGS_SQL
+        + f"""
+, keyed AS (
+  SELECT *, CAST(coalesce({_ISO_YEAR}, 1900) AS INTEGER) AS y, CAST(coalesce({_ISO_WEEK}, 0) AS INTEGER) AS w
+  FROM readings
+)
+SELECT y AS year, w AS week, concat(y, '_', w) AS week_key, count(*) AS n, {_MEANS}
+FROM keyed GROUP BY y, w
+""",
+        "meter_weekly_profiles": READINGS_SQL
+        + f"""
+, keyed AS (
+  SELECT *, CAST(coalesce(year(date), 1900) AS INTEGER) AS y, CAST(coalesce({_US_WEEK}, 0) AS INTEGER) AS w
+  FROM readings
+)
+SELECT meter_id, y AS year, w AS week, concat(y, '_', w) AS week_key, count(*) AS n, {_MEANS}
+FROM keyed GROUP BY meter_id, y, w
+""",
+        "meter_daily_usage": READINGS_SQL
+        + _AREAS_LONG.format(src="(SELECT * FROM readings WHERE date IS NOT NULL)")
+        + f"""
+SELECT meter_id, area, date, {_exact('wh')} AS usage_wh, count(*) AS rows FROM areas GROUP BY meter_id, area, date
+""",
+        "meter_hourly_series": READINGS_SQL
+        + _WINNERS
+        + f"""
+SELECT meter_id, date_trunc('hour', ts) AS hour_start, count(*) AS minutes,
+  {_exact('kitchen_wh')} AS kitchen_wh, {_exact('laundry_wh')} AS laundry_wh,
+  {_exact('water_heater_and_ac_wh')} AS water_heater_and_ac_wh,
+  {_exact('active_power_kw')} / count(*) AS mean_active_power_kw, max(active_power_kw) AS max_active_power_kw,
+  {_exact('voltage_v')} / count(*) AS mean_voltage_v
+FROM winners GROUP BY meter_id, date_trunc('hour', ts)
+""",
+        "meter_usage_forecast": READINGS_SQL
+        + _DAILY_BY_METER.format(measure="water_heater_and_ac_wh")
+        + """
+, fit AS (
+  SELECT meter_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, max(date) AS last_date,
+    count(*) AS days
+  FROM daily GROUP BY meter_id
+)
+SELECT meter_id, CAST(last_date + CAST(d AS INTEGER) AS DATE) AS date,
+  intercept + slope * CAST((last_date + CAST(d AS INTEGER)) - DATE '1970-01-01' AS DOUBLE) AS predicted_wh
+FROM fit, range(1, 8) AS t(d) WHERE days >= 2
+""",
+        "forecast_backtest": READINGS_SQL
+        + """
+, daily AS (
+  SELECT date, CAST(sum(CAST(kitchen_wh AS DECIMAL(38,9))) AS DOUBLE) AS y, CAST(date - DATE '1970-01-01' AS DOUBLE) AS x
+  FROM readings WHERE date IS NOT NULL GROUP BY date
+), cut AS (SELECT max(date) - 28 AS split FROM daily),
+fit AS (
+  SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*) AS days
+  FROM daily, cut WHERE date <= split
+), test AS (SELECT daily.* FROM daily, cut WHERE date > split)
+SELECT 'kitchen' AS area, days AS train_days, count(*) AS test_days,
+  avg(abs(y - (intercept + slope * x))) AS mae, sqrt(avg((y - (intercept + slope * x)) ^ 2)) AS rmse
+FROM test, fit WHERE days >= 2 GROUP BY days
+""",
+    }
+)
