@@ -35,6 +35,10 @@ _log = logging.getLogger(__name__)
 
 CLUSTER = "_cluster"
 
+# Largest number of points a fit or cost curve handles inside one task (7 doubles each,
+# well under a megabyte); larger inputs use the distributed fit for every k.
+LOCAL_CURVE_LIMIT = 20_000
+
 
 def _check_k(k: int) -> None:
     if k < 1:
@@ -111,6 +115,7 @@ def fit_kmeans(
     max_iter: int = 20,
     max_rounds: int = 500,
     staged: bool = False,
+    local_limit: int | None = None,
 ) -> KMeansFit | None:
     """Cluster ``points`` on ``features`` into at most ``k`` groups; None when there are no points.
 
@@ -120,12 +125,21 @@ def fit_kmeans(
     MLlib stopped at ``max_iter`` or used its distance shortcut; usually two
     rounds confirm it.  Pass ``staged=True`` when ``points`` is already
     checkpointed and cached.
+
+    The staged points are counted first; up to ``local_limit`` of them (by
+    default ``LOCAL_CURVE_LIMIT``, e.g. one point per week of a few years) are
+    fitted in one small pandas group instead, which saves MLlib's job per
+    iteration.  Both paths return a stable partition.
     """
+    local_limit = LOCAL_CURVE_LIMIT if local_limit is None else local_limit
     _check_k(k)
     features = list(features)
     data = points if staged else _stage(points)
-    if data.isEmpty():
+    n = data.count()
+    if n == 0:
         return None
+    if n <= local_limit:
+        return _fit_in_one_task(data, features, k, seed)
     if k == 1:
         centres = [[0.0] * len(features)]
         _, centres, sizes, _, _ = _means(data, features, centres)
@@ -147,6 +161,34 @@ def fit_kmeans(
     return KMeansFit(assigned, centres, sizes, cost)
 
 
+def _fit_in_one_task(data: DataFrame, features: list[str], k: int, seed: int) -> KMeansFit:
+    """Fit a bounded point set in one pandas group, then summarise the groups with Spark.
+
+    Points are sorted by their features before fitting, so the labels do not
+    depend on the order rows arrive in.
+    """
+    schema = T.StructType([*data.schema.fields, T.StructField(CLUSTER, T.IntegerType())])
+    columns = list(data.columns)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        ordered = pdf[columns].sort_values(features, kind="mergesort").reset_index(drop=True)
+        labels, _ = lloyd(ordered[features].to_numpy(dtype=float), k, seed=seed)
+        return ordered.assign(**{CLUSTER: labels.astype("int32")})
+
+    grouped = data.withColumn("_all", F.lit(0)).groupBy("_all")
+    assigned = grouped.applyInPandas(lambda pdf: fit(pdf.drop(columns=["_all"])), schema)
+    assigned = assigned.checkpoint(eager=True)
+    rows = sorted(
+        assigned.groupBy(CLUSTER).agg(F.count(F.lit(1)).alias("_n"), *(F.sum(f).alias(f) for f in features)).collect(),
+        key=lambda r: r[CLUSTER],
+    )
+    centres = [[r[f] / r["_n"] for f in features] for r in rows]
+    sizes = [r["_n"] for r in rows]
+    sq = _own_centre_sq_distance(features, centres, F.col(CLUSTER))
+    cost = float(assigned.agg(F.sum(sq)).first()[0] or 0.0)
+    return KMeansFit(assigned, centres, sizes, cost)
+
+
 def _moved_since(features: Sequence[str], centres, groups: list[int]):
     """A test, for the next round's labels, of whether a point left its group of this round."""
     origin = F.array(*(F.lit(g) for g in groups))
@@ -209,9 +251,6 @@ def one_group_cost(points: DataFrame, features: Sequence[str]) -> DataFrame:
     ).filter(F.col("_n") > 0).select("cost")
 
 
-# Largest number of points a cost curve fits inside one task (7 doubles each,
-# well under a megabyte); larger inputs use the distributed fit for every k.
-LOCAL_CURVE_LIMIT = 20_000
 
 
 def cost_curve(

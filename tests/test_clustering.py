@@ -52,15 +52,16 @@ def test_lloyd_is_stable():
     assert cost > 0
 
 
-def test_fit_kmeans_small_cases(spark):
+@pytest.mark.parametrize("local_limit", [None, 0])
+def test_fit_kmeans_small_cases(spark, local_limit):
     pts = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 101, 102, 103])], "bucket int, x double")
-    one = clustering.fit_kmeans(pts, ["x"], 1)
+    one = clustering.fit_kmeans(pts, ["x"], 1, local_limit=local_limit)
     assert one.cost == pytest.approx(15004.0)
     assert one.centres == [[pytest.approx(52.0)]]
-    two = clustering.fit_kmeans(pts, ["x"], 2)
+    two = clustering.fit_kmeans(pts, ["x"], 2, local_limit=local_limit)
     assert two.cost == pytest.approx(4.0)
     assert sorted(c[0] for c in two.centres) == pytest.approx([2.0, 102.0])
-    many = clustering.fit_kmeans(pts, ["x"], 9)
+    many = clustering.fit_kmeans(pts, ["x"], 9, local_limit=local_limit)
     assert many.cost == pytest.approx(0.0)
     assert len(many.centres) == 6
     assert clustering.fit_kmeans(pts.limit(0), ["x"], 2) is None
@@ -79,11 +80,12 @@ def test_golden_weeks_cost_curve(spark):
     assert empty.count() == 0
 
 
-def test_fit_is_a_fixed_point(spark):
+@pytest.mark.parametrize("local_limit", [None, 0])
+def test_fit_is_a_fixed_point(spark, local_limit):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 2.0, size=(40, 2)) for c in (0, 6, 12, 30)])
     pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id int, a double, b double")
-    fit = clustering.fit_kmeans(pts, ["a", "b"], 4)
+    fit = clustering.fit_kmeans(pts, ["a", "b"], 4, local_limit=local_limit)
     labelled = clustering.relabel_by_min_key(fit, ["id"]).orderBy("id").collect()
     labels = np.array([r["group_id"] for r in labelled])
     assert_stable(x, labels)
@@ -108,3 +110,18 @@ def test_per_meter_cost_curves(spark):
     assert out[(1, 1)] == pytest.approx(101.0)
     assert out[(1, 2)] == pytest.approx(1.0)
     assert out[(2, 4)] == pytest.approx(0.0)
+
+
+@pytest.mark.parametrize("name, keys, by", [("week_clusters", ["year", "week"], []), ("meter_week_clusters", ["meter_id", "year", "week"], ["meter_id"])])
+def test_fleet_clusters_are_stable(spark, small_dir, name, keys, by):
+    from meterlens.plans import queries
+
+    groups = {tuple(r[c] for c in keys): r["group_id"] for r in getattr(queries, name)(spark, small_dir).collect()}
+    profiles = usage.weekly_profiles(queries._readings(spark, small_dir), "us", by=by).collect()
+    x = np.array([[r[m] for m in MEASURES] for r in profiles])
+    labels = np.array([groups[tuple(r[c] for c in keys)] for r in profiles])
+    assert_stable(x, labels)
+    firsts = {}
+    for r in sorted(profiles, key=lambda r: tuple(r[c] for c in keys)):
+        firsts.setdefault(groups[tuple(r[c] for c in keys)], tuple(r[c] for c in keys))
+    assert sorted(firsts, key=lambda g: firsts[g]) == sorted(firsts)
