@@ -97,9 +97,8 @@ def read_landing_files(spark: SparkSession, path: str, meters: DataFrame, sites:
     registry; the landing time is the file's modification time.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(
             F.col("value").alias("text"),
             F.col("_metadata.file_path").alias("file_path"),
