@@ -38,6 +38,8 @@ def write_table(
     fmt: str = "parquet",
 ) -> None:
     """Write a result table; ``partition_by`` lays it out in key folders for pruning."""
+    if fmt == "csv":
+        df = _flat_for_text(df)
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
@@ -46,6 +48,24 @@ def write_table(
     writer.save(path)
 
 
+def _flat_for_text(df: DataFrame) -> DataFrame:
+    """Arrays become comma-joined text and structs or maps JSON, as delimited text needs flat columns."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    columns = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.ArrayType) and not isinstance(
+            field.dataType.elementType, (T.ArrayType, T.StructType, T.MapType)
+        ):
+            c = F.array_join(c.cast("array<string>"), ",")
+        elif isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            c = F.to_json(c)
+        columns.append(c.alias(field.name))
+    return df.select(*columns)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by ``write_table``."""
     reader = spark.read.format(fmt)
