@@ -457,3 +457,30 @@ FROM test, fit WHERE days >= 2 GROUP BY days
 """,
     }
 )
+
+ORACLE_SQL.update(
+    {
+        "feed_ingest": READINGS_SQL
+        + """
+SELECT meter_id, site_id, file_name, line_no, landed_at, date, hour, ts, active_power_kw, reactive_power_kw, voltage_v,
+  intensity_a, kitchen_wh, laundry_wh, water_heater_and_ac_wh
+FROM readings
+""",
+        "feed_rejects": READINGS_SQL.replace("), readings AS (", "), unused AS (")
+        + """
+SELECT meter_id, file_name, line_no, landed_at, status, value FROM classified WHERE status <> 'ok'
+""",
+    }
+)
+
+# Per-meter monthly totals of the winning reading of each meter-minute.
+MONTH_TOTALS_SQL = (
+    READINGS_SQL
+    + _WINNERS
+    + _AREAS_LONG.format(src="winners")
+    + f"""
+SELECT meter_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, area,
+  {_exact('wh')} AS usage_wh, count(*) AS minutes
+FROM areas GROUP BY meter_id, year(ts), month(ts), area
+"""
+)
