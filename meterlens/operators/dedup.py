@@ -59,7 +59,9 @@ def with_clock_columns(current: DataFrame) -> DataFrame:
 
 def hourly_series(current: DataFrame) -> DataFrame:
     """Per meter and clock hour: readings, area sums and active power and voltage statistics."""
-    hour_start = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    ts = F.col("ts")
+    # Built from the wall-clock fields: date_trunc would pass through the session zone.
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return current.groupBy("meter_id", hour_start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("minutes"),
         exact_sum("kitchen_wh").alias("kitchen_wh"),

@@ -425,7 +425,7 @@ def meter_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's readings downsampled to clock hours, written partitioned by month."""
     out = new_output_dir(spark, "meter_hourly_series")
     series = dedup.hourly_series(dedup.latest_readings(_readings(spark, tables_dir)))
-    month = F.date_format("hour_start", "yyyy-MM")
+    month = F.trunc(F.to_date("hour_start"), "month")
     write_table(series.withColumn("month", month), f"{out}/series", partition_by=["month"])
     return read_table(spark, f"{out}/series").drop("month")
 
