@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -23,13 +21,15 @@ def instant_micros(instant: Column) -> Column:
 
 
 def wall_clock_micros(local: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), local)
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """The UTC date and time of an instant as a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``.
+
+    Built from the date and clock fields, which Spark reads without a zone;
+    differences of timestamps would pass through the session zone and shift
+    times inside daylight-saving gaps.
+    """
+    day = F.unix_date(F.to_date(local)).cast("long")
+    seconds = (F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)).cast("long")
+    return day * F.lit(MICROS_PER_DAY) + seconds * F.lit(1_000_000)
 
 
 def utc_date(instant: Column) -> Column:
