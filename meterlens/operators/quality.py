@@ -9,7 +9,7 @@ a very large task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,7 +20,7 @@ from meterlens.operators.ingest import classify_and_parse
 _COPY = ("file_name", "landed_at")
 
 
-def _count() -> F.Column:
+def _count() -> Column:
     return F.count(F.lit(1))
 
 
