@@ -1,0 +1,54 @@
+"""Approximate analyses stay within their promised error against exact answers."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+
+from meterlens.plans import queries
+from meterlens.plans.oracle import READINGS_SQL
+
+
+def _exact(tables_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("meter_feed", "meters", "sites"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables_dir}/{table}.parquet')")
+    return con.sql(sql).fetchall()
+
+
+def test_quantile_ranks_within_one_percent(spark, mid_dir):
+    values = {}
+    for hour, v in _exact(mid_dir, READINGS_SQL + "SELECT hour, active_power_kw FROM readings WHERE hour IS NOT NULL"):
+        values.setdefault(hour, []).append(v)
+    rows = queries.active_power_quantiles(spark, mid_dir).collect()
+    assert {r["hour"] for r in rows} == set(values)
+    for r in rows:
+        xs = sorted(values[r["hour"]])
+        n = len(xs)
+        assert r["n"] == n
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            lo = sum(1 for x in xs if x < r[col]) + 1
+            hi = sum(1 for x in xs if x <= r[col])
+            assert r[col] in xs
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_distinct_meter_counts_within_bounds(spark, mid_dir):
+    exact = {
+        (s, y, m): c
+        for s, y, m, c in _exact(
+            mid_dir,
+            READINGS_SQL
+            + "SELECT site_id, year(date), month(date), count(DISTINCT meter_id) FROM readings "
+            "WHERE date IS NOT NULL GROUP BY ALL",
+        )
+    }
+    rows = queries.approx_meter_counts(spark, mid_dir).collect()
+    assert {(r["site_id"], r["year"], r["month"]) for r in rows} == set(exact)
+    errors = [abs(r["meters"] - exact[(r["site_id"], r["year"], r["month"])]) / exact[(r["site_id"], r["year"], r["month"])] for r in rows]
+    assert all(r["meters"] > 0 for r in rows)
+    assert max(errors) <= 0.20
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
