@@ -1,4 +1,4 @@
-"""Approximate analyses stay within their promised error against exact answers."""
+"""Approximate and iterative analyses checked against exact answers computed with DuckDB."""
 
 from __future__ import annotations
 
@@ -52,3 +52,23 @@ def test_distinct_meter_counts_within_bounds(spark, mid_dir):
     assert all(r["meters"] > 0 for r in rows)
     assert max(errors) <= 0.20
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_reading_clusters_are_a_fixed_point(spark, mid_dir):
+    import numpy as np
+
+    from meterlens.functions.measures import MEASURES
+
+    cols = ", ".join(MEASURES)
+    x = np.array(_exact(mid_dir, READINGS_SQL + f"SELECT {cols} FROM readings"), dtype=float)
+    table = sorted(queries.reading_clusters(spark, mid_dir).collect(), key=lambda r: r["group_id"])
+    centres = np.array([[r[m] for m in MEASURES] for r in table])
+    assert [r["group_id"] for r in table] == list(range(1, len(table) + 1))
+    assert [tuple(c) for c in centres] == sorted(tuple(c) for c in centres)
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    nearest = d.argmin(axis=1)
+    assert sum(r["n"] for r in table) == len(x)
+    for g, r in enumerate(table):
+        members = x[nearest == g]
+        assert len(members) == r["n"]
+        np.testing.assert_allclose(members.mean(axis=0), centres[g], rtol=1e-9, atol=1e-9)
