@@ -484,3 +484,19 @@ SELECT meter_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) A
 FROM areas GROUP BY meter_id, year(ts), month(ts), area
 """
 )
+
+ORACLE_SQL["weekly_features"] = (
+    "WITH profiles AS ("
+    + ORACLE_SQL["weekly_profiles"]
+    + """)
+SELECT week_key, CAST(position AS INTEGER) AS position, value FROM (
+  SELECT week_key, 0 AS position, active_power_kw AS value FROM profiles
+  UNION ALL SELECT week_key, 1, reactive_power_kw FROM profiles
+  UNION ALL SELECT week_key, 2, voltage_v FROM profiles
+  UNION ALL SELECT week_key, 3, intensity_a FROM profiles
+  UNION ALL SELECT week_key, 4, kitchen_wh FROM profiles
+  UNION ALL SELECT week_key, 5, laundry_wh FROM profiles
+  UNION ALL SELECT week_key, 6, water_heater_and_ac_wh FROM profiles
+)
+"""
+)

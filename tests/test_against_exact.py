@@ -72,3 +72,61 @@ def test_reading_clusters_are_a_fixed_point(spark, mid_dir):
         members = x[nearest == g]
         assert len(members) == r["n"]
         np.testing.assert_allclose(members.mean(axis=0), centres[g], rtol=1e-9, atol=1e-9)
+
+
+def _stable(points, labels) -> bool:
+    import numpy as np
+
+    groups = sorted(set(labels))
+    means = np.stack([points[np.array(labels) == g].mean(axis=0) for g in groups])
+    d = ((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    own = d[np.arange(len(points)), [groups.index(g) for g in labels]]
+    return bool(np.all(own <= d.min(axis=1) + 1e-9 * (1 + np.abs(own))))
+
+
+def test_week_kind_model(spark, mid_dir):
+    import numpy as np
+
+    from meterlens.functions.measures import MEASURES
+    from meterlens.operators import usage
+
+    profiles = {(r["year"], r["week"]): [r[m] for m in MEASURES] for r in usage.weekly_profiles(queries._readings(spark, mid_dir)).collect()}
+    out = {(r["year"], r["week"]): r for r in queries.week_kind_model_apply(spark, mid_dir).collect()}
+    assert set(out) == {k for k in profiles if k[0] in (2021, 2022, 2023)}
+    train = sorted(k for k in out if out[k]["split"] == "train")
+    test = sorted(k for k in out if out[k]["split"] == "test")
+    assert {k[0] for k in train} <= {2021, 2022} and {k[0] for k in test} == {2023}
+    x = np.array([profiles[k] for k in train])
+    labels = [out[k]["group_id"] for k in train]
+    assert _stable(x, labels)
+    firsts = []
+    for k, g in zip(train, labels):
+        if g not in firsts:
+            firsts.append(g)
+    assert firsts == sorted(firsts)
+    ids = sorted(set(labels))
+    centres = np.stack([x[np.array(labels) == g].mean(axis=0) for g in ids])
+    for k in test:
+        d = ((centres - np.array(profiles[k])) ** 2).sum(axis=1)
+        assert ids[int(np.argmin(d))] == out[k]["group_id"]
+
+
+def test_month_groups_and_load_shapes_are_stable(spark, mid_dir):
+    import numpy as np
+
+    from meterlens.operators import usage
+
+    readings = queries._readings(spark, mid_dir)
+    totals = {r["bucket"]: r["usage_wh"] for r in usage.area_usage_totals(readings, "month", "kitchen").collect()}
+    groups = queries.month_grouping_job(spark, mid_dir).collect()
+    members = sorted(m for g in groups for m in g["members"])
+    assert members == sorted(totals)
+    label = {m: g["group_id"] for g in groups for m in g["members"]}
+    assert _stable(np.array([[totals[m]] for m in members]), [label[m] for m in members])
+    assert [g["group_id"] for g in sorted(groups, key=lambda g: g["members"][0])] == list(range(1, len(groups) + 1))
+
+    shapes = {r["meter_id"]: [r[f"h{h}"] for h in range(24)] for r in queries.load_shapes(readings).collect()}
+    assigned = {r["meter_id"]: r["group_id"] for r in queries.load_shape_clusters(spark, mid_dir).collect()}
+    assert set(assigned) == set(shapes)
+    keys = sorted(shapes)
+    assert _stable(np.array([shapes[k] for k in keys]), [assigned[k] for k in keys])
