@@ -13,16 +13,23 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.  Only
-    when it is unset (a local session) is a private temporary folder created and
-    registered, so that checkpoints and result tables still have a home.
+    On a cluster this setting must point at storage that every executor can reach.
+    A local session without it gets a private temporary folder, so that checkpoints
+    and result tables still have a home.
     """
-    current = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="meterlens-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    folder = spark.conf.get(_CHECKPOINT_KEY, None)
+    if folder:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    set_before = spark.sparkContext.getCheckpointDir()
+    if set_before:
+        return set_before.rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="meterlens-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
