@@ -1,7 +1,7 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
 Every line of a text is a paragraph. A sparse logistic regression over its words and word
-pairs names the licence family or ``none``. It learns from the templates below, whole and
+pairs, those that notices use, names the licence family or ``none``. It learns from the templates below, whole and
 in part, against ordinary paragraphs of the corpus. A family counts only above a
 probability that held-out ordinary paragraphs do not reach, and only if the paragraph
 shares enough words with a template of that family.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,6 @@ NONE = "none"
 
 #: Documents whose paragraphs stand for ordinary text at most, and characters taken of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 8_192
-#: Hashed features.
-FEATURES = 1 << 18
 #: Part of a template's words that a paragraph must share with it.
 SHARED_WORDS = 0.6
 #: Probability below which no family counts, however well ordinary paragraphs are told apart.
@@ -94,7 +92,8 @@ def train(docs: DataFrame) -> LicenseModel:
     )
     learned = whole.unionByName(parts).unionByName(ordinary.filter("not held").select("family", "words"))
     place = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    counted = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
+    counter = CountVectorizer(binary=True, inputCol="grams", outputCol="features")
+    counted = counter.fit(whole.select(_grams("words").alias("grams")))
     rows = counted.transform(learned.select(place.cast("double").alias("label"), _grams("words").alias("grams")))
     weighted = rows.withColumn("weight", F.when(F.col("label") == 0, 1.0).otherwise(20.0))
     regression = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=0.5, maxIter=60, family="multinomial")
