@@ -22,14 +22,9 @@ STATUSES = ("null", "empty", "header", "missing", "short", "long", "bad_number",
 # Characters U+0000-U+0020 are stripped from both ends of a field (a U+FEFF stays).
 _EDGE_CONTROLS = "".join(chr(code) for code in range(0x21))
 
-# A finite decimal: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
 # Day and month of one or two digits, year of four or two digits (two meaning 20yy).
-_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
 
-# Hours, minutes and seconds of one or two digits each.
-_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
 def strip_controls(c: Column) -> Column:
@@ -55,14 +50,10 @@ def field(fields: Column, position: int) -> Column:
     return strip_controls(F.get(fields, position - 1))
 
 
-def is_decimal_number(text: Column) -> Column:
-    """True when trimmed text is a finite decimal number (no NaN, Infinity, commas)."""
-    return F.coalesce(text.rlike(_DECIMAL_NUMBER), F.lit(False))
-
-
-# A nine-field line whose fields 3-9, once trimmed, are all finite decimal numbers.
+# A nine-field line whose fields 3-9, once trimmed, are all decimal numbers
+# that a double can hold.
 _NUMBERS_LINE = (
-    r"^[^;]*;[^;]*(;[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[\x00-\x20]*){7}$"
+    r"^[^;]*;[^;]*(;[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?0*([0-9]{1,2}|[12][0-9]{2}|30[0-7]))?[\x00-\x20]*){7}\z"
 )
 
 
@@ -93,10 +84,10 @@ def line_status(value: Column) -> Column:
 
 
 # A wall-clock time with each part in range: hours 0-23, minutes and seconds 0-59.
-_VALID_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
+_VALID_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z"
 
 # Hour field before the first ':', 0-23 in one or two digits.
-_VALID_HOUR = r"^([01]?[0-9]|2[0-3])$"
+_VALID_HOUR = r"^([01]?[0-9]|2[0-3])\z"
 
 
 def int_part(text: Column, delimiter: str, position: int) -> Column:

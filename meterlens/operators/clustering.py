@@ -4,8 +4,8 @@ Two execution shapes are used, chosen by how the number of points grows:
 
 * **Fleet-wide points** (every reading, every meter-week, every meter's load
   shape, or the weekly profiles) are clustered by ``fit_kmeans``: MLlib's
-  distributed k-means (k-means|| start) followed by Lloyd steps written as
-  DataFrame aggregates until no point changes group.  The ``k`` centres are
+  distributed k-means, run until its centres rest, and Lloyd steps written as
+  DataFrame aggregates that confirm no point changes group.  The ``k`` centres are
   the only thing that reaches the driver; they are inlined into the distance
   expressions, so assigning points needs neither a join nor a Python UDF.
 * **Per-meter points** (a meter's weeks, months or hours, bounded by the
@@ -21,7 +21,6 @@ and therefore stable partition.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,13 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_log = logging.getLogger(__name__)
-
 CLUSTER = "_cluster"
 
-# Largest number of points a fit or cost curve handles inside one task (7 doubles each,
-# well under a megabyte); larger inputs use the distributed fit for every k.
-LOCAL_CURVE_LIMIT = 20_000
+
+# MLlib stops by itself once no centre moves; this only has to be more than it ever takes.
+_ENOUGH_ITERATIONS = 100_000
 
 
 def _check_k(k: int) -> None:
@@ -107,86 +104,35 @@ def _stage(points: DataFrame) -> DataFrame:
     return points.checkpoint(eager=True).persist()
 
 
-def fit_kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    k: int,
-    seed: int = 42,
-    max_iter: int = 20,
-    max_rounds: int = 500,
-    staged: bool = False,
-    local_limit: int | None = None,
-) -> KMeansFit | None:
+def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 42, staged: bool = False) -> KMeansFit | None:
     """Cluster ``points`` on ``features`` into at most ``k`` groups; None when there are no points.
 
-    MLlib's distributed k-means (k-means|| start, run with zero tolerance) does
-    the bulk of the work.  Lloyd rounds with exact distances then continue
-    until no point changes group, so the result is a fixed point even where
-    MLlib stopped at ``max_iter`` or used its distance shortcut; usually two
-    rounds confirm it.  Pass ``staged=True`` when ``points`` is already
+    MLlib's distributed k-means runs until its centres rest. Rounds with exact
+    distances then confirm that no point changes group, and go on while some do
+    and the cost still falls. Pass ``staged=True`` when ``points`` is already
     checkpointed and cached.
-
-    The staged points are counted first; up to ``local_limit`` of them (by
-    default ``LOCAL_CURVE_LIMIT``, e.g. one point per week of a few years) are
-    fitted in one small pandas group instead, which saves MLlib's job per
-    iteration.  Both paths return a stable partition.
     """
-    local_limit = LOCAL_CURVE_LIMIT if local_limit is None else local_limit
     _check_k(k)
     features = list(features)
     data = points if staged else _stage(points)
-    n = data.count()
-    if n == 0:
-        return None
-    if n <= local_limit:
-        return _fit_in_one_task(data, features, k, seed)
-    if k == 1:
-        centres = [[0.0] * len(features)]
-        _, centres, sizes, _, _ = _means(data, features, centres)
-    else:
-        centres = _initial_centres(data, features, k, seed, max_iter)
-    previous = None
-    for _ in range(max_rounds):
-        groups, means, sizes, cost, moved = _means(data, features, centres, previous)
-        if moved == 0 or k == 1:
-            break
-        # Compare the next round with this one through the group each new centre
-        # came from, so a group that empties does not shift the others' indices.
-        previous = _moved_since(features, centres, groups)
-        centres = means
-    else:
-        _log.warning("k-means did not settle within %d rounds", max_rounds)
-    centres = [centres[g] for g in groups]
-    assigned = data.withColumn(CLUSTER, nearest_centre(features, centres))
-    return KMeansFit(assigned, centres, sizes, cost)
-
-
-def _fit_in_one_task(data: DataFrame, features: list[str], k: int, seed: int) -> KMeansFit:
-    """Fit a bounded point set in one pandas group, then summarise the groups with Spark.
-
-    Points are sorted by their features before fitting, so the labels do not
-    depend on the order rows arrive in.
-    """
-    schema = T.StructType([*data.schema.fields, T.StructField(CLUSTER, T.IntegerType())])
-    columns = list(data.columns)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf[columns].sort_values(features, kind="mergesort").reset_index(drop=True)
-        labels, _ = lloyd(ordered[features].to_numpy(dtype=float), k, seed=seed)
-        return ordered.assign(**{CLUSTER: labels.astype("int32")})
-
-    grouped = data.withColumn("_all", F.lit(0)).groupBy("_all")
-    assigned = grouped.applyInPandas(lambda pdf: fit(pdf.drop(columns=["_all"])), schema)
-    assigned = assigned.checkpoint(eager=True)
-    rows = sorted(
-        assigned.groupBy(CLUSTER).agg(F.count(F.lit(1)).alias("_n"), *(F.sum(f).alias(f) for f in features)).collect(),
-        key=lambda r: r[CLUSTER],
-    )
-    centres = [[r[f] / r["_n"] for f in features] for r in rows]
-    sizes = [r["_n"] for r in rows]
-    sq = _own_centre_sq_distance(features, centres, F.col(CLUSTER))
-    cost = float(assigned.agg(F.sum(sq)).first()[0] or 0.0)
-    return KMeansFit(assigned, centres, sizes, cost)
+    try:
+        if data.isEmpty():
+            return None
+        centres = [[0.0] * len(features)] if k == 1 else _initial_centres(data, features, k, seed)
+        moved_since, last_cost = None, float("inf")
+        while True:
+            groups, means, sizes, cost, moved = _means(data, features, centres, moved_since)
+            if moved == 0 or cost >= last_cost:
+                break
+            # Compare the next round with this one through the group each new centre
+            # came from, so a group that empties does not shift the others' indices.
+            moved_since = _moved_since(features, centres, groups)
+            centres, last_cost = means, cost
+        centres = [centres[g] for g in groups]
+        return KMeansFit(data.withColumn(CLUSTER, nearest_centre(features, centres)), centres, sizes, cost)
+    finally:
+        if not staged:
+            data.unpersist()
 
 
 def _moved_since(features: Sequence[str], centres, groups: list[int]):
@@ -200,12 +146,12 @@ def _moved_since(features: Sequence[str], centres, groups: list[int]):
     return moved
 
 
-def _initial_centres(points: DataFrame, features, k, seed, iterations) -> list[list[float]]:
+def _initial_centres(points: DataFrame, features, k, seed) -> list[list[float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
-    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=0.0, featuresCol="_v").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=_ENOUGH_ITERATIONS, tol=0.0, featuresCol="_v").fit(vectors)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
@@ -253,32 +199,19 @@ def one_group_cost(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 
-def cost_curve(
-    points: DataFrame, features: Sequence[str], max_k: int, seed: int = 42, local_limit: int = LOCAL_CURVE_LIMIT
-) -> DataFrame:
+def cost_curve(points: DataFrame, features: Sequence[str], max_k: int, seed: int = 42) -> DataFrame:
     """k-means cost of the points for every k from 1 to ``max_k``, each fitted independently.
 
-    The points are staged once and counted.  Up to ``local_limit`` points (one
-    per week of a few years, say) the whole curve is fitted in one small pandas
-    group; beyond that, each k is a distributed fit over the staged points.  No
-    points give no rows.
+    The points are staged once. No points give no rows.
     """
     _check_k(max_k)
     spark = points.sparkSession
     staged = _stage(points.select(*features))
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("cost", T.DoubleType())])
-    n = staged.count()
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    if n <= local_limit:
-        keyed = staged.withColumn("_all", F.lit(0))
-        return per_key_cost_curves(keyed, features, max_k, ["_all"], seed=seed).select("k", "cost")
-    rows = []
-    one = one_group_cost(staged, features).collect()
-    rows.append((1, float(one[0]["cost"])))
-    for k in range(2, max_k + 1):
-        fit = fit_kmeans(staged, features, k, seed=seed, staged=True)
-        rows.append((k, fit.cost))
+    rows = [(1, float(row["cost"])) for row in one_group_cost(staged, features).collect()]
+    for k in range(2, max_k + 1 if rows else 2):
+        rows.append((k, fit_kmeans(staged, features, k, seed=seed, staged=True).cost))
+    staged.unpersist()
     return spark.createDataFrame(rows, schema)
 
 
@@ -339,6 +272,8 @@ def optimal_1d_groups(values: np.ndarray, k: int) -> np.ndarray:
     d = len(distinct)
     k = min(k, d)
     w = counts.astype(float)
+    # Squares of large, close values would cancel; distances from the mean do not.
+    distinct = distinct - np.average(distinct, weights=w)
     cw = np.concatenate([[0.0], np.cumsum(w)])
     cs = np.concatenate([[0.0], np.cumsum(w * distinct)])
     cq = np.concatenate([[0.0], np.cumsum(w * distinct * distinct)])

@@ -3,8 +3,7 @@
 Files are re-sent with corrections and lines repeat, so a meter minute can
 appear many times.  The winner is the copy landed last, then the largest line
 number; rows still tied are identical.  Choosing it is a ``max`` over a struct
-led by ``(landed_at, line_no)``: an associative, commutative reduction that
-Spark partially aggregates before the shuffle and that gives the same table
+led by ``(landed_at, line_no)``: an associative, commutative reduction that gives the same table
 whatever the order or repetition of the input batches.
 """
 
@@ -34,7 +33,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("meter_id", "ts").agg(F.max(F.struct(*_PAYLOAD)).alias("_w"))
+    # Few minutes repeat, so combining before the shuffle would only sort every row twice.
+    spread = rows.repartition("meter_id", "ts")
+    best = spread.groupBy("meter_id", "ts").agg(F.max(F.struct(*_PAYLOAD)).alias("_w"))
     return best.select("meter_id", "ts", *(F.col(f"_w.{c}").alias(c) for c in _PAYLOAD))
 
 

@@ -51,9 +51,11 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     return feed.withColumn("status", line_status(F.col("value")))
 
 
-def _typed(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _typed(classified: DataFrame, keep: tuple[str, ...] = (), columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed reading columns, built in stages so every part is computed once per row.
 
+    ``columns`` names the reading columns to build; by default all of them.
+
     The typed values leave through ``inline`` of a one-element array.  Filters
     that later jobs place on ``date``, ``hour`` or ``ts`` therefore stay above
     the parse instead of being pushed below it, where the optimizer would copy
@@ -83,10 +85,13 @@ def _typed(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     dated = parts.withColumn("date", calendar_date(c("_date_ok"), c("_year"), c("_month"), c("_day")))
     timed = dated.withColumn("ts", wall_clock(c("date"), c("_time_ok"), c("_hh"), c("_mi"), c("_ss")))
-    parsed = ("date", "hour", "ts", *MEASURES)
-    passthrough = [x for x in (*READING_COLUMNS, *keep) if x not in parsed]
+    wanted = [x for x in READING_COLUMNS if columns is None or x in columns]
+    parsed = [x for x in ("date", "hour", "ts", *MEASURES) if x in wanted]
+    passthrough = [x for x in (*wanted, *keep) if x not in parsed]
+    if not parsed:
+        return timed.select(*passthrough)
     fenced = timed.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
-    return fenced.select(*READING_COLUMNS, *keep)
+    return fenced.select(*wanted, *keep)
 
 
 def classify_and_parse(feed: DataFrame) -> DataFrame:
@@ -104,9 +109,11 @@ def classify_and_parse(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_readings(feed: DataFrame, strict: bool = False) -> DataFrame:
+def parse_readings(feed: DataFrame, strict: bool = False, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed readings from the ``ok`` lines of a feed, repeats kept.
 
+    A job that names the ``columns`` it uses spares the parsing of all others.
+
     With ``strict`` the job fails at the first ``long`` or ``bad_number`` line
     instead of silently skipping it; the check sits inside the filter, so it costs
     no extra pass.
@@ -121,7 +128,7 @@ def parse_readings(feed: DataFrame, strict: bool = False) -> DataFrame:
                                    F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
                                    F.col("line_no").cast("string"))),
         ).otherwise(keep)
-    return _typed(classified.filter(keep))
+    return _typed(classified.filter(keep), columns=columns)
 
 
 def reject_lines(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from meterlens.functions.clock import hours_between, utc_date
 from meterlens.functions.measures import MEASURES
-from meterlens.operators.ingest import classify_and_parse
+from meterlens.operators.ingest import classify_and_parse, classify_lines
 
 _COPY = ("file_name", "landed_at")
 
@@ -76,24 +76,25 @@ def landing_lag_daily(files: DataFrame) -> DataFrame:
 
 def duplicate_minutes(readings: DataFrame) -> DataFrame:
     """Meter minutes present in more than one row, with distinct measure tuples and files."""
-    timed = readings.filter(F.col("ts").isNotNull())
+    timed = readings.filter(F.col("ts").isNotNull()).repartition("meter_id", "ts")
+    # A minute has few copies, so its sets stay small and each reading is shuffled once.
     grouped = timed.groupBy("meter_id", "ts").agg(
         _count().alias("copies"),
-        F.count_distinct(F.struct(*MEASURES)).alias("variants"),
-        F.count_distinct("file_name").alias("files"),
+        F.size(F.collect_set(F.struct(*MEASURES))).cast("long").alias("variants"),
+        F.size(F.collect_set("file_name")).cast("long").alias("files"),
     )
     return grouped.filter(F.col("copies") > 1)
 
 
 def resent_file_changes(feed: DataFrame) -> DataFrame:
     """Lines of a re-sent file that differ from, or are missing in, the previous copy."""
-    lines = feed.select(*_COPY, "line_no", "value").dropDuplicates([*_COPY, "line_no"])
-    copies = lines.select(*_COPY).distinct()
+    copies = feed.select(*_COPY).distinct()
     numbered = copies.withColumn(
         "copy_no", F.row_number().over(Window.partitionBy("file_name").orderBy("landed_at"))
     ).withColumn("n_copies", F.count(F.lit(1)).over(Window.partitionBy("file_name")))
     resent = numbered.filter(F.col("n_copies") > 1).select(*_COPY, "copy_no")
-    current = lines.join(resent, list(_COPY), "inner")
+    lines = feed.select(*_COPY, "line_no", "value").join(resent, list(_COPY))
+    current = lines.dropDuplicates([*_COPY, "line_no"])
     previous = current.select(
         "file_name",
         "line_no",
@@ -117,8 +118,12 @@ def outage_runs(feed: DataFrame) -> DataFrame:
     ``line_no - row_number`` constant, so each run is one group; any other line
     or a gap in numbering changes it.
     """
-    rows = classify_and_parse(feed).dropDuplicates([*_COPY, "line_no"])
-    missing = rows.filter(F.col("status") == "missing").select("meter_id", *_COPY, "line_no")
+    missing = (
+        classify_lines(feed)
+        .filter(F.col("status") == "missing")
+        .select("meter_id", *_COPY, "line_no")
+        .dropDuplicates([*_COPY, "line_no"])
+    )
     order = Window.partitionBy(*_COPY).orderBy("line_no")
     islands = missing.withColumn("_run", F.col("line_no") - F.row_number().over(order))
     return islands.groupBy(*_COPY, "_run").agg(

@@ -271,9 +271,29 @@ def active_power_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_meter_counts(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_meter_counts(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct meters per site and calendar month."""
     dated = readings.filter(F.col("date").isNotNull())
     return dated.groupBy(
         "site_id", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.approx_count_distinct("meter_id", rsd).alias("meters"))
+
+
+def area_long(wide: DataFrame, ids: list[str]) -> DataFrame:
+    """Totals with a column per area in long form, in Wh and kWh."""
+    long = wide.unpivot(ids, list(AREAS), "area", "usage_wh")
+    return long.withColumn("usage_wh", F.col("usage_wh").cast("double")).withColumn(
+        "usage_kwh", F.col("usage_wh") / F.lit(1000.0)
+    )
+
+
+def grain_totals(readings: DataFrame) -> DataFrame:
+    """Month-of-year and hour-of-day totals together, a column per area, from one aggregation."""
+    grains = F.array(
+        F.struct(F.lit("month").alias("grain"), F.month("date").alias("bucket")),
+        F.struct(F.lit("hour").alias("grain"), F.col("hour").alias("bucket")),
+    )
+    keyed = readings.select(F.inline(grains), *AREAS.values()).filter(F.col("bucket").isNotNull())
+    return keyed.groupBy("grain", "bucket").agg(
+        *(decimal_sum(measure).alias(area) for area, measure in AREAS.items())
+    )

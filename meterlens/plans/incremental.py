@@ -18,32 +18,34 @@ from pyspark.sql import types as T
 from meterlens.functions.measures import AREAS
 from meterlens.operators import dedup
 from meterlens.operators.ingest import READING_COLUMNS, parse_readings, reject_lines
+from meterlens.sources.feed import FEED_SCHEMA
+from meterlens.sources.sinks import path_exists
 
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("run", T.LongType()),
-        T.StructField("landed_to", T.TimestampType()),
+        T.StructField("landed_to", T.LongType()),
         T.StructField("rows", T.LongType()),
     ]
 )
 
 
+_RUN = T.StructField("run", T.LongType())
+
+
 @dataclass
 class Progress:
     run: int
-    landed_to: object
+    landed_to: int | None
 
 
 def last_progress(spark: SparkSession, state_dir: str) -> Progress:
-    """The last committed run number and the landing time it covered (0 and None at start)."""
+    """The last committed run and the landing instant it covered, in microseconds (0 and None at start)."""
     path = f"{state_dir}/_progress"
-    try:
-        log = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-        rows = log.agg(F.max_by(F.struct("run", "landed_to"), "run").alias("last")).select("last.*").collect()
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return Progress(0, None)
-        raise
+    if not path_exists(spark, path):
+        return Progress(0, None)
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    rows = log.agg(F.max_by(F.struct("run", "landed_to"), "run").alias("last")).select("last.*").collect()
     if not rows or rows[0]["run"] is None:
         return Progress(0, None)
     return Progress(rows[0]["run"], rows[0]["landed_to"])
@@ -57,7 +59,7 @@ def _commit(spark: SparkSession, state_dir: str, run: int, landed_to, rows: int)
 def _pending(feed: DataFrame, after, until) -> DataFrame:
     pending = feed
     if after is not None:
-        pending = pending.filter(F.col("landed_at") > F.lit(after))
+        pending = pending.filter(F.unix_micros("landed_at") > after)
     if until is not None:
         pending = pending.filter(F.col("landed_at") <= F.lit(until))
     return pending
@@ -73,7 +75,7 @@ def ingest_increment(feed: DataFrame, state_dir: str, until=None, stop_before_co
     spark = feed.sparkSession
     done = last_progress(spark, state_dir)
     pending = _pending(feed, done.landed_to, until)
-    bounds = pending.agg(F.max("landed_at").alias("to"), F.count(F.lit(1)).alias("n")).first()
+    bounds = pending.agg(F.max(F.unix_micros("landed_at")).alias("to"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return None
     run = done.run + 1
@@ -87,7 +89,9 @@ def ingest_increment(feed: DataFrame, state_dir: str, until=None, stop_before_co
 
 def _committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     done = last_progress(spark, state_dir)
-    data = spark.read.option("basePath", f"{state_dir}/{table}").parquet(f"{state_dir}/{table}")
+    empty = spark.createDataFrame([], FEED_SCHEMA)
+    columns = (parse_readings if table == "readings" else reject_lines)(empty).schema
+    data = spark.read.schema(T.StructType([*columns, _RUN])).parquet(f"{state_dir}/{table}")
     return data.filter(F.col("run") <= F.lit(done.run))
 
 
@@ -127,7 +131,7 @@ def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_
     spark = feed.sparkSession
     done = last_progress(spark, state_dir)
     pending = _pending(feed, done.landed_to, until)
-    bounds = pending.agg(F.max("landed_at").alias("to"), F.count(F.lit(1)).alias("n")).first()
+    bounds = pending.agg(F.max(F.unix_micros("landed_at")).alias("to"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return None
     run = done.run + 1
@@ -135,9 +139,9 @@ def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_
     keyed = batch.withColumn("year", F.year("ts")).withColumn("month", F.month("ts"))
     keyed.write.mode("overwrite").partitionBy("year", "month").parquet(f"{state_dir}/log/run={run}")
 
-    log = spark.read.option("basePath", f"{state_dir}/log").parquet(f"{state_dir}/log")
+    log = spark.read.schema(T.StructType([*keyed.schema, _RUN])).parquet(f"{state_dir}/log")
     log = log.filter(F.col("run") <= F.lit(run))
-    touched = spark.read.parquet(f"{state_dir}/log/run={run}").select("meter_id", "year", "month").distinct()
+    touched = log.filter(F.col("run") == run).select("meter_id", "year", "month").distinct()
     months = [(r["year"], r["month"]) for r in touched.select("year", "month").distinct().collect()]
     in_months = F.lit(False)
     for year, month in months:

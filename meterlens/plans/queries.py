@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.measures import MEASURES
-from meterlens.operators import clustering, dedup, forecast, quality, registry, usage
+from meterlens.operators import clustering, dedup, forecast, household, quality, registry, usage
 from meterlens.operators.ingest import line_quality as count_statuses
 from meterlens.operators.ingest import parse_readings, reject_lines
 from meterlens.plans import jobs
-from meterlens.sources.feed import METERS_SCHEMA, read_feed, read_meters, read_sites, table_path
+from meterlens.sources.feed import METERS_SCHEMA, read_feed, read_meters, read_sites, read_text_lines, table_path
 from meterlens.sources.sinks import new_output_dir, read_table, write_and_read, write_table
 
 
@@ -452,3 +452,54 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, area: str = "kitchen
     daily = usage.daily_usage(_readings(spark, tables_dir))
     return forecast.forecast_backtest(daily, area, horizon)
 
+
+
+# --- households and sites -------------------------------------------------------------
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.latest_readings(_readings(spark, tables_dir))
+
+
+def site_daily_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly each site draws its power over a day."""
+    return household.site_daily_load_factor(_latest(spark, tables_dir))
+
+
+def daily_usage_vs_habit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household's day against its own habit."""
+    return household.daily_usage_vs_habit(_latest(spark, tables_dir))
+
+
+def home_energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly energy report of every household, written as a result table."""
+    report = household.home_energy_report(_latest(spark, tables_dir), _sites(spark, tables_dir))
+    return write_and_read(report, new_output_dir(spark, "home_energy_report"))
+
+
+def fleet_hourly_load_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load of the whole fleet on one UTC time line."""
+    return household.fleet_hourly_load_utc(_latest(spark, tables_dir), _sites(spark, tables_dir))
+
+
+def short_outage_fill(spark: SparkSession, tables_dir: str, most_minutes: int = 60) -> DataFrame:
+    """Each meter's minute series with short outages filled."""
+    return household.short_outage_fill(_latest(spark, tables_dir), most_minutes)
+
+
+def meter_weekly_cost_choice(spark: SparkSession, tables_dir: str, max_k: int = 6) -> DataFrame:
+    """How many kinds of week every household has, from the elbow of its own cost curve."""
+    if max_k < 1:
+        raise ValueError(f"max_k must be at least 1, got {max_k}")
+    profiles = write_and_read(
+        usage.weekly_profiles(_readings(spark, tables_dir), "us", by=["meter_id"]), new_output_dir(spark, "meter_weeks")
+    )
+    curves = clustering.per_key_cost_curves(profiles, MEASURES, max_k, by=["meter_id"])
+    chosen = household.elbow_choice(curves, ["meter_id"])
+    weeks = profiles.groupBy("meter_id").agg(F.count("*").alias("weeks"))
+    return weeks.join(chosen, "meter_id").select("meter_id", "weeks", "k", "costs")
+
+
+def text_usage_job(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly and hourly area energy of plain text, one reading per line, from a file or folder."""
+    return jobs.text_usage_job(read_text_lines(spark, path), new_output_dir(spark, "text_usage"))

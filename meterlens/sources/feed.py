@@ -63,18 +63,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The raw feed with its declared schema (no inference, so bad files fail fast).
+    """The raw feed with its declared schema (no inference, so bad files fail fast)."""
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
-    A landing table written as one large row group yields a single scan split,
-    and parsing would then run in one task.  When the scan has fewer splits
-    than the session's default parallelism, raw lines are spread round-robin
-    first; with many files (the usual case on a cluster) the scan is left alone.
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Feed rows of plain text, one reading per line, from a file or a folder.
+
+    Lines end at LF, CR or CRLF, and large files are read in parallel parts. A byte-order
+    mark before a line is dropped. Site, meter, file and landing time are unknown.
     """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(path)
-    parallelism = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < parallelism:
-        feed = feed.repartition(parallelism)
-    return feed
+    line = F.regexp_replace("value", "^\uFEFF", "").alias("value")
+    unknown = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA if f.name != "value"]
+    return spark.read.text(path).select(*unknown, line).select(*FEED_SCHEMA.names)
 
 
 def read_meters(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,12 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output under the shared working folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,11 +4,9 @@ Uploads land as Parquet files with the ``meter_feed`` columns.  A file source
 reads them oldest first; each query keeps its running state in a checkpoint, so
 a stopped query restarts where it left off without counting a file twice.
 
-Month, hour and status totals have state bounded by their keys (12 or 24
-buckets times three areas, eight statuses, or that times the number of
-meters), so they run in complete mode with no watermark and take every row
-however late it lands.  Weekly profiles are closed after a lateness allowance
-instead, in append mode.
+All totals have state bounded by their keys (months, hours, weeks, statuses, or
+those times the number of meters), so they run in complete mode with no
+watermark and take every row however late it lands.
 """
 
 from __future__ import annotations
@@ -17,27 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlens.functions.calendar import us_week, week_key
-from meterlens.functions.clock import wall_clock_micros
+from meterlens.functions.calendar import week_columns, week_key
 from meterlens.functions.measures import AREAS, MEASURES, decimal_sum
 from meterlens.operators.ingest import line_quality, parse_readings
+from meterlens.operators.usage import area_long, grain_totals
 from meterlens.sources.feed import FEED_SCHEMA
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Feed rows from Parquet files landing in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
-
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed rows from Parquet files landing in ``landing_dir``, oldest file first.
 
-def _area_long(wide: DataFrame, ids: list[str]) -> DataFrame:
-    long = wide.unpivot(ids, list(AREAS), "area", "usage_wh")
-    return long.withColumn("usage_wh", F.col("usage_wh").cast("double")).withColumn(
-        "usage_kwh", F.col("usage_wh") / F.lit(1000.0)
-    )
+    Each trigger takes all new files unless ``max_files_per_trigger`` bounds them.
+    """
+    stream = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def usage_totals_stream(feed: DataFrame) -> DataFrame:
@@ -46,15 +39,7 @@ def usage_totals_stream(feed: DataFrame) -> DataFrame:
     Each reading contributes one row per grain it has a bucket for, so both
     grains share one aggregation and one state store.
     """
-    readings = parse_readings(feed)
-    grains = F.array(
-        F.struct(F.lit("month").alias("grain"), F.month("date").alias("bucket")),
-        F.struct(F.lit("hour").alias("grain"), F.col("hour").alias("bucket")),
-    )
-    keyed = readings.select(F.inline(grains), *AREAS.values()).filter(F.col("bucket").isNotNull())
-    return keyed.groupBy("grain", "bucket").agg(
-        *(decimal_sum(measure).alias(area) for area, measure in AREAS.items())
-    )
+    return grain_totals(parse_readings(feed))
 
 
 def meter_usage_stream(feed: DataFrame) -> DataFrame:
@@ -70,42 +55,53 @@ def line_quality_stream(feed: DataFrame) -> DataFrame:
     return line_quality(feed)
 
 
-def weekly_profiles_stream(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Weekly mean profiles (US weeks) emitted once a week is older than ``lateness``.
+def weekly_profiles_stream(feed: DataFrame) -> DataFrame:
+    """Running sums and counts per US week of a feed stream, late rows included.
 
-    Reading times are local wall clock; they are mapped to instants as if they
-    were UTC so that the watermark and Sunday-aligned weekly windows (the epoch
-    was a Thursday, hence the three-day offset) do not depend on the session
-    zone.  A US week key never spans two such windows, so each window and key
-    closes once.  Readings without a time cannot be placed and are not counted;
-    readings later than the allowance are dropped.
+    State is bounded by the number of weeks. ``weekly_profiles_table`` turns the sums
+    into profiles.
     """
-    readings = parse_readings(feed).filter(F.col("ts").isNotNull())
-    timed = readings.withColumn("_event", F.timestamp_micros(wall_clock_micros(F.col("ts"))))
-    weeks = timed.withWatermark("_event", lateness).groupBy(
-        F.window("_event", "7 days", "7 days", "3 days"),
-        F.year("date").alias("year"),
-        us_week(F.col("date")).alias("week"),
+    readings = parse_readings(feed)
+    year, week = week_columns(F.col("date"), "us")
+    return readings.groupBy(year.alias("year"), week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date"), *(decimal_sum(m).alias(m) for m in MEASURES)
     )
-    sums = weeks.agg(F.count(F.lit(1)).alias("n"), *(decimal_sum(m).alias(m) for m in MEASURES))
-    return sums.select(
+
+
+def weekly_profiles_table(spark: SparkSession, output_dir: str, lateness_days: int = 2) -> DataFrame:
+    """The published weekly profiles, as in the batch job, and whether each week is closed.
+
+    A week is closed once the newest reading lies more than ``lateness_days`` after its
+    Saturday. A row that lands later still corrects it. The week of rows without a date
+    never closes.
+    """
+    sums = read_published(spark, output_dir)
+    newest = sums.agg(F.max("last_date").alias("newest"))
+    ends = F.date_add(F.next_day(F.date_sub("last_date", 1), "Sat"), lateness_days)
+    return sums.join(newest).select(
         "year",
         "week",
         week_key(F.col("year"), F.col("week")).alias("week_key"),
         "n",
         *((F.col(m).cast("double") / F.col("n").cast("double")).alias(m) for m in MEASURES),
+        F.coalesce(F.col("newest") > ends, F.lit(False)).alias("closed"),
     )
 
 
 def write_complete_table(result: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Start a complete-mode query that rewrites ``output_dir`` with the totals after each trigger.
+    """Start a complete-mode query that publishes the totals under ``output_dir`` after each trigger.
+
+    Every batch writes a folder of its own and then announces it, so readers always
+    find the newest complete totals (``read_published``).
 
     The trigger processes what has landed and stops (``availableNow``); run it
     again later to pick up new files from the checkpoint.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        announced = batch.sparkSession.createDataFrame([(batch_id,)], "batch long")
+        announced.coalesce(1).write.mode("append").parquet(f"{output_dir}/_published")
 
     return (
         result.writeStream.outputMode("complete")
@@ -116,25 +112,19 @@ def write_complete_table(result: DataFrame, output_dir: str, checkpoint_dir: str
     )
 
 
-def write_append_table(result: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Start an append-mode query into a Parquet table (exactly once through the file sink log)."""
-    return (
-        result.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest complete totals that ``write_complete_table`` published."""
+    newest = spark.read.schema("batch long").parquet(f"{output_dir}/_published").agg(F.max("batch")).first()[0]
+    return spark.read.parquet(f"{output_dir}/batch={newest}")
 
 
 def usage_totals_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published month and hour totals in long form: grain, area, bucket, Wh and kWh."""
-    wide = spark.read.parquet(output_dir)
-    return _area_long(wide, ["grain", "bucket"]).select("grain", "area", "bucket", "usage_wh", "usage_kwh")
+    wide = read_published(spark, output_dir)
+    return area_long(wide, ["grain", "bucket"]).select("grain", "area", "bucket", "usage_wh", "usage_kwh")
 
 
 def meter_usage_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published per-meter month totals in long form."""
-    wide = spark.read.parquet(output_dir)
-    return _area_long(wide, ["meter_id", "bucket"]).select("meter_id", "area", "bucket", "usage_wh", "usage_kwh")
+    wide = read_published(spark, output_dir)
+    return area_long(wide, ["meter_id", "bucket"]).select("meter_id", "area", "bucket", "usage_wh", "usage_kwh")

@@ -52,16 +52,15 @@ def test_lloyd_is_stable():
     assert cost > 0
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_fit_kmeans_small_cases(spark, local_limit):
+def test_fit_kmeans_small_cases(spark):
     pts = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 101, 102, 103])], "bucket int, x double")
-    one = clustering.fit_kmeans(pts, ["x"], 1, local_limit=local_limit)
+    one = clustering.fit_kmeans(pts, ["x"], 1)
     assert one.cost == pytest.approx(15004.0)
     assert one.centres == [[pytest.approx(52.0)]]
-    two = clustering.fit_kmeans(pts, ["x"], 2, local_limit=local_limit)
+    two = clustering.fit_kmeans(pts, ["x"], 2)
     assert two.cost == pytest.approx(4.0)
     assert sorted(c[0] for c in two.centres) == pytest.approx([2.0, 102.0])
-    many = clustering.fit_kmeans(pts, ["x"], 9, local_limit=local_limit)
+    many = clustering.fit_kmeans(pts, ["x"], 9)
     assert many.cost == pytest.approx(0.0)
     assert len(many.centres) == 6
     assert clustering.fit_kmeans(pts.limit(0), ["x"], 2) is None
@@ -80,12 +79,11 @@ def test_golden_weeks_cost_curve(spark):
     assert empty.count() == 0
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_fit_is_a_fixed_point(spark, local_limit):
+def test_fit_is_a_fixed_point(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, 2.0, size=(40, 2)) for c in (0, 6, 12, 30)])
     pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id int, a double, b double")
-    fit = clustering.fit_kmeans(pts, ["a", "b"], 4, local_limit=local_limit)
+    fit = clustering.fit_kmeans(pts, ["a", "b"], 4)
     labelled = clustering.relabel_by_min_key(fit, ["id"]).orderBy("id").collect()
     labels = np.array([r["group_id"] for r in labelled])
     assert_stable(x, labels)
@@ -125,3 +123,9 @@ def test_fleet_clusters_are_stable(spark, small_dir, name, keys, by):
     for r in sorted(profiles, key=lambda r: tuple(r[c] for c in keys)):
         firsts.setdefault(groups[tuple(r[c] for c in keys)], tuple(r[c] for c in keys))
     assert sorted(firsts, key=lambda g: firsts[g]) == sorted(firsts)
+
+
+def test_groups_of_large_close_totals(spark):
+    rows = [(i, 1e12 + x) for i, x in enumerate([0, 1, 2, 100, 101, 102])]
+    totals = spark.createDataFrame(rows, "bucket int, usage_wh double")
+    assert sorted(r["members"] for r in clustering.bucket_groups(totals, 2).collect()) == [[0, 1, 2], [3, 4, 5]]
