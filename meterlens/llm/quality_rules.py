@@ -54,9 +54,11 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     )
     windows = split.select("row", "text", "words", "lines", F.sort_array(_window_keys(F.col("words"))).alias("windows"))
     repeats = windows.select("row", "text", "words", "lines", _repeated_windows(F.col("windows"), F.col("words")).alias("again"))
+    # The measures leave through a generator, so that a filter on them stays above it; pushed
+    # below, it would copy their expressions over and over.
     measured = repeats.select(
         "row",
-        F.struct(
+        _generated(
             F.size("words").cast("long").alias("n_words"),
             (F.char_length("text") - F.regexp_count("text", F.lit(_BLANK))).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -111,6 +113,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _generated(*measures: Column) -> Column:
+    """One row with a struct of the measures."""
+    return F.explode(F.array(F.struct(*measures)))
+
+
 def _window_keys(words: Column) -> Column:
     """A sortable key for each window of three words: its hash above, its place below."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
