@@ -26,6 +26,8 @@ from meterlens.llm.tokens import encoder, tokenizer_file
 SEQUENCE_TOKENS = 2048
 #: Sequences that a task holds open.
 OPEN_SEQUENCES = 1024
+#: Documents whose pieces are sorted by length before they are placed.
+DOCS_AT_ONCE = 2500
 #: Tasks whose open rest is packed together.
 TASKS_TOGETHER = 16
 
@@ -110,7 +112,7 @@ def _packer(tokenizer: str, end_id: int, length: int, with_ids: bool):
         first = TaskContext.get().partitionId() << 32
         bins = BestFit(length, OPEN_SEQUENCES)
         waiting: list[dict] = []
-        for batch in batches:
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             pieces = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 packed = words.encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end

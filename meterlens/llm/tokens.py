@@ -14,7 +14,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 
 #: Words made of Latin letters and perhaps one run of marks; other words take the tokenizer's full path.
