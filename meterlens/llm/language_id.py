@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from meterlens.llm.sampling import drawn_early
 from meterlens.llm.staging import quoted
 
 #: Texts a language learns from at most, and characters taken of each.
@@ -59,11 +60,14 @@ def train(labelled: DataFrame) -> LanguageModel:
 
     Rows without text or lang are skipped.
     """
-    draw = W.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
+    # One row per language, as in the model itself.
+    totals = labelled.groupBy(F.col("lang").alias("counted")).agg(F.count("*").alias("total"))
     sample = (
         labelled.filter("text is not null and lang is not null")
-        .select("doc_id", "lang", F.substring("text", 1, TRAINING_CHARS).alias("text"))
-        .select("lang", "text", F.row_number().over(draw).alias("turn"))
+        .select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+        .join(F.broadcast(totals), F.col("lang") == F.col("counted"))
+        .filter(drawn_early(F.col("draw"), TRAINING_TEXTS, F.col("total")))
+        .select("lang", "text", F.row_number().over(W.partitionBy("lang").orderBy("draw")).alias("turn"))
         .filter(F.col("turn") <= TRAINING_TEXTS)
     )
     counted = sample.groupBy("lang").applyInArrow(_count_grams, "lang string, gram array<long>, n array<long>")

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.llm.sampling import sample_rows
+
 #: Usual short notices by licence family.
 TEMPLATES = {
     "apache": (
@@ -76,12 +78,8 @@ def train(docs: DataFrame) -> LicenseModel:
     spark = docs.sparkSession
     families = [NONE, *TEMPLATES]
     notices = spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts], "family string, paragraph string")
-    sample = (
-        docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .filter("text <> ''")
-        .orderBy(F.xxhash64("text"))
-        .limit(SAMPLE_DOCS)
-    )
+    begins = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+    sample = sample_rows(begins, F.col("draw"), SAMPLE_DOCS, "text <> ''")
     ordinary = sample.select(F.explode(F.split("text", "\n")).alias("paragraph")).filter(F.size(_words("paragraph")) > 0)
     ordinary = ordinary.withColumn("words", _words("paragraph")).filter(_likeness(F.col("words"), list(TEMPLATES)) < SHARED_WORDS)
     ordinary = ordinary.select(F.lit(NONE).alias("family"), "words", (F.xxhash64("paragraph") % 4 == 0).alias("held")).cache()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from meterlens.llm.sampling import sample_rows
 from meterlens.llm.tokens import encoder, tokenizer_file
 from meterlens.sources.sinks import new_output_dir, write_table
 
@@ -100,7 +101,7 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _trained_dictionary(texts: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from a bounded sample; empty if there is too little to learn from."""
     sample = texts.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc").alias("draw"))
-    rows = sample.filter("text <> ''").orderBy("draw", "text").limit(SAMPLE_DOCS).select("text").collect()
+    rows = sample_rows(sample, F.col("draw"), SAMPLE_DOCS, "text <> ''").select("text").collect()
     arrays = [_serialized(encoder(tokenizer).encode(row["text"].encode())) for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
