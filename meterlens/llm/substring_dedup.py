@@ -267,7 +267,8 @@ def _cutter(window: int):
             names=["text", "n_words", "n_removed"],
         )
 
-    return cut
+    # Spark copies deterministic functions into filters on their result, and would cut every text twice.
+    return cut.asNondeterministic()
 
 
 def _covered(hashes: np.ndarray, raw: bytes, places: np.ndarray | None, window: int) -> np.ndarray:

@@ -104,3 +104,10 @@ def test_digest_of_kept_words(spark, tmp_path):
     for r in substring_dedup(spark, str(tmp_path)).collect():
         n_words, n_removed, kept = expected[r["doc_id"]]
         assert tuple(r)[1:] == (n_words, n_removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+
+
+def test_filter_on_the_result_cuts_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "x a b c d e")], "doc_id long, text string")
+    left = remove_repeats(docs, 4).filter("n_removed < n_words")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["text"].strip() for r in left.collect()} == {1: "a b c d e", 2: "x"}
