@@ -67,9 +67,13 @@ def landing_lag_daily(files: DataFrame) -> DataFrame:
         utc_date(F.col("landed_at")).alias("landed_date"),
         hours_between(F.col("landed_at"), F.col("last_ts")).alias("delay"),
     )
-    return timed.groupBy("landed_date").agg(
-        _count().alias("files"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay_hours"),
+    # Equal delays are counted first; running totals then find the median and can spill.
+    counted = timed.groupBy("landed_date", "delay").agg(_count().alias("n"))
+    day = Window.partitionBy("landed_date")
+    up_to = day.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counted.select("*", F.sum("n").over(up_to).alias("up_to"), F.sum("n").over(day).alias("files"))
+    return placed.groupBy("landed_date", "files").agg(
+        F.min(F.when(2 * F.col("up_to") >= F.col("files"), F.col("delay"))).alias("median_delay_hours"),
         F.max("delay").alias("max_delay_hours"),
     )
 

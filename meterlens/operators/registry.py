@@ -52,13 +52,12 @@ def site_mismatch(readings: DataFrame, log: DataFrame) -> DataFrame:
 
     Each reading is matched to the meter's version in force at its wall-clock
     time: an equi-join on ``meter_id`` with a range condition on the version's
-    validity interval.  Versions per meter are few, so the join multiplies each
-    reading by at most that number before the range filter.
+    validity interval.  Versions per meter are few and at most one is in force, so
+    readings are joined as they come and reduced per meter right after.
     """
     timed = readings.filter(F.col("ts").isNotNull()).select(
         "meter_id", "site_id", wall_clock_micros(F.col("ts")).alias("_t")
     )
-    per_key = timed.groupBy("meter_id", "site_id", "_t").agg(F.count(F.lit(1)).alias("_rows"))
     history = registry_history(log).select(
         "meter_id",
         instant_micros(F.col("valid_from")).alias("_from"),
@@ -66,12 +65,12 @@ def site_mismatch(readings: DataFrame, log: DataFrame) -> DataFrame:
         F.col("site_id").alias("_registry_site"),
     )
     in_force = (F.col("_from") <= F.col("_t")) & (F.col("_to").isNull() | (F.col("_t") < F.col("_to")))
-    matched = per_key.alias("r").join(
+    matched = timed.alias("r").join(
         history.alias("h"), (F.col("r.meter_id") == F.col("h.meter_id")) & in_force, "left"
     )
     bad = F.col("_registry_site").isNull() | (F.col("_registry_site") != F.col("r.site_id"))
     per_meter = matched.groupBy(F.col("r.meter_id").alias("meter_id")).agg(
-        F.sum("_rows").alias("rows"), F.sum(F.when(bad, F.col("_rows")).otherwise(0)).alias("mismatched")
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("mismatched")
     )
     return per_meter.filter(F.col("mismatched") > 0)
 

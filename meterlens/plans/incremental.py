@@ -51,7 +51,8 @@ def last_progress(spark: SparkSession, state_dir: str) -> Progress:
     return Progress(rows[0]["run"], rows[0]["landed_to"])
 
 
-def _commit(spark: SparkSession, state_dir: str, run: int, landed_to, rows: int) -> None:
+def commit_run(spark: SparkSession, state_dir: str, run: int, landed_to: int | None, rows: int | None) -> None:
+    """Record a finished run; readers follow it from then on."""
     record = spark.createDataFrame([(run, landed_to, rows)], PROGRESS_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{state_dir}/_progress")
 
@@ -83,7 +84,7 @@ def ingest_increment(feed: DataFrame, state_dir: str, until=None, stop_before_co
     reject_lines(pending).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
     if stop_before_commit:
         return run
-    _commit(spark, state_dir, run, bounds["to"], bounds["n"])
+    commit_run(spark, state_dir, run, bounds["to"], bounds["n"])
     return run
 
 
@@ -158,7 +159,7 @@ def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_
     totals.write.mode("overwrite").parquet(f"{state_dir}/totals/v={run}")
     if stop_before_commit:
         return run
-    _commit(spark, state_dir, run, bounds["to"], bounds["n"])
+    commit_run(spark, state_dir, run, bounds["to"], bounds["n"])
     return run
 
 

@@ -12,21 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.functions.measures import MEASURES
+from meterlens.functions.measures import AREAS, MEASURES
 from meterlens.operators import clustering, dedup, forecast, household, quality, registry, usage
 from meterlens.operators.ingest import line_quality as count_statuses
 from meterlens.operators.ingest import parse_readings, reject_lines
-from meterlens.plans import jobs
-from meterlens.sources.feed import METERS_SCHEMA, read_feed, read_meters, read_sites, read_text_lines, table_path
+from meterlens.plans import jobs, stored_tables
+from meterlens.sources.feed import read_feed, read_meters, read_sites, read_text_lines, table_path
 from meterlens.sources.sinks import new_output_dir, read_table, write_and_read, write_table
 
 
+#: The measures behind the three areas.
+AREA_MEASURES = tuple(AREAS.values())
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "meter_feed"))
 
 
-def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_readings(_feed(spark, tables_dir))
+def _readings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Typed readings with the named columns only, so that nothing else is parsed; all by default."""
+    return parse_readings(_feed(spark, tables_dir), columns=columns or None)
 
 
 def _meters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def landing_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter minutes reported more than once."""
-    return quality.duplicate_minutes(_readings(spark, tables_dir))
+    return quality.duplicate_minutes(_readings(spark, tables_dir, "meter_id", "ts", "file_name", *MEASURES))
 
 
 def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ def outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct usable minutes per meter and day."""
-    return quality.meter_daily_coverage(_readings(spark, tables_dir))
+    return quality.meter_daily_coverage(_readings(spark, tables_dir, "meter_id", "date", "ts"))
 
 
 def meter_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,22 +120,22 @@ def hourly_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_month_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per calendar month of each year."""
-    return usage.year_month_usage(_readings(spark, tables_dir))
+    return usage.year_month_usage(_readings(spark, tables_dir, "date", *AREA_MEASURES))
 
 
 def daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per date."""
-    return usage.daily_usage(_readings(spark, tables_dir))
+    return usage.daily_usage(_readings(spark, tables_dir, "date", *AREA_MEASURES))
 
 
 def weekday_hour_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per day of week and hour."""
-    return usage.weekday_hour_usage(_readings(spark, tables_dir))
+    return usage.weekday_hour_usage(_readings(spark, tables_dir, "date", "hour", *AREA_MEASURES))
 
 
 def active_power_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate active power percentiles per hour of day."""
-    return usage.active_power_quantiles(_readings(spark, tables_dir))
+    return usage.active_power_quantiles(_readings(spark, tables_dir, "hour", "active_power_kw"))
 
 
 # --- per meter and per site ----------------------------------------------------
@@ -138,58 +143,58 @@ def active_power_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per meter and month of year."""
-    return usage.usage_totals(_readings(spark, tables_dir), "month", by=["meter_id"])
+    return usage.usage_totals(_readings(spark, tables_dir, "meter_id", "date", *AREA_MEASURES), "month", by=["meter_id"])
 
 
 def meter_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per meter and hour of day."""
-    return usage.usage_totals(_readings(spark, tables_dir), "hour", by=["meter_id"])
+    return usage.usage_totals(_readings(spark, tables_dir, "meter_id", "hour", *AREA_MEASURES), "hour", by=["meter_id"])
 
 
 def meter_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per meter and date."""
-    return usage.daily_usage(_readings(spark, tables_dir), by=["meter_id"])
+    return usage.daily_usage(_readings(spark, tables_dir, "meter_id", "date", *AREA_MEASURES), by=["meter_id"])
 
 
 def meter_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour of greatest use per meter and area."""
-    hourly = usage.usage_totals(_readings(spark, tables_dir), "hour", by=["meter_id"])
+    hourly = usage.usage_totals(_readings(spark, tables_dir, "meter_id", "hour", *AREA_MEASURES), "hour", by=["meter_id"])
     return usage.meter_peak_hour(hourly)
 
 
 def top_meters_monthly(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The top meters by sub-metered energy per calendar month."""
-    return usage.top_meters_monthly(_readings(spark, tables_dir), top)
+    return usage.top_meters_monthly(_readings(spark, tables_dir, "meter_id", "date", *AREA_MEASURES), top)
 
 
 def site_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy and meters per site and calendar month."""
-    return usage.site_monthly_usage(_readings(spark, tables_dir), _sites(spark, tables_dir))
+    return usage.site_monthly_usage(_readings(spark, tables_dir, "site_id", "meter_id", "date", *AREA_MEASURES), _sites(spark, tables_dir))
 
 
 def site_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per site and hour of day."""
-    return usage.usage_totals(_readings(spark, tables_dir), "hour", by=["site_id"])
+    return usage.usage_totals(_readings(spark, tables_dir, "site_id", "hour", *AREA_MEASURES), "hour", by=["site_id"])
 
 
 def site_area_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's energy split across the three areas."""
-    return usage.site_area_share(_readings(spark, tables_dir))
+    return usage.site_area_share(_readings(spark, tables_dir, "site_id", *AREA_MEASURES))
 
 
 def kind_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly area energy per kind of site, also per meter."""
-    return usage.kind_hourly_usage(_readings(spark, tables_dir), _sites(spark, tables_dir))
+    return usage.kind_hourly_usage(_readings(spark, tables_dir, "site_id", "meter_id", "hour", *AREA_MEASURES), _sites(spark, tables_dir))
 
 
 def country_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area energy per normalised country and month of year."""
-    return usage.country_monthly_usage(_readings(spark, tables_dir), _sites(spark, tables_dir))
+    return usage.country_monthly_usage(_readings(spark, tables_dir, "site_id", "date", *AREA_MEASURES), _sites(spark, tables_dir))
 
 
 def approx_meter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct meters per site and calendar month."""
-    return usage.approx_meter_counts(_readings(spark, tables_dir))
+    return usage.approx_meter_counts(_readings(spark, tables_dir, "site_id", "meter_id", "date"))
 
 
 # --- weeks ---------------------------------------------------------------------------
@@ -197,32 +202,32 @@ def approx_meter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def week_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """US-rule week of every date present."""
-    return usage.week_calendar(_readings(spark, tables_dir), "us")
+    return usage.week_calendar(_readings(spark, tables_dir, "date"), "us")
 
 
 def week_keys_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ISO week of every date present."""
-    return usage.week_calendar(_readings(spark, tables_dir), "iso")
+    return usage.week_calendar(_readings(spark, tables_dir, "date"), "iso")
 
 
 def weekly_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the seven measures per US week, all meters pooled."""
-    return usage.weekly_profiles(_readings(spark, tables_dir), "us")
+    return usage.weekly_profiles(_readings(spark, tables_dir, "date", *MEASURES), "us")
 
 
 def weekly_profiles_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the seven measures per ISO week."""
-    return usage.weekly_profiles(_readings(spark, tables_dir), "iso")
+    return usage.weekly_profiles(_readings(spark, tables_dir, "date", *MEASURES), "iso")
 
 
 def meter_weekly_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly mean profile of each meter."""
-    return usage.weekly_profiles(_readings(spark, tables_dir), "us", by=["meter_id"])
+    return usage.weekly_profiles(_readings(spark, tables_dir, "meter_id", "date", *MEASURES), "us", by=["meter_id"])
 
 
 def weekly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly profiles in long form, one row per measure position."""
-    return usage.weekly_features(usage.weekly_profiles(_readings(spark, tables_dir), "us"))
+    return usage.weekly_features(usage.weekly_profiles(_readings(spark, tables_dir, "date", *MEASURES), "us"))
 
 
 # --- clustering ----------------------------------------------------------------------
@@ -248,24 +253,24 @@ def hour_grouping_job(spark: SparkSession, tables_dir: str, area: str = "kitchen
 
 def meter_month_groups(spark: SparkSession, tables_dir: str, area: str = "laundry", k: int = 3) -> DataFrame:
     """Each meter's months grouped by that meter's energy in one area."""
-    totals = usage.area_usage_totals(_readings(spark, tables_dir), "month", area, by=["meter_id"])
+    totals = usage.area_usage_totals(_readings(spark, tables_dir, "meter_id", "date", *AREA_MEASURES), "month", area, by=["meter_id"])
     return clustering.bucket_groups(totals, k, by=["meter_id"])
 
 
 def meter_hour_groups(spark: SparkSession, tables_dir: str, area: str = "kitchen", k: int = 3) -> DataFrame:
     """Each meter's hours grouped by that meter's energy in one area."""
-    totals = usage.area_usage_totals(_readings(spark, tables_dir), "hour", area, by=["meter_id"])
+    totals = usage.area_usage_totals(_readings(spark, tables_dir, "meter_id", "hour", *AREA_MEASURES), "hour", area, by=["meter_id"])
     return clustering.bucket_groups(totals, k, by=["meter_id"])
 
 
 def meter_cost_curves(spark: SparkSession, tables_dir: str, max_k: int = 4) -> DataFrame:
     """Each meter's k-means cost curve over its own weekly profiles."""
-    profiles = usage.weekly_profiles(_readings(spark, tables_dir), "us", by=["meter_id"])
+    profiles = usage.weekly_profiles(_readings(spark, tables_dir, "meter_id", "date", *MEASURES), "us", by=["meter_id"])
     return clustering.per_key_cost_curves(profiles, MEASURES, max_k, by=["meter_id"])
 
 
 def _weekly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.weekly_profiles(_readings(spark, tables_dir), "us")
+    return usage.weekly_profiles(_readings(spark, tables_dir, "date", *MEASURES), "us")
 
 
 def weekly_centers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -287,7 +292,7 @@ def week_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
 
 def reading_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """k-means of every ok reading's seven measures: centres and sizes."""
-    points = _readings(spark, tables_dir).select(*MEASURES)
+    points = _readings(spark, tables_dir, *MEASURES).select(*MEASURES)
     fit = clustering.fit_kmeans(points, MEASURES, k)
     if fit is None:
         return _empty_centres(spark, with_cost=False)
@@ -296,7 +301,7 @@ def reading_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFr
 
 def meter_week_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Kinds of week across the fleet: k-means of every meter-week profile."""
-    points = usage.weekly_profiles(_readings(spark, tables_dir), "us", by=["meter_id"])
+    points = usage.weekly_profiles(_readings(spark, tables_dir, "meter_id", "date", *MEASURES), "us", by=["meter_id"])
     fit = clustering.fit_kmeans(points, MEASURES, k)
     if fit is None:
         return points.select("meter_id", "year", "week", F.lit(None).cast("int").alias("group_id"))
@@ -326,7 +331,7 @@ def load_shapes(readings: DataFrame) -> DataFrame:
 
 def load_shape_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Meters grouped by the shape of their mean active power over the day."""
-    shapes = load_shapes(_readings(spark, tables_dir))
+    shapes = load_shapes(_readings(spark, tables_dir, "meter_id", "hour", "active_power_kw"))
     features = [f"h{h}" for h in HOURS]
     fit = clustering.fit_kmeans(shapes, features, k)
     if fit is None:
@@ -365,13 +370,11 @@ def _empty_centres(spark: SparkSession, with_cost: bool) -> DataFrame:
 # --- registry --------------------------------------------------------------------------
 
 
-def meter_registry_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every meter, upserted into a current-meters table."""
-    out = new_output_dir(spark, "meters_current")
-    log = _meters(spark, tables_dir)
-    write_table(spark.createDataFrame([], METERS_SCHEMA), f"{out}/current")
-    merged = registry.merge_current_meters(read_table(spark, f"{out}/current"), log)
-    return write_and_read(merged, f"{out}/current_next")
+def meter_registry_current(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current version of every meter, upserted into the table at ``table_dir``, by default a new one."""
+    table_dir = table_dir or new_output_dir(spark, "meters_current")
+    stored_tables.merge_meters(_meters(spark, tables_dir), table_dir)
+    return stored_tables.stored_meters(spark, table_dir)
 
 
 def meter_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,30 +384,27 @@ def meter_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meters whose readings landed under a site other than the registry's."""
-    return registry.site_mismatch(_readings(spark, tables_dir), _meters(spark, tables_dir))
+    return registry.site_mismatch(_readings(spark, tables_dir, "meter_id", "site_id", "ts"), _meters(spark, tables_dir))
 
 
 def readings_after_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meters still reading after their removal date."""
-    return registry.readings_after_removal(_readings(spark, tables_dir), _meters(spark, tables_dir))
+    return registry.readings_after_removal(_readings(spark, tables_dir, "meter_id", "date", "ts"), _meters(spark, tables_dir))
 
 
 def silent_meters(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Active meters silent in the last ``days`` days of the data."""
-    return registry.silent_meters(_readings(spark, tables_dir), _meters(spark, tables_dir), days)
+    return registry.silent_meters(_readings(spark, tables_dir, "meter_id", "ts"), _meters(spark, tables_dir), days)
 
 
 # --- current readings --------------------------------------------------------------
 
 
-def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current reading per meter and minute, merged into a readings table."""
-    out = new_output_dir(spark, "readings_current")
-    batch = _readings(spark, tables_dir)
-    write_table(spark.createDataFrame([], dedup.merge_target_schema(batch)), f"{out}/current")
-    merged = dedup.merge_latest(read_table(spark, f"{out}/current"), batch)
-    table = write_and_read(merged, f"{out}/current_next")
-    return table.select(*dedup.CURRENT_COLUMNS)
+def readings_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current reading per meter and minute, merged into the table at ``table_dir``, by default a new one."""
+    table_dir = table_dir or new_output_dir(spark, "readings_current")
+    stored_tables.merge_readings(_readings(spark, tables_dir), table_dir)
+    return stored_tables.stored_readings(spark, table_dir).select(*dedup.CURRENT_COLUMNS)
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +426,8 @@ def meter_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "meter_hourly_series")
     series = dedup.hourly_series(dedup.latest_readings(_readings(spark, tables_dir)))
     month = F.trunc(F.to_date("hour_start"), "month")
-    write_table(series.withColumn("month", month), f"{out}/series", partition_by=["month"])
+    # Rebalanced by month, so that a month has few files however many tasks there are.
+    write_table(series.withColumn("month", month).hint("rebalance", "month"), f"{out}/series", partition_by=["month"])
     return read_table(spark, f"{out}/series").drop("month")
 
 
@@ -435,7 +436,7 @@ def meter_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_forecast(spark: SparkSession, tables_dir: str, area: str = "kitchen", horizon: int = 30) -> DataFrame:
     """Straight-line forecast of an area's daily energy for ``horizon`` days."""
-    daily = usage.daily_usage(_readings(spark, tables_dir))
+    daily = usage.daily_usage(_readings(spark, tables_dir, "date", *AREA_MEASURES))
     return forecast.usage_forecast(daily, area, horizon)
 
 
@@ -443,13 +444,16 @@ def meter_usage_forecast(
     spark: SparkSession, tables_dir: str, area: str = "water_heater_and_ac", horizon: int = 7
 ) -> DataFrame:
     """Straight-line forecast per meter."""
-    daily = usage.daily_usage(_readings(spark, tables_dir), by=["meter_id"])
+    daily = usage.daily_usage(_readings(spark, tables_dir, "meter_id", "date", *AREA_MEASURES), by=["meter_id"])
     return forecast.usage_forecast(daily, area, horizon, by=["meter_id"])
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str, area: str = "kitchen", horizon: int = 28) -> DataFrame:
     """Error of the straight-line forecast on the last ``horizon`` days."""
-    daily = usage.daily_usage(_readings(spark, tables_dir))
+    # Fit, split and score all read the daily series, so it is computed once.
+    daily = write_and_read(
+        usage.daily_usage(_readings(spark, tables_dir, "date", *AREA_MEASURES)), new_output_dir(spark, "daily_usage")
+    )
     return forecast.forecast_backtest(daily, area, horizon)
 
 
@@ -492,7 +496,7 @@ def meter_weekly_cost_choice(spark: SparkSession, tables_dir: str, max_k: int =
     if max_k < 1:
         raise ValueError(f"max_k must be at least 1, got {max_k}")
     profiles = write_and_read(
-        usage.weekly_profiles(_readings(spark, tables_dir), "us", by=["meter_id"]), new_output_dir(spark, "meter_weeks")
+        usage.weekly_profiles(_readings(spark, tables_dir, "meter_id", "date", *MEASURES), "us", by=["meter_id"]), new_output_dir(spark, "meter_weeks")
     )
     curves = clustering.per_key_cost_curves(profiles, MEASURES, max_k, by=["meter_id"])
     chosen = household.elbow_choice(curves, ["meter_id"])
