@@ -81,14 +81,21 @@ def mark_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
 
 
 def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents on two-word shingles, with the document that stays."""
+    """Groups of near-duplicate documents on two-word shingles, with the document that stays.
+
+    Null ``doc_id``s are treated as in ``mark_near_duplicates``.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     texts = docs.select(_order_key().alias("doc"), "text", _text_hash().alias("text_hash"))
     signed = staged(texts.mapInArrow(_signatures(2), _SIGNED), "signatures")
     groups = _groups(texts, signed, 2, 80)
     found = F.coalesce("group", "doc")
+    known = lambda key: F.when(key < _LAST, key)
     return signed.join(groups, "set_id", "left").select(
-        F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), found.alias("component_id"), (F.col("doc") == found).alias("kept")
+        known(F.col("doc")).alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        known(found).alias("component_id"),
+        (F.col("doc") == found).alias("kept"),
     )
 
 

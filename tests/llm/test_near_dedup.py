@@ -75,3 +75,10 @@ def test_empty_table(spark):
     result = mark_near_duplicates(spark.createDataFrame([], "doc_id long, text string"))
     assert result.columns == ["doc_id", "text", "n_shingles", "component_id", "kept"]
     assert result.count() == 0
+
+
+def test_groups_of_a_table_with_null_ids(spark, tmp_path):
+    rows = [(3, "a b c d e f"), (None, "a b c d e f"), (None, "alone"), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {tuple(r) for r in near_dedup.near_dedup(spark, str(tmp_path)).collect()}
+    assert found == {(3, 5, 3, True), (None, 5, 3, False), (None, 1, None, True), (5, 0, 5, True)}
