@@ -1,14 +1,18 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-Every line of a text is a paragraph. A sparse logistic regression over its words and word
+Every line of a text is a paragraph, and so are lines that follow each other without a blank
+line, as notices are often wrapped. A sparse logistic regression over its words and word
 pairs, those that notices use, names the licence family or ``none``. It learns from the templates below, whole and
 in part, against ordinary paragraphs of the corpus. A family counts only above a
 probability that held-out ordinary paragraphs do not reach, and only if the paragraph
-shares enough words with a template of that family.
+shares enough words with a template of that family; of wrapped notices also enough pairs of
+neighbouring words, as several lines of ordinary text soon hold many single words.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -60,6 +64,8 @@ NONE = "none"
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 8_192
 #: Part of a template's words that a paragraph must share with it.
 SHARED_WORDS = 0.6
+#: Part of a template's word pairs that a paragraph of several lines must share with it.
+SHARED_PAIRS = 0.5
 #: Probability below which no family counts, however well ordinary paragraphs are told apart.
 LEAST_PROBABILITY = 0.5
 
@@ -80,7 +86,10 @@ def train(docs: DataFrame) -> LicenseModel:
     notices = spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts], "family string, paragraph string")
     begins = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     sample = sample_rows(begins, F.col("draw"), SAMPLE_DOCS, "text <> ''")
-    ordinary = sample.select(F.explode(F.split("text", "\n")).alias("paragraph")).filter(F.size(_words("paragraph")) > 0)
+    lines = sample.select("draw", F.posexplode(F.split("text", "\n")).alias("line", "paragraph")).filter(F.size(_words("paragraph")) > 0)
+    wrapped = _passages(sample.select("draw", "text"), "draw").filter("n_lines > 1").filter(_in_order(_words("text"), list(TEMPLATES)))
+    inside = wrapped.select("draw", F.explode(F.sequence("paragraph", F.col("paragraph") + F.col("n_lines") - 1)).alias("line"))
+    ordinary = lines.join(inside, ["draw", "line"], "left_anti")
     ordinary = ordinary.withColumn("words", _words("paragraph")).filter(_likeness(F.col("words"), list(TEMPLATES)) < SHARED_WORDS)
     ordinary = ordinary.select(F.lit(NONE).alias("family"), "words", (F.xxhash64("paragraph") % 4 == 0).alias("held")).cache()
     whole = notices.select("family", _words("paragraph").alias("words"))
@@ -105,23 +114,29 @@ def train(docs: DataFrame) -> LicenseModel:
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Every paragraph of ``docs`` that is a licence notice.
 
-    Columns: doc_id, paragraph (its line, from 0), family, probability, likeness (part of
-    the nearest template's words that it shares) and text. Documents without a notice, and
+    Columns: doc_id, paragraph (its first line, from 0), family, probability, likeness (part
+    of the nearest template's words that it shares) and text (all its lines). Of paragraphs
+    that overlap, the one nearest to a template counts. Documents without a notice, and
     null or empty texts, have no rows. Rows that share a ``doc_id`` are scanned alike.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    scored = model.stages.transform(lines.withColumn("grams", _grams(_words("text"))).filter("size(grams) > 0"))
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    passages = _passages(numbered, "row", "doc_id")
+    scored = model.stages.transform(passages.withColumn("grams", _grams(_words("text"))))
     chances = vector_to_array("probability")
     likely = scored.filter((F.col("prediction") > 0) & (F.array_max(chances) >= model.threshold)).select(
+        "row",
         "doc_id",
         "paragraph",
+        "n_lines",
         F.get(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int")).alias("family"),
         F.array_max(chances).alias("probability"),
         "text",
     )
-    per_family = [F.when(F.col("family") == f, _likeness(_words("text"), [f])) for f in TEMPLATES]
-    confirmed = likely.withColumn("likeness", F.coalesce(*per_family)).filter(F.col("likeness") >= SHARED_WORDS)
-    return confirmed.select("doc_id", "paragraph", "family", "probability", "likeness", "text")
+    words = _words("text")
+    of_family = lambda measure: F.coalesce(*(F.when(F.col("family") == f, measure(words, [f])) for f in TEMPLATES))
+    confirmed = likely.withColumn("likeness", of_family(_likeness)).filter(F.col("likeness") >= SHARED_WORDS)
+    confirmed = confirmed.filter((F.col("n_lines") == 1) | of_family(_in_order)).withColumn("nearness", of_family(_nearness))
+    return _nearest(confirmed).select("doc_id", "paragraph", "family", "probability", "likeness", "text")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,15 +153,125 @@ def _words(text: str) -> Column:
 def _grams(words: str | Column) -> Column:
     """Words and pairs of neighbours."""
     words = F.col(words) if isinstance(words, str) else words
+    return F.concat(words, _pairs(words))
+
+
+def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+    return F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _template_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _telling_words() -> str:
+    """Pattern of words of which every text has one that shares enough words with a template.
+
+    Of each template it holds one word more than may be missing, everyday words last.
+    """
+    everyday = {"a", "and", "by", "in", "is", "of", "the", "this", "to", "under", "use", "with", "work", "you"}
+    telling = set()
+    for text in (t for texts in TEMPLATES.values() for t in texts):
+        words = sorted(set(_template_words(text)), key=lambda w: (w in everyday, -len(w), w))
+        telling.update(words[: int(len(words) * (1 - SHARED_WORDS) + 1e-9) + 1])
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(telling))})(?![\p{{L}}\p{{N}}])"
+
+
+_TELLING = _telling_words()
+#: Words after the first line that end a passage: those of the longest template.
+_LONGEST = max(len(_template_words(t)) for texts in TEMPLATES.values() for t in texts)
+
+
+def _passages(docs: DataFrame, *keys: str) -> DataFrame:
+    """Every line that can be a notice, alone and joined with each number of lines after it.
+
+    Lines are joined up to a blank line, or until those after the first have as many words as
+    the longest template. Columns: the ``keys``, paragraph (first line, from 0), n_lines and text.
+    """
+    telling = lambda text: F.lower(text).rlike(_TELLING)
+    # Arrays leave through ``inline``, so that they are not computed again for each of their elements.
+    lines = docs.filter(telling(F.col("text"))).select(*keys, F.inline(F.array(F.struct(F.split("text", "\n").alias("lines")))))
+    told = lines.select(*keys, "lines", F.inline(F.array(F.struct(F.transform("lines", telling).alias("told")))))
+    near = F.filter(
+        F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.array_contains(F.slice("told", i + 1, F.lit(_LONGEST + 1)), True)
+    )
+    ahead = F.transform(near, lambda i: F.struct(i.alias("paragraph"), F.slice("lines", i + 1, F.lit(_LONGEST + 1)).alias("ahead")))
+    starts = told.select(*keys, F.inline(ahead))
+    sizes = F.transform("ahead", lambda line: F.size(_words(line)))
+    # Lines joined so far, and words that may still follow; none after a blank line.
+    reach = F.aggregate(
+        F.slice(sizes, 2, _LONGEST),
+        F.struct(F.lit(1).alias("n"), F.lit(_LONGEST).alias("left")),
+        lambda at, size: F.when(
+            (at["left"] > 0) & (size > 0), F.struct((at["n"] + 1).alias("n"), (at["left"] - size).alias("left"))
+        ).otherwise(F.struct(at["n"].alias("n"), F.lit(0).alias("left"))),
+        lambda at: at["n"],
+    )
+    joined = starts.filter(F.size(_words(F.get("ahead", F.lit(0)))) > 0).select(
+        *keys, "paragraph", "ahead", F.explode(F.sequence(F.lit(1), reach)).alias("n_lines")
+    )
+    texts = joined.select(*keys, "paragraph", "n_lines", F.array_join(F.slice("ahead", F.lit(1), F.col("n_lines")), "\n").alias("text"))
+    return texts.filter(telling(F.col("text")))
+
+
+def _nearest(found: DataFrame) -> DataFrame:
+    """Of overlapping passages of a text, those nearest to a template."""
+    fields = [c for c in found.columns if c not in ("row", "doc_id", "paragraph", "n_lines")]
+    match = F.struct("paragraph", (-F.col("n_lines")).alias("less"), (F.col("paragraph") + F.col("n_lines") - 1).alias("last"), *fields)
+    texts = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(match)).alias("found"))
+    texts = texts.select("doc_id", F.inline(F.array(F.struct("found"))))
+    # What a passage holds comes after it, at most so many places on.
+    places = (_LONGEST + 1) ** 2
+    whole = F.filter(
+        "found",
+        lambda m, i: ~F.exists(
+            F.slice("found", i + 2, F.lit(places)), lambda o: (o["last"] <= m["last"]) & (o["nearness"] >= m["nearness"])
+        ),
+    )
+    apart = F.aggregate(
+        whole,
+        F.slice("found", 1, 0),
+        lambda kept, m: F.when((F.size(kept) == 0) | (F.get(kept, F.size(kept) - 1)["last"] < m["paragraph"]), F.concat(kept, F.array(m)))
+        .when(
+            F.get(kept, F.size(kept) - 1)["nearness"] < m["nearness"],
+            F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(m)),
+        )
+        .otherwise(kept),
+    )
+    return texts.select("doc_id", F.inline(apart))
 
 
 def _likeness(words: Column, families: list[str]) -> Column:
     """Largest part of a template's words that ``words`` has, over the families' templates."""
-    parts = []
-    for text in (t for f in families for t in TEMPLATES[f]):
-        template = F.array_distinct(F.array_remove(F.split(F.lower(F.lit(text)), r"[^\p{L}\p{N}]+"), ""))
-        parts.append(F.size(F.array_intersect(template, words)) / F.size(template))
-    return F.greatest(*parts) if len(parts) > 1 else parts[0]
+    return _largest(families, lambda template: _shared(template, words) / len(set(template)))
+
+
+def _in_order(words: Column, families: list[str]) -> Column:
+    """Whether ``words`` has enough words and pairs of neighbours of one of the families' templates."""
+    pairs = _pairs(words)
+    near = lambda t: (_shared(t, words) >= SHARED_WORDS * len(set(t))) & (_shared(_template_pairs(t), pairs) >= SHARED_PAIRS * len(set(_template_pairs(t))))
+    return _largest(families, near)
+
+
+def _nearness(words: Column, families: list[str]) -> Column:
+    """Pairs of neighbours that ``words`` and a template share, as a part of all pairs of both."""
+    pairs = _pairs(words)
+
+    def part(template: list[str]) -> Column:
+        shared = _shared(_template_pairs(template), pairs)
+        return shared / (F.size(F.array_distinct(pairs)) + len(set(_template_pairs(template))) - shared)
+
+    return _largest(families, part)
+
+
+def _template_pairs(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _shared(template: list[str], words: Column) -> Column:
+    return F.size(F.array_intersect(F.array(*map(F.lit, template)), words))
+
+
+def _largest(families: list[str], measure: Callable[[list[str]], Column]) -> Column:
+    return F.array_max(F.array(*(measure(_template_words(t)) for f in families for t in TEMPLATES[f])))

@@ -29,6 +29,38 @@ def test_finds_planted_notices_only(spark):
     assert all(r["paragraph"] == 6 and r["text"] == PLANTED[r["family"]] for r in found)
 
 
+WRAPPED = {
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "Redistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:",
+        " * Redistribution and use\n * in source and binary\n * forms, with or without\n * modification, are permitted\n * provided that the following\n * conditions are met.",
+    ],
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation files (the \"Software\"),",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+    ],
+    "gpl": [
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by",
+        "This work is licensed under the\nGNU General Public\nLicense, version 3.",
+    ],
+}
+
+
+def test_finds_wrapped_notices_once_at_their_first_line(spark):
+    draw = random.Random(3)
+    words = ["the", "of", "under", "this", "is", "terms", "version", "source", "meter", "public", "are", "hour", "that", "permission", "and"]
+    text = lambda: "\n".join(" ".join(draw.choices(words, k=draw.randint(5, 15))) for _ in range(6))
+    notices = [(f, n) for f, several in WRAPPED.items() for n in several]
+    rows = [(i, text()) for i in range(100)]
+    rows += [(1000 + i, f"{text()}\n{n}\n{text()}") for i, (_, n) in enumerate(notices)]
+    rows += [(2000 + i, n) for i, (_, n) in enumerate(notices)]
+    rows += [(3000, "\n".join([WRAPPED["bsd"][1]] * 3)), (3001, WRAPPED["bsd"][1].replace("\n", "\n\n"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in find_licenses(docs, train(docs)).collect())
+    expected = [(1000 + i, 6, f) for i, (f, _) in enumerate(notices)] + [(2000 + i, 0, f) for i, (f, _) in enumerate(notices)]
+    assert found == expected + [(3000, line, "bsd") for line in (0, 2, 4)]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_licenses(none, train(none)).count() == 0
