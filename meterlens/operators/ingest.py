@@ -142,7 +142,7 @@ def line_quality(feed: DataFrame) -> DataFrame:
 
 
 def measure_presence(table: DataFrame) -> DataFrame:
-    """Per measure, how many values are present and their exact sum.
+    """Per measure, how many finite values are present and their exact sum.
 
     ``table`` has the date, the time and the seven measures in file order under
     any names (as a delimited reader with a header gives them); measures are
@@ -151,9 +151,11 @@ def measure_presence(table: DataFrame) -> DataFrame:
     from meterlens.functions.measures import decimal_sum
 
     columns = table.columns[2 : 2 + len(MEASURES)]
+    numbers = [F.col(f"`{c}`").try_cast("double") for c in columns]
+    finite = [F.when(F.abs(n) < float("inf"), n) for n in numbers]
     wide = table.agg(
-        *(F.count(F.col(f"`{c}`").try_cast("double")).alias(f"n{i}") for i, c in enumerate(columns)),
-        *(decimal_sum(F.col(f"`{c}`").try_cast("double")).alias(f"s{i}") for i, c in enumerate(columns)),
+        *(F.count(n).alias(f"n{i}") for i, n in enumerate(finite)),
+        *(decimal_sum(n).alias(f"s{i}") for i, n in enumerate(finite)),
     )
     pairs = ", ".join(f"'{m}', n{i}, cast(s{i} as double)" for i, m in enumerate(MEASURES))
     return wide.select(F.expr(f"stack({len(MEASURES)}, {pairs}) as (measure, present, total)"))
