@@ -12,15 +12,15 @@ and each distinct word of a chunk is encoded and aligned once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
-from collections import Counter
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,27 +88,28 @@ def _hashable(field) -> bool:
 class Words:
     """The distinct words of some texts, each encoded and aligned once.
 
-    A word is a piece between two single spaces; it can hold other white space.
+    A word is a piece between two single spaces; it can hold other white space. Groups as
+    text are made ``with_groups`` only.
     """
 
-    def __init__(self, texts: list[str], path_a: str, path_b: str):
-        self._encoders = _encoders(path_a, path_b)
+    def __init__(self, texts: list[str], path_a: str, path_b: str, with_groups: bool = True):
+        self._vocabularies = _vocabulary_a(path_a), _vocabulary_b(path_b)
+        self._with_groups = with_groups
         distinct = {word for text in texts for word in _BETWEEN_WORDS.split(text)}
-        #: Words with white space at an edge, at the start or end of a text, keep to themselves.
+        # Words with white space at an edge, at the start or end of a text, keep to themselves.
         plain = [word for word in distinct if word[:1].strip() and word[-1:].strip()]
-        runs = [plain[i : i + _AT_ONCE] for i in range(0, len(plain), _AT_ONCE)]
-        runs += [[word] for word in distinct.difference(plain)]
         self.number: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self._sizes: list[tuple[int, int, int]] = []
-        self._links: tuple[array, array, array] = (array("q"), array("q"), array("q"))
-        self._link_ends = array("q")
-        for run in runs:
-            self._align(run)
-        #: (a, b) as one number, times linked within the word, and where each word's links end.
-        self.pairs, self.times = (np.frombuffer(x, np.int64) for x in self._links[:2])
-        self.ends = np.frombuffer(self._link_ends, np.int64)
-        self.sizes = np.array(self._sizes, np.int64).reshape(-1, 3)
+        self._known = 0
+        self.groups: list[str] = []
+        self._aligned: list[tuple[np.ndarray, ...]] = []
+        for at in range(0, len(plain), _AT_ONCE):
+            self._align(plain[at : at + _AT_ONCE])
+        for word in distinct.difference(plain):
+            self._align([word])
+        columns = [np.concatenate(c) for c in zip(*self._aligned)] or [np.zeros((0, 3), np.int64), *[np.zeros(0, np.int64)] * 3]
+        #: Per word: tokens of both and groups. Per link: (a, b) as one number, and how often the word holds it.
+        self.sizes, links, self.pairs, self.times = columns
+        self.ends = links.cumsum()
 
     def of(self, text: str | None) -> np.ndarray | None:
         """Numbers of a text's words in order; None for a text without tokens."""
@@ -125,61 +126,89 @@ class Words:
 
     def _align(self, words: list[str]) -> None:
         """Lay both id lists over the bytes of some words and cut them where tokens of both end."""
-        a, b, bytes_a, bytes_b = self._encoders(" ".join(words))
-        spans = [len(word.encode()) + 1 for word in words]
-        text = b" " + " ".join(words).encode()
-        if b"".join(map(bytes_a.__getitem__, a)) != text or b"".join(map(bytes_b.__getitem__, b)) != text:
-            if len(words) == 1:
-                self.number[words[0]] = -1
-            else:
-                for word in words:
-                    self._align([word])
-            return
-        end_a = {end: i for i, end in enumerate(accumulate(len(bytes_a[x]) for x in a), 1)}
-        end_b = {end: i for i, end in enumerate(accumulate(len(bytes_b[x]) for x in b), 1)}
-        cuts = iter(sorted(end_a.keys() & end_b.keys()))
-        from_a = from_b = 0
-        for word, word_end in zip(words, accumulate(spans)):
-            first_a, first_b, groups = from_a, from_b, []
-            for cut in cuts:
-                to_a, to_b = end_a[cut], end_b[cut]
-                groups.append(self._link(a[from_a:to_a], b[from_b:to_b]))
-                from_a, from_b = to_a, to_b
-                if cut == word_end:
-                    break
-            self.number[word] = len(self.groups)
-            self.groups.append(";".join(groups))
-            self._sizes.append((from_a - first_a, from_b - first_b, len(groups)))
-            self._link_ends.append(len(self._links[0]))
-
-    def _link(self, a: list[int], b: list[int]) -> str:
-        """Link all tokens of a group; equal pairs are kept once, with their number."""
-        pairs, times, _ = self._links
-        if len(a) == len(b) == 1:
-            pairs.append(a[0] << 32 | b[0])
-            times.append(1)
-            return f"{a[0]}|{b[0]}"
-        for x, n in Counter(a).items():
-            for y, m in Counter(b).items():
-                pairs.append(x << 32 | y)
-                times.append(n * m)
-        return f"{','.join(map(str, a))}|{','.join(map(str, b))}"
+        text = " ".join(words)
+        ids, ends = [], []
+        for encode, token_bytes in self._vocabularies:
+            own = encode(text)
+            tokens = list(map(token_bytes.__getitem__, own))
+            if b"".join(tokens) != b" " + text.encode():
+                if len(words) == 1:
+                    self.number[text] = -1
+                else:
+                    for word in words:
+                        self._align([word])
+                return
+            ids.append(own)
+            ends.append(dict(zip(accumulate(map(len, tokens)), count(1))))
+        cuts = sorted(ends[0].keys() & ends[1].keys())
+        to = [np.array([0, *map(index.__getitem__, cuts)]) for index in ends]
+        lasts = np.searchsorted(cuts, list(accumulate(len(word.encode()) + 1 for word in words))) + 1
+        self.number.update(zip(words, count(self._known)))
+        self._known += len(words)
+        firsts = np.concatenate([[0], lasts[:-1]])
+        sizes = np.stack([*(places[lasts] - places[firsts] for places in to), lasts - firsts], axis=1)
+        group, pairs, times = _links(*(np.array(own) for own in ids), *map(np.diff, to))
+        links = np.diff(np.searchsorted(group, [0, *lasts.tolist()]))
+        self._aligned.append((sizes, links, pairs, times))
+        if self._with_groups:
+            groups = _written(*ids, *(places.tolist() for places in to))
+            self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
+
+
+def _links(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All tokens of a group linked with each other: group, both ids as one number, and how often."""
+    groups = np.arange(len(sizes_a))
+    # Equal ids of a group are put together first, so that a long group can't square.
+    held_a, n_a = np.unique(np.repeat(groups, sizes_a) << 32 | a, return_counts=True)
+    held_b, n_b = np.unique(np.repeat(groups, sizes_b) << 32 | b, return_counts=True)
+    start_b = np.searchsorted(held_b >> 32, groups)
+    width = np.diff(np.append(start_b, len(held_b)))[held_a >> 32]
+    left = np.repeat(np.arange(len(held_a)), width)
+    right = np.arange(len(left)) - np.repeat(width.cumsum() - width, width) + start_b[held_a[left] >> 32]
+    low = 0xFFFFFFFF
+    return held_a[left] >> 32, (held_a[left] & low) << 32 | held_b[right] & low, n_a[left] * n_b[right]
+
+
+def _written(a: list[int], b: list[int], to_a: list[int], to_b: list[int]) -> list[str]:
+    """Each group as text: its ids in order."""
+    a, b = list(map(str, a)), list(map(str, b))
+    return [
+        f"{a[i]}|{b[k]}" if j - i == 1 == m - k else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
+        for i, j, k, m in zip(to_a, to_a[1:], to_b, to_b[1:])
+    ]
+
+
+#: How byte-level tokenizers split a text before they merge anything.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @cache
-def _encoders(path_a: str, path_b: str):
-    """A function from a text to both id lists, each with the bytes of its vocabulary; loaded once a worker."""
+def _vocabulary_a(path: str):
+    """Encoder of a text with a space before it, and the bytes of each id; loaded once a worker.
+
+    Where ids are in the order of the merges, as byte-level vocabularies have them, they are
+    the ranks by which tiktoken merges, at a fifth of the time.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    byte_level, pieces = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-    byte_level.encode_special_tokens = True
-    bytes_a = [_byte_level_bytes(byte_level.id_to_token(i)) for i in range(byte_level.get_vocab_size())]
-    bytes_b = [_piece_bytes(pieces, i) for i in range(pieces.get_piece_size())]
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    token_bytes = {i: _byte_level_bytes(token) for token, i in tokenizer.get_vocab().items()}
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        return lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, token_bytes
+    ranks = {token_bytes[i]: i for i in [*range(256), *merged]}
+    quick = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: quick.encode_ordinary(" " + text), token_bytes
 
-    def encode(text: str) -> tuple[list[int], list[int], list[bytes], list[bytes]]:
-        a = byte_level.encode(" " + text, add_special_tokens=False).ids
-        return a, pieces.encode(text, num_threads=1), bytes_a, bytes_b
 
-    return encode
+@cache
+def _vocabulary_b(path: str):
+    """Encoder of a text, which adds the space itself, and the bytes of each id; loaded once a worker."""
+    pieces = SentencePieceProcessor(model_file=path)
+    token_bytes = {i: _piece_bytes(pieces, i) for i in range(pieces.get_piece_size())}
+    return lambda text: pieces.encode(text, num_threads=1), token_bytes
 
 
 @cache
@@ -204,7 +233,7 @@ def _held_pairs(path_a: str, path_b: str):
 
     def run(chunk: pa.Table) -> pa.Table:
         texts = [t for t in chunk.column("_text").to_pylist() if t]
-        words = Words(texts, path_a, path_b)
+        words = Words(texts, path_a, path_b, with_groups=False)
         distinct, place = np.unique(words.pairs, return_inverse=True)
         docs = np.zeros(len(distinct), np.int64)
         for text in texts:
@@ -230,7 +259,7 @@ def _judged_texts(path_a: str, path_b: str):
         order = known.argsort()
         # Pairs that only broken texts hold have no count; such texts aren't asked for.
         place = order[np.searchsorted(known, words.pairs, sorter=order).clip(max=len(order) - 1)] if len(order) else None
-        values = np.zeros((len(words.groups), 6), np.int64)
+        values = np.zeros((len(words.sizes), 6), np.int64)
         values[:, :3] = words.sizes
         if place is not None:
             docs, best = counts.column("docs").to_numpy()[place], counts.column("best").to_numpy()[place]
