@@ -7,7 +7,7 @@ documents that hold it, and every document's links are judged by these counts.
 
 Neither tokenizer merges across a space between two other characters, so the tokens of a
 text are those of its words in a row. Documents are gathered in chunks of a few megabytes,
-and each distinct word of a chunk is encoded and aligned once.
+and only words that the worker doesn't know yet are encoded and aligned.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ from meterlens.llm.tokens import tokenizer_file
 #: Characters of text in one chunk, about; what a task holds at a time.
 CHUNK_CHARACTERS = 4_000_000
 
+#: Words that a worker remembers; the memory is emptied when full.
+REMEMBERED_WORDS = 400_000
+
+#: The lower half of a number that holds two ids.
+_LOW = 0xFFFFFFFF
 #: Words encoded in one call.
 _AT_ONCE = 2000
 #: A space that both tokenizers join to the word behind it, whatever stands around.
@@ -86,45 +91,61 @@ def _hashable(field) -> bool:
 
 
 class Words:
-    """The distinct words of some texts, each encoded and aligned once.
+    """Words that a worker has seen, each encoded and aligned once.
 
-    A word is a piece between two single spaces; it can hold other white space. Groups as
-    text are made ``with_groups`` only.
+    A word is a piece between two single spaces; it can hold other white space.
     """
 
-    def __init__(self, texts: list[str], path_a: str, path_b: str, with_groups: bool = True):
+    def __init__(self, path_a: str, path_b: str):
         self._vocabularies = _vocabulary_a(path_a), _vocabulary_b(path_b)
-        self._with_groups = with_groups
-        distinct = {word for text in texts for word in _BETWEEN_WORDS.split(text)}
-        # Words with white space at an edge, at the start or end of a text, keep to themselves.
-        plain = [word for word in distinct if word[:1].strip() and word[-1:].strip()]
+        self._forget()
+
+    def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self._known = 0
+        #: Each word's groups as text; its tokens of both and its groups, counted.
         self.groups: list[str] = []
-        self._aligned: list[tuple[np.ndarray, ...]] = []
-        for at in range(0, len(plain), _AT_ONCE):
-            self._align(plain[at : at + _AT_ONCE])
-        for word in distinct.difference(plain):
-            self._align([word])
-        columns = [np.concatenate(c) for c in zip(*self._aligned)] or [np.zeros((0, 3), np.int64), *[np.zeros(0, np.int64)] * 3]
-        #: Per word: tokens of both and groups. Per link: (a, b) as one number, and how often the word holds it.
-        self.sizes, links, self.pairs, self.times = columns
-        self.ends = links.cumsum()
-
-    def of(self, text: str | None) -> np.ndarray | None:
-        """Numbers of a text's words in order; None for a text without tokens."""
-        if not text:
-            return None
-        numbers = list(map(self.number.__getitem__, _BETWEEN_WORDS.split(text)))
-        return None if -1 in numbers else np.array(numbers)
+        self.sizes = np.zeros((0, 3), np.int64)
+        #: Each link's pair and how often its word holds it; where each word's links end.
+        self.links, self.times, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        #: Both ids of a pair as one number.
+        self.pairs = np.zeros(0, np.int64)
+        self._pair_number: dict[int, int] = {}
+
+    def of(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Numbers of the words of each text in order; None for a text without tokens."""
+        split = [_BETWEEN_WORDS.split(text) if text else [] for text in texts]
+        if len(self.number) > REMEMBERED_WORDS:
+            self._forget()
+        self._learn(set().union(*split).difference(self.number))
+        numbers = [np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) for words in split]
+        return [found if len(found) and found.min() >= 0 else None for found in numbers]
 
     def links_of(self, numbers: np.ndarray) -> np.ndarray:
-        """Places in ``pairs`` of all links of the given words."""
+        """Pairs of all links of the given words."""
         ends = self.ends[numbers]
         sizes = ends - np.where(numbers > 0, self.ends[numbers - 1], 0)
-        return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        return self.links[np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
 
-    def _align(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        # Words with white space at an edge, at the start or end of a text, keep to themselves.
+        plain = [word for word in words if word[:1].strip() and word[-1:].strip()]
+        aligned: list[tuple[np.ndarray, ...]] = []
+        for at in range(0, len(plain), _AT_ONCE):
+            self._align(plain[at : at + _AT_ONCE], aligned)
+        for word in words.difference(plain):
+            self._align([word], aligned)
+        if not aligned:
+            return
+        sizes, links, pairs, times = (np.concatenate(c) for c in zip(*aligned))
+        distinct, place = np.unique(pairs, return_inverse=True)
+        numbers = [self._pair_number.setdefault(pair, len(self._pair_number)) for pair in distinct.tolist()]
+        self.pairs = np.fromiter(self._pair_number, np.int64, len(self._pair_number))
+        self.ends = np.append(self.ends, len(self.links) + links.cumsum())
+        self.links = np.append(self.links, np.array(numbers, np.int32)[place])
+        self.times = np.append(self.times, times.astype(np.int32))
+        self.sizes = np.concatenate([self.sizes, sizes])
+
+    def _align(self, words: list[str], aligned: list[tuple[np.ndarray, ...]]) -> None:
         """Lay both id lists over the bytes of some words and cut them where tokens of both end."""
         text = " ".join(words)
         ids, ends = [], []
@@ -136,23 +157,26 @@ class Words:
                     self.number[text] = -1
                 else:
                     for word in words:
-                        self._align([word])
+                        self._align([word], aligned)
                 return
             ids.append(own)
             ends.append(dict(zip(accumulate(map(len, tokens)), count(1))))
         cuts = sorted(ends[0].keys() & ends[1].keys())
         to = [np.array([0, *map(index.__getitem__, cuts)]) for index in ends]
         lasts = np.searchsorted(cuts, list(accumulate(len(word.encode()) + 1 for word in words))) + 1
-        self.number.update(zip(words, count(self._known)))
-        self._known += len(words)
         firsts = np.concatenate([[0], lasts[:-1]])
         sizes = np.stack([*(places[lasts] - places[firsts] for places in to), lasts - firsts], axis=1)
         group, pairs, times = _links(*(np.array(own) for own in ids), *map(np.diff, to))
-        links = np.diff(np.searchsorted(group, [0, *lasts.tolist()]))
-        self._aligned.append((sizes, links, pairs, times))
-        if self._with_groups:
-            groups = _written(*ids, *(places.tolist() for places in to))
-            self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
+        aligned.append((sizes, np.diff(np.searchsorted(group, [0, *lasts.tolist()])), pairs, times))
+        self.number.update(zip(words, count(len(self.groups))))
+        groups = _written(*ids, *(places.tolist() for places in to))
+        self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
+
+
+@cache
+def _words(path_a: str, path_b: str) -> Words:
+    """The worker's memory of words."""
+    return Words(path_a, path_b)
 
 
 def _links(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -165,8 +189,7 @@ def _links(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarra
     width = np.diff(np.append(start_b, len(held_b)))[held_a >> 32]
     left = np.repeat(np.arange(len(held_a)), width)
     right = np.arange(len(left)) - np.repeat(width.cumsum() - width, width) + start_b[held_a[left] >> 32]
-    low = 0xFFFFFFFF
-    return held_a[left] >> 32, (held_a[left] & low) << 32 | held_b[right] & low, n_a[left] * n_b[right]
+    return held_a[left] >> 32, (held_a[left] & _LOW) << 32 | held_b[right] & _LOW, n_a[left] * n_b[right]
 
 
 def _written(a: list[int], b: list[int], to_a: list[int], to_b: list[int]) -> list[str]:
@@ -232,18 +255,16 @@ def _held_pairs(path_a: str, path_b: str):
     """The pairs that a chunk's documents link, and how many of them do."""
 
     def run(chunk: pa.Table) -> pa.Table:
-        texts = [t for t in chunk.column("_text").to_pylist() if t]
-        words = Words(texts, path_a, path_b, with_groups=False)
-        distinct, place = np.unique(words.pairs, return_inverse=True)
-        docs = np.zeros(len(distinct), np.int64)
-        for text in texts:
-            numbers = words.of(text)
+        words = _words(path_a, path_b)
+        texts = words.of(chunk.column("_text").to_pylist())
+        docs = np.zeros(len(words.pairs), np.int64)
+        for numbers in texts:
             if numbers is not None:
-                docs[np.unique(place[words.links_of(np.unique(numbers))])] += 1
-        held = docs > 0
-        pairs = distinct[held]
+                docs[np.unique(words.links_of(np.unique(numbers)))] += 1
+        held = np.flatnonzero(docs)
+        pairs = words.pairs[held]
         number = pa.array(np.full(len(pairs), chunk.column("chunk")[0].as_py()))
-        ids = [pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF)]
+        ids = [pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & _LOW)]
         return pa.Table.from_arrays([number, *ids, pa.array(docs[held])], ["chunk", "a", "b", "docs"])
 
     return run
@@ -253,27 +274,24 @@ def _judged_texts(path_a: str, path_b: str):
     """A chunk's documents with the corpus-wide counts of their links."""
 
     def run(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        texts = chunk.column("_text").to_pylist()
-        words = Words([t for t in texts if t], path_a, path_b)
+        words = _words(path_a, path_b)
+        texts = words.of(chunk.column("_text").to_pylist())
         known = counts.column("a").to_numpy().astype(np.int64) << 32 | counts.column("b").to_numpy()
-        order = known.argsort()
-        # Pairs that only broken texts hold have no count; such texts aren't asked for.
-        place = order[np.searchsorted(known, words.pairs, sorter=order).clip(max=len(order) - 1)] if len(order) else None
-        values = np.zeros((len(words.sizes), 6), np.int64)
-        values[:, :3] = words.sizes
-        if place is not None:
-            docs, best = counts.column("docs").to_numpy()[place], counts.column("best").to_numpy()[place]
-            for column, weight in enumerate((words.times, words.times * best, words.times * docs), 3):
-                upto = np.concatenate([[0], weight.cumsum()])
-                values[:, column] = upto[words.ends] - upto[np.concatenate([[0], words.ends[:-1]])]
-        results, groups = np.zeros((len(texts), 6), np.int64), []
-        for i, text in enumerate(texts):
-            numbers = words.of(text)
+        # Pairs of other chunks' words have no count here, and no text of this one asks for them.
+        _, here, there = np.intersect1d(words.pairs, known, return_indices=True)
+        docs, best = np.zeros((2, len(words.pairs)), np.int64)
+        docs[here], best[here] = (counts.column(c).to_numpy()[there] for c in ("docs", "best"))
+        sums = [words.times, words.times * best[words.links], words.times * docs[words.links]]
+        upto = np.concatenate([np.zeros((1, 3), np.int64), np.stack(sums, axis=1).cumsum(axis=0)])
+        ends = np.concatenate([[0], words.ends])
+        values = np.hstack([words.sizes, upto[ends[1:]] - upto[ends[:-1]]])
+        results, groups = np.zeros((len(texts), len(_RESULTS)), np.int64), []
+        for i, numbers in enumerate(texts):
             if numbers is None:
                 groups.append("")
             else:
                 results[i] = values[numbers].sum(axis=0)
-                groups.append(";".join([words.groups[n] for n in numbers.tolist()]))
+                groups.append(";".join(map(words.groups.__getitem__, numbers.tolist())))
         columns = [chunk.column("row"), *(pa.array(c) for c in results.T), pa.array(groups, pa.string())]
         return pa.Table.from_arrays(columns, ["row", *_RESULTS, "groups"])
 

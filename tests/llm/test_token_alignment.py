@@ -97,10 +97,18 @@ PIECES = ["the", "Don't", "é", "42", "...", " ", " ", "  ", "\n", "\t", "\x1f",
 @given(text=st.one_of(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), st.text(max_size=30)))
 @settings(max_examples=300, deadline=None)
 def test_words_in_a_row(text):
-    words = ta.Words([text, "other words " + text + " end"], A, B)
-    numbers = words.of(text)
+    words = ta._words(A, B)
+    numbers, _ = words.of([text, "other words " + text + " end"])
     assert ("" if numbers is None else ";".join(words.groups[n] for n in numbers)) == written(whole(text))
 
 
+def test_memory_is_emptied(monkeypatch):
+    monkeypatch.setattr(ta, "REMEMBERED_WORDS", 3)
+    words = ta.Words(A, B)
+    for text in TEXTS[4:8] * 2:
+        (numbers,) = words.of([text])
+        assert ("" if numbers is None else ";".join(words.groups[n] for n in numbers)) == written(whole(text))
+
+
 def test_no_rows(spark):
     assert ta.align_tokens(spark.createDataFrame([], "doc_id long, text string"), A, B).count() == 0
