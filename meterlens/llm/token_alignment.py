@@ -93,15 +93,18 @@ def _hashable(field) -> bool:
 class Words:
     """Words that a worker has seen, each encoded and aligned once.
 
-    A word is a piece between two single spaces; it can hold other white space.
+    A word is a piece between two single spaces; it can hold other white space. Groups are
+    kept as text only if ``written``.
     """
 
-    def __init__(self, path_a: str, path_b: str):
+    def __init__(self, path_a: str, path_b: str, written: bool = True):
         self._vocabularies = _vocabulary_a(path_a), _vocabulary_b(path_b)
+        self._keeps_text = written
         self._forget()
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
+        self._known = 0
         #: Each word's groups as text; its tokens of both and its groups, counted.
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 3), np.int64)
@@ -168,15 +171,17 @@ class Words:
         sizes = np.stack([*(places[lasts] - places[firsts] for places in to), lasts - firsts], axis=1)
         group, pairs, times = _links(*(np.array(own) for own in ids), *map(np.diff, to))
         aligned.append((sizes, np.diff(np.searchsorted(group, [0, *lasts.tolist()])), pairs, times))
-        self.number.update(zip(words, count(len(self.groups))))
-        groups = _written(*ids, *(places.tolist() for places in to))
-        self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
+        self.number.update(zip(words, count(self._known)))
+        self._known += len(words)
+        if self._keeps_text:
+            groups = _written(*ids, *(places.tolist() for places in to))
+            self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
 
 
 @cache
-def _words(path_a: str, path_b: str) -> Words:
+def _words(path_a: str, path_b: str, written: bool = True) -> Words:
     """The worker's memory of words."""
-    return Words(path_a, path_b)
+    return Words(path_a, path_b, written)
 
 
 def _links(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -255,7 +260,7 @@ def _held_pairs(path_a: str, path_b: str):
     """The pairs that a chunk's documents link, and how many of them do."""
 
     def run(chunk: pa.Table) -> pa.Table:
-        words = _words(path_a, path_b)
+        words = _words(path_a, path_b, written=False)
         texts = words.of(chunk.column("_text").to_pylist())
         docs = np.zeros(len(words.pairs), np.int64)
         for numbers in texts:
