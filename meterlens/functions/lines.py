@@ -50,11 +50,23 @@ def field(fields: Column, position: int) -> Column:
     return strip_controls(F.get(fields, position - 1))
 
 
-# A nine-field line whose fields 3-9, once trimmed, are all decimal numbers
-# that a double can hold.
-_NUMBERS_LINE = (
-    r"^[^;]*;[^;]*(;[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?0*([0-9]{1,2}|[12][0-9]{2}|30[0-7]))?[\x00-\x20]*){7}\z"
-)
+# A nine-field line whose fields 3-9, once trimmed, are all decimal numbers; first of a size
+# that a double surely holds, then of any size.
+def _numbers_line(digits: str, exponent: str) -> str:
+    number = rf"[+-]?[0-9]{digits}(\.[0-9]+)?([eE][+-]?{exponent})?"
+    return rf"^[^;]*;[^;]*(;[\x00-\x20]*{number}[\x00-\x20]*){{7}}\z"
+
+
+_USUAL_NUMBERS = _numbers_line("{1,200}", "0*[0-9]{1,2}")
+_ANY_NUMBERS = _numbers_line("+", "[0-9]+")
+
+
+def _holds_numbers(value: Column) -> Column:
+    """Whether fields 3-9 are finite decimal numbers; rare sizes are read to be sure."""
+    body = drop_trailing_separators(value)
+    numbers = F.transform(F.slice(F.split(body, ";", -1), 3, 7), lambda f: strip_controls(f).try_cast("double"))
+    finite = F.forall(numbers, lambda n: F.coalesce(F.abs(n) < float("inf"), F.lit(False)))
+    return F.when(body.rlike(_USUAL_NUMBERS), True).when(body.rlike(_ANY_NUMBERS), finite).otherwise(False)
 
 
 def field_count(value: Column) -> Column:
@@ -78,7 +90,7 @@ def line_status(value: Column) -> Column:
         .when(value.contains("?"), "missing")
         .when(count < FIELD_COUNT, "short")
         .when(count > FIELD_COUNT, "long")
-        .when(~drop_trailing_separators(value).rlike(_NUMBERS_LINE), "bad_number")
+        .when(~_holds_numbers(value), "bad_number")
         .otherwise("ok")
     )
 

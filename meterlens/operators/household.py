@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterlens.functions.clock import wall_clock_micros
-from meterlens.functions.measures import AREAS, MEASURES, decimal_sum, exact_sum
+from meterlens.functions.measures import AREAS, MEASURES, banded_sum, banded_total, exact_sum, merged_sums
 
 _POWER = "active_power_kw"
 
@@ -84,9 +84,9 @@ def fleet_hourly_load_utc(current: DataFrame, sites: DataFrame) -> DataFrame:
     zoned = current.join(sites.select("site_id", "tz"), "site_id", "left")
     utc = F.expr("convert_timezone(tz, 'UTC', ts)")
     hour = F.timestamp_micros(F.floor(wall_clock_micros(utc) / 3_600_000_000).cast("long") * 3_600_000_000)
-    per_meter = zoned.groupBy(hour.alias("hour_utc"), "meter_id").agg(F.count("*").alias("n"), decimal_sum(_POWER).alias("kw"))
+    per_meter = zoned.groupBy(hour.alias("hour_utc"), "meter_id").agg(F.count("*").alias("n"), banded_sum(_POWER).alias("kw"))
     hours = per_meter.groupBy("hour_utc").agg(
-        F.sum("n").alias("readings"), F.count("*").alias("meters"), F.sum("kw").cast("double").alias("kw")
+        F.sum("n").alias("readings"), F.count("*").alias("meters"), banded_total(merged_sums("kw")).alias("kw")
     )
     return hours.select(
         "hour_utc", "readings", "meters", (F.col("kw") / 60).alias("energy_kwh"), (F.col("kw") / F.col("readings")).alias("mean_kw")

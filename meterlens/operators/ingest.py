@@ -23,7 +23,7 @@ from meterlens.functions.lines import (
     two_digit_year,
     wall_clock,
 )
-from meterlens.functions.measures import MEASURES
+from meterlens.functions.measures import MEASURES, exact_sum
 
 # Columns of a typed reading, in output order.
 READING_COLUMNS = (
@@ -148,14 +148,12 @@ def measure_presence(table: DataFrame) -> DataFrame:
     any names (as a delimited reader with a header gives them); measures are
     taken by position.
     """
-    from meterlens.functions.measures import decimal_sum
-
     columns = table.columns[2 : 2 + len(MEASURES)]
     numbers = [F.col(f"`{c}`").try_cast("double") for c in columns]
     finite = [F.when(F.abs(n) < float("inf"), n) for n in numbers]
     wide = table.agg(
         *(F.count(n).alias(f"n{i}") for i, n in enumerate(finite)),
-        *(decimal_sum(n).alias(f"s{i}") for i, n in enumerate(finite)),
+        *(exact_sum(n).alias(f"s{i}") for i, n in enumerate(finite)),
     )
-    pairs = ", ".join(f"'{m}', n{i}, cast(s{i} as double)" for i, m in enumerate(MEASURES))
+    pairs = ", ".join(f"'{m}', n{i}, s{i}" for i, m in enumerate(MEASURES))
     return wide.select(F.expr(f"stack({len(MEASURES)}, {pairs}) as (measure, present, total)"))

@@ -21,11 +21,12 @@ from meterlens.functions.calendar import week_columns, week_key
 from meterlens.functions.lines import strip_controls
 from meterlens.functions.measures import (
     AREAS,
-    EXACT_SUM_TYPE,
     MEASURES,
     area_measure,
-    decimal_sum,
+    banded_sum,
+    banded_total,
     exact_sum,
+    merged_sums,
 )
 
 GRAINS = ("month", "hour")
@@ -34,14 +35,14 @@ AREA_NAMES = tuple(AREAS)
 
 
 def _area_sums() -> list[Column]:
-    """Decimal sums of the three areas, named after the areas."""
-    return [decimal_sum(measure).alias(area) for area, measure in AREAS.items()]
+    """Banded sums of the three areas, named after the areas."""
+    return [banded_sum(measure).alias(area) for area, measure in AREAS.items()]
 
 
 def _to_long(wide: DataFrame, ids: Sequence[str], value_name: str = "usage_wh") -> DataFrame:
-    """One row per id tuple and area from the decimal area sums, values as doubles."""
+    """One row per id tuple and area from the banded area sums, values as doubles."""
     long = wide.unpivot(list(ids), list(AREA_NAMES), "area", value_name)
-    return long.withColumn(value_name, F.col(value_name).cast("double"))
+    return long.withColumn(value_name, banded_total(F.col(value_name)))
 
 
 def _with_kwh(df: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def site_monthly_usage(readings: DataFrame, sites: DataFrame) -> DataFrame:
         "site_id", "meter_id", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(*_area_sums())
     per_site = per_meter.groupBy("site_id", "year", "month").agg(
-        *(F.sum(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("meters")
+        *(merged_sums(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("meters")
     )
     long = _to_long(per_site, ["site_id", "year", "month", "meters"])
     codes = sites.select("site_id", "site_code")
@@ -159,10 +160,10 @@ def kind_hourly_usage(readings: DataFrame, sites: DataFrame) -> DataFrame:
     per_kind_meter = (
         per_meter.join(kinds, "site_id", "inner")
         .groupBy("kind", "meter_id", "hour")
-        .agg(*(F.sum(a).alias(a) for a in AREA_NAMES))
+        .agg(*(merged_sums(a).alias(a) for a in AREA_NAMES))
     )
     per_kind = per_kind_meter.groupBy("kind", F.col("hour").alias("bucket")).agg(
-        *(F.sum(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("meters")
+        *(merged_sums(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("meters")
     )
     return (
         _to_long(per_kind, ["kind", "bucket", "meters"])
@@ -184,7 +185,7 @@ def country_monthly_usage(readings: DataFrame, sites: DataFrame) -> DataFrame:
     per_country = (
         per_site.join(countries, "site_id", "inner")
         .groupBy("country", "bucket")
-        .agg(*(F.sum(a).alias(a) for a in AREA_NAMES))
+        .agg(*(merged_sums(a).alias(a) for a in AREA_NAMES))
     )
     return _to_long(per_country, ["country", "bucket"]).select("country", "area", "bucket", "usage_wh")
 
@@ -194,7 +195,7 @@ def weekday_hour_usage(readings: DataFrame) -> DataFrame:
     timed = readings.filter(F.col("date").isNotNull() & F.col("hour").isNotNull())
     per_day = timed.groupBy("date", "hour").agg(*_area_sums())
     per_slot = per_day.groupBy(F.dayofweek("date").alias("weekday"), "hour").agg(
-        *(F.sum(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("days")
+        *(merged_sums(a).alias(a) for a in AREA_NAMES), F.count(F.lit(1)).alias("days")
     )
     return (
         _to_long(per_slot, ["weekday", "hour", "days"])
@@ -206,7 +207,7 @@ def weekday_hour_usage(readings: DataFrame) -> DataFrame:
 def site_area_share(readings: DataFrame) -> DataFrame:
     """Each site's energy per area and that area's share of the site's three-area total."""
     per_site = readings.groupBy("site_id").agg(*_area_sums())
-    total = (F.col(AREA_NAMES[0]) + F.col(AREA_NAMES[1]) + F.col(AREA_NAMES[2])).cast("double")
+    total = sum((banded_total(F.col(a)) for a in AREA_NAMES), F.lit(0.0))
     long = _to_long(per_site.withColumn("_total", total), ["site_id", "_total"])
     return long.select(
         "site_id",
@@ -239,10 +240,9 @@ def top_meters_monthly(readings: DataFrame, top: int = 10) -> DataFrame:
     never holds more than ``top`` rows per upstream task.
     """
     dated = readings.filter(F.col("date").isNotNull())
-    kitchen, laundry, heater = (F.col(m).cast(EXACT_SUM_TYPE) for m in AREAS.values())
     per_meter = dated.groupBy(
         F.year("date").alias("year"), F.month("date").alias("month"), "meter_id"
-    ).agg(F.sum(kitchen + laundry + heater).cast("double").alias("energy_wh"))
+    ).agg(sum((exact_sum(m) for m in AREAS.values()), F.lit(0.0)).alias("energy_wh"))
     order = F.row_number().over(
         Window.partitionBy("year", "month").orderBy(F.col("energy_wh").desc(), F.col("meter_id").asc())
     )
@@ -281,10 +281,7 @@ def approx_meter_counts(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def area_long(wide: DataFrame, ids: list[str]) -> DataFrame:
     """Totals with a column per area in long form, in Wh and kWh."""
-    long = wide.unpivot(ids, list(AREAS), "area", "usage_wh")
-    return long.withColumn("usage_wh", F.col("usage_wh").cast("double")).withColumn(
-        "usage_kwh", F.col("usage_wh") / F.lit(1000.0)
-    )
+    return _with_kwh(_to_long(wide, ids))
 
 
 def grain_totals(readings: DataFrame) -> DataFrame:
@@ -295,5 +292,5 @@ def grain_totals(readings: DataFrame) -> DataFrame:
     )
     keyed = readings.select(F.inline(grains), *AREAS.values()).filter(F.col("bucket").isNotNull())
     return keyed.groupBy("grain", "bucket").agg(
-        *(decimal_sum(measure).alias(area) for area, measure in AREAS.items())
+        *_area_sums()
     )

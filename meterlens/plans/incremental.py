@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlens.functions.measures import AREAS
+from meterlens.functions.measures import AREAS, exact_sum
 from meterlens.operators import dedup
 from meterlens.operators.ingest import READING_COLUMNS, parse_readings, reject_lines
 from meterlens.sources.feed import FEED_SCHEMA
@@ -112,10 +112,10 @@ TOTAL_COLUMNS = ("meter_id", "year", "month", "area", "usage_wh", "minutes")
 def _month_totals(current: DataFrame) -> DataFrame:
     wide = current.groupBy("meter_id", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("minutes"),
-        *(F.sum(F.col(m).cast("decimal(38,9)")).alias(a) for a, m in AREAS.items()),
+        *(exact_sum(m).alias(a) for a, m in AREAS.items()),
     )
     long = wide.unpivot(["meter_id", "year", "month", "minutes"], list(AREAS), "area", "usage_wh")
-    return long.withColumn("usage_wh", F.col("usage_wh").cast("double")).select(*TOTAL_COLUMNS)
+    return long.select(*TOTAL_COLUMNS)
 
 
 def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_commit: bool = False) -> int | None:

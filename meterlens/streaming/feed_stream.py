@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlens.functions.calendar import week_columns, week_key
-from meterlens.functions.measures import AREAS, MEASURES, decimal_sum
+from meterlens.functions.measures import AREAS, MEASURES, banded_sum, banded_total
 from meterlens.operators.ingest import line_quality, parse_readings
 from meterlens.operators.usage import area_long, grain_totals
 from meterlens.sources.feed import FEED_SCHEMA
@@ -46,7 +46,7 @@ def meter_usage_stream(feed: DataFrame) -> DataFrame:
     """Running per-meter month-of-year area totals of a feed stream."""
     readings = parse_readings(feed).filter(F.col("date").isNotNull())
     return readings.groupBy("meter_id", F.month("date").alias("bucket")).agg(
-        *(decimal_sum(measure).alias(area) for area, measure in AREAS.items())
+        *(banded_sum(measure).alias(area) for area, measure in AREAS.items())
     )
 
 
@@ -64,7 +64,7 @@ def weekly_profiles_stream(feed: DataFrame) -> DataFrame:
     readings = parse_readings(feed)
     year, week = week_columns(F.col("date"), "us")
     return readings.groupBy(year.alias("year"), week.alias("week")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date"), *(decimal_sum(m).alias(m) for m in MEASURES)
+        F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date"), *(banded_sum(m).alias(m) for m in MEASURES)
     )
 
 
@@ -83,7 +83,7 @@ def weekly_profiles_table(spark: SparkSession, output_dir: str, lateness_days: i
         "week",
         week_key(F.col("year"), F.col("week")).alias("week_key"),
         "n",
-        *((F.col(m).cast("double") / F.col("n").cast("double")).alias(m) for m in MEASURES),
+        *((banded_total(F.col(m)) / F.col("n").cast("double")).alias(m) for m in MEASURES),
         F.coalesce(F.col("newest") > ends, F.lit(False)).alias("closed"),
     )
 
