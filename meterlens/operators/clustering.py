@@ -3,11 +3,9 @@
 Two execution shapes are used, chosen by how the number of points grows:
 
 * **Fleet-wide points** (every reading, every meter-week, every meter's load
-  shape, or the weekly profiles) are clustered by ``fit_kmeans``: MLlib's
-  distributed k-means, run until its centres rest, and Lloyd steps written as
-  DataFrame aggregates that confirm no point changes group.  The ``k`` centres are
-  the only thing that reaches the driver; they are inlined into the distance
-  expressions, so assigning points needs neither a join nor a Python UDF.
+  shape, or the weekly profiles) are clustered by ``fit_kmeans``: a bounded sample
+  gives the first centres, then Lloyd rounds over all points run until no point
+  changes group.  Besides the sample only the ``k`` centres reach the driver.  A cost curve fits every ``k`` in the same rounds.
 * **Per-meter points** (a meter's weeks, months or hours, bounded by the
   calendar) are clustered inside ``applyInPandas``, one small group per meter,
   so thousands of meters are fitted in parallel in one Spark stage.
@@ -21,11 +19,12 @@ and therefore stable partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +32,8 @@ from pyspark.sql import types as T
 CLUSTER = "_cluster"
 
 
-# MLlib stops by itself once no centre moves; this only has to be more than it ever takes.
-_ENOUGH_ITERATIONS = 100_000
+#: Points that the first centres are fitted on.
+SAMPLE_POINTS = 2000
 
 
 def _check_k(k: int) -> None:
@@ -59,6 +58,14 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _distances(x: np.ndarray, centres: Sequence[Sequence[float]]) -> np.ndarray:
+    """Squared distances of rows to centres, added up in the order of ``nearest_centre``."""
+    total = np.zeros((len(x), len(centres)))
+    for own, centre in zip(x.T, np.array(centres).T):
+        total += (own[:, None] - centre[None]) ** 2
+    return total
+
+
 @dataclass
 class KMeansFit:
     """A fitted partition: points with their ``_cluster`` index, the centres and the cost."""
@@ -69,31 +76,69 @@ class KMeansFit:
     cost: float
 
 
-def _own_centre_sq_distance(features: Sequence[str], centres, label: Column) -> Column:
-    own = [F.element_at(F.array(*(F.lit(float(c[i])) for c in centres)), label + 1) for i in range(len(features))]
-    return sum(((F.col(f) - o) * (F.col(f) - o) for f, o in zip(features, own)), F.lit(0.0))
+@dataclass
+class _Round:
+    """Where one fit stands: its centres, those before, and what came of the last round."""
+
+    centres: list[list[float]]
+    before: list[list[float]] | None = None
+    #: The place in ``centres`` of each centre in ``before``; -1 if it lost all points.
+    places: list[int] | None = None
+    sizes: tuple[int, ...] = ()
+    cost: float = float("inf")
+    rests: bool = False
 
 
-def _means(points: DataFrame, features: Sequence[str], centres, changed=None):
-    """One Lloyd round: group sizes, means and cost under ``centres``, plus points moved.
+def _next_round(points: DataFrame, features: Sequence[str], weight: str | None, fits: dict[int, _Round]) -> None:
+    """One Lloyd round of several fits in one pass over the points.
 
-    Returns k rows at most, so only k means travel to the driver.
+    Centres change from round to round; as plain arrays next to the rows they cost no new
+    compilation, as literals would. Every task adds up its groups, so that only k rows a
+    fit leave it. A fit rests once no point changes group, or its cost no longer falls.
     """
-    label = nearest_centre(features, centres)
-    aggs = [
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(_own_centre_sq_distance(features, centres, label)).alias("_cost"),
-        *(F.sum(f).alias(f) for f in features),
-    ]
-    if changed is not None:
-        aggs.append(F.sum(F.when(changed(label), 1).otherwise(0)).alias("_changed"))
-    rows = sorted(points.groupBy(label.alias("_g")).agg(*aggs).collect(), key=lambda r: r["_g"])
-    groups = [r["_g"] for r in rows]
-    sizes = [r["_n"] for r in rows]
-    means = [[r[f] / r["_n"] for f in features] for r in rows]
-    cost = float(sum(r["_cost"] for r in rows))
-    moved = sum(r["_changed"] for r in rows) if changed is not None else None
-    return groups, means, sizes, cost, moved
+    columns = [*features, *([weight] if weight else [])]
+    schema = f"k int, label int, n long, cost double, moved long, {', '.join(f'sum_{i} double' for i in range(len(features)))}"
+    names = [name.split()[0] for name in schema.split(", ")]
+    sums = points.select(*columns).mapInArrow(_group_sums(len(features), fits), schema)
+    rows = sums.groupBy("k", "label").agg(*(F.sum(name).alias(name) for name in names[2:])).collect()
+    for k, fit in fits.items():
+        own = sorted((r for r in rows if r["k"] == k), key=lambda r: r["label"])
+        cost = float(sum(r["cost"] for r in own))
+        fit.rests = sum(r["moved"] for r in own) == 0 or not cost < fit.cost
+        fit.sizes, fit.cost = tuple(r["n"] for r in own), cost
+        if fit.rests:
+            fit.centres = [fit.centres[r["label"]] for r in own]
+            continue
+        places = {r["label"]: place for place, r in enumerate(own)}
+        fit.places = [places.get(label, -1) for label in range(len(fit.centres))]
+        fit.before, fit.centres = fit.centres, [[r[f"sum_{i}"] / r["n"] for i in range(len(features))] for r in own]
+
+
+def _group_sums(width: int, fits: dict[int, _Round]):
+    """Per task, fit and group: points, cost, points that changed group, and sums of the features."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in filter(len, batches):
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[:width]], axis=1)
+            weight = batch.column(width).to_numpy() if batch.num_columns > width else np.ones(len(x))
+            for k, fit in fits.items():
+                distances = _distances(x, fit.centres)
+                labels = distances.argmin(axis=1)
+                moved = np.ones(len(x))
+                if fit.before is not None:
+                    moved = np.array(fit.places)[_distances(x, fit.before).argmin(axis=1)] != labels
+                counted = np.column_stack([weight, weight * distances.min(axis=1), moved, x * weight[:, None]])
+                for label in np.unique(labels).tolist():
+                    totals[k, label] = totals.get((k, label), 0) + counted[labels == label].sum(axis=0)
+        if totals:
+            keys, sums = np.array(list(totals), np.int32), np.array(list(totals.values()))
+            whole = {0, 2}
+            columns = [pa.array(sums[:, i].astype(np.int64) if i in whole else sums[:, i]) for i in range(sums.shape[1])]
+            names = ["k", "label", "n", "cost", "moved", *(f"sum_{i}" for i in range(width))]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1]), *columns], names)
+
+    return run
 
 
 def _stage(points: DataFrame) -> DataFrame:
@@ -104,55 +149,56 @@ def _stage(points: DataFrame) -> DataFrame:
     return points.checkpoint(eager=True).persist()
 
 
-def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 42, staged: bool = False) -> KMeansFit | None:
+def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 42, weight: str | None = None) -> KMeansFit | None:
     """Cluster ``points`` on ``features`` into at most ``k`` groups; None when there are no points.
 
-    MLlib's distributed k-means runs until its centres rest. Rounds with exact
-    distances then confirm that no point changes group, and go on while some do
-    and the cost still falls. Pass ``staged=True`` when ``points`` is already
-    checkpointed and cached.
+    ``weight`` names a column with the number of points that a row stands for. A bounded
+    sample gives the first centres; rounds over all points then go on until no point
+    changes group.
     """
     _check_k(k)
-    features = list(features)
-    data = points if staged else _stage(points)
+    data = _stage(points)
     try:
-        if data.isEmpty():
+        fit = _fit_all(data, features, [k], seed, weight).get(k)
+        if fit is None:
             return None
-        centres = [[0.0] * len(features)] if k == 1 else _initial_centres(data, features, k, seed)
-        moved_since, last_cost = None, float("inf")
-        while True:
-            groups, means, sizes, cost, moved = _means(data, features, centres, moved_since)
-            if moved == 0 or cost >= last_cost:
-                break
-            # Compare the next round with this one through the group each new centre
-            # came from, so a group that empties does not shift the others' indices.
-            moved_since = _moved_since(features, centres, groups)
-            centres, last_cost = means, cost
-        centres = [centres[g] for g in groups]
-        return KMeansFit(data.withColumn(CLUSTER, nearest_centre(features, centres)), centres, sizes, cost)
+        return KMeansFit(data.withColumn(CLUSTER, nearest_centre(features, fit.centres)), fit.centres, list(fit.sizes), fit.cost)
     finally:
-        if not staged:
-            data.unpersist()
-
-
-def _moved_since(features: Sequence[str], centres, groups: list[int]):
-    """A test, for the next round's labels, of whether a point left its group of this round."""
-    origin = F.array(*(F.lit(g) for g in groups))
-    this_round = nearest_centre(features, centres)
+        data.unpersist()
 
-    def moved(label: Column) -> Column:
-        return F.element_at(origin, label + 1) != this_round
 
-    return moved
-
-
-def _initial_centres(points: DataFrame, features, k, seed) -> list[list[float]]:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
-    model = KMeans(k=k, seed=seed, maxIter=_ENOUGH_ITERATIONS, tol=0.0, featuresCol="_v").fit(vectors)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+def _fit_all(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int, weight: str | None = None) -> dict[int, _Round]:
+    """Independent fits for several ``k``, all in the same passes over the staged points."""
+    features = list(features)
+    sample = _sample(points.select(*features))
+    if not len(sample):
+        return {}
+    fits = {k: _Round(_first_centres(sample, k, seed)) for k in ks}
+    while running := {k: fit for k, fit in fits.items() if not fit.rests}:
+        _next_round(points, features, weight, running)
+    return fits
+
+
+def _sample(points: DataFrame) -> np.ndarray:
+    """At most ``SAMPLE_POINTS`` points, drawn by hash; all of them if there are no more."""
+    total = points.count()
+    draw = F.xxhash64(*points.columns)
+    if total > SAMPLE_POINTS:
+        # A filter first, so that tasks don't each send a whole sample to the driver.
+        share = 4.0 * SAMPLE_POINTS / total
+        early = points.filter(draw.cast("double") / F.lit(2.0**64) + 0.5 <= F.lit(share)).orderBy(draw)
+        # Copies of few different points can all miss the filter.
+        found = early.limit(SAMPLE_POINTS).collect() or points.limit(SAMPLE_POINTS).collect()
+    else:
+        found = points.collect()
+    return np.array(found, dtype=float)
+
+
+def _first_centres(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """Centres of a fit of the sample, scaled so that squares of huge readings stay finite."""
+    scale = float(np.abs(sample).max()) or 1.0
+    labels, _ = lloyd(sample / scale, k, seed=seed)
+    return [((sample[labels == g] / scale).mean(axis=0) * scale).tolist() for g in np.unique(labels)]
 
 
 def relabel_by_min_key(fit: KMeansFit, keys: Sequence[str]) -> DataFrame:
@@ -186,33 +232,18 @@ def centre_table(fit: KMeansFit, features: Sequence[str], with_cost: bool = Fals
     return fit.assigned.sparkSession.createDataFrame(rows, T.StructType(fields))
 
 
-def one_group_cost(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Cost of the single group: the sum of squared distances to the mean of all points."""
-    return points.agg(
-        sum(
-            (F.coalesce(F.var_pop(f), F.lit(0.0)) * F.count(F.lit(1)).cast("double") for f in features),
-            F.lit(0.0),
-        ).alias("cost"),
-        F.count(F.lit(1)).alias("_n"),
-    ).filter(F.col("_n") > 0).select("cost")
-
-
-
-
 def cost_curve(points: DataFrame, features: Sequence[str], max_k: int, seed: int = 42) -> DataFrame:
     """k-means cost of the points for every k from 1 to ``max_k``, each fitted independently.
 
-    The points are staged once. No points give no rows.
+    The points are staged once, and each pass over them serves every k, so that a longer
+    curve takes no more passes. No points give no rows.
     """
     _check_k(max_k)
-    spark = points.sparkSession
     staged = _stage(points.select(*features))
-    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("cost", T.DoubleType())])
-    rows = [(1, float(row["cost"])) for row in one_group_cost(staged, features).collect()]
-    for k in range(2, max_k + 1 if rows else 2):
-        rows.append((k, fit_kmeans(staged, features, k, seed=seed, staged=True).cost))
+    fits = _fit_all(staged, features, range(1, max_k + 1), seed)
     staged.unpersist()
-    return spark.createDataFrame(rows, schema)
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("cost", T.DoubleType())])
+    return points.sparkSession.createDataFrame([(k, fit.cost) for k, fit in fits.items()], schema)
 
 
 # ---------------------------------------------------------------------------

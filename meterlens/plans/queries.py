@@ -292,8 +292,9 @@ def week_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
 
 def reading_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """k-means of every ok reading's seven measures: centres and sizes."""
-    points = _readings(spark, tables_dir, *MEASURES).select(*MEASURES)
-    fit = clustering.fit_kmeans(points, MEASURES, k)
+    # Equal readings count as one point with their number, so that rounds pass over fewer rows.
+    points = _readings(spark, tables_dir, *MEASURES).groupBy(*MEASURES).agg(F.count("*").alias("readings"))
+    fit = clustering.fit_kmeans(points, MEASURES, k, weight="readings")
     if fit is None:
         return _empty_centres(spark, with_cost=False)
     return clustering.centre_table(fit, MEASURES)
