@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.measures import AREAS, MEASURES
-from meterlens.operators import clustering, dedup, forecast, household, quality, registry, usage
+from meterlens.operators import clustering, dedup, forecast, household, load_model, quality, registry, usage
 from meterlens.operators.ingest import line_quality as count_statuses
 from meterlens.operators.ingest import parse_readings, reject_lines
 from meterlens.plans import jobs, stored_tables
@@ -458,6 +458,15 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, area: str = "kitchen
     return forecast.forecast_backtest(daily, area, horizon)
 
 
+def seasonal_load_model(spark: SparkSession, tables_dir: str, first_day: str = "2023-01-01") -> DataFrame:
+    """Each household's hourly load from ``first_day`` on, predicted by a model of the time before."""
+    model_dir = f"{new_output_dir(spark, 'load_model')}/model"
+    series = meter_hourly_series(spark, tables_dir).select("meter_id", "hour_start", "mean_active_power_kw")
+    split = F.lit(first_day).cast("timestamp_ntz")
+    if not load_model.fit_load_model(series.filter(F.col("hour_start") < split), model_dir):
+        return spark.createDataFrame([], "meter_id long, hour_start timestamp_ntz, actual_kw double, predicted_kw double")
+    return load_model.apply_load_model(series.filter(F.col("hour_start") >= split), model_dir)
+
 
 # --- households and sites -------------------------------------------------------------
 
