@@ -22,7 +22,9 @@ from meterlens.sources.sinks import read_table, write_table
 _LOAD = "mean_active_power_kw"
 
 #: Hours of history that weigh as much as the mean of all meters.
-PRIOR_HOURS = 24
+PRIOR_HOURS = 6
+#: How strongly few points are kept from shaping the hours and seasons; it fades with their number.
+SMOOTHING = 10.0
 #: Loads beyond this, in kW, are damaged readings; the fit takes them as if they were this large.
 _LARGEST_LOAD = 1e6
 
@@ -35,8 +37,8 @@ def fit_load_model(series: DataFrame, model_dir: str) -> bool:
     """
     load = F.greatest(F.least(F.col(_LOAD), F.lit(_LARGEST_LOAD)), F.lit(-_LARGEST_LOAD))
     points = series.filter(F.col(_LOAD).isNotNull()).select("meter_id", "hour_start", load.alias(_LOAD))
-    overall = points.agg(exact_mean(_LOAD)).first()[0]
-    if overall is None:
+    hours, overall = points.agg(F.count("*"), exact_mean(_LOAD)).first()
+    if not hours:
         return False
     # A null id holds the level of meters without history.
     level = (exact_sum(_LOAD) + overall * PRIOR_HOURS) / (F.count("*") + PRIOR_HOURS)
@@ -44,7 +46,7 @@ def fit_load_model(series: DataFrame, model_dir: str) -> bool:
     unknown = points.sparkSession.createDataFrame([(None, float(overall))], levels.schema)
     write_table(levels.unionByName(unknown), f"{model_dir}/levels")
     known = _with_level(points, read_table(points.sparkSession, f"{model_dir}/levels"))
-    regression = LinearRegression(featuresCol="features", labelCol=_LOAD, regParam=1e-3, elasticNetParam=0.0)
+    regression = LinearRegression(featuresCol="features", labelCol=_LOAD, regParam=SMOOTHING / hours, elasticNetParam=0.0)
     regression.fit(known.select(_features().alias("features"), _LOAD)).write().overwrite().save(f"{model_dir}/regression")
     return True
 

@@ -517,3 +517,8 @@ def meter_weekly_cost_choice(spark: SparkSession, tables_dir: str, max_k: int =
 def text_usage_job(spark: SparkSession, path: str) -> DataFrame:
     """Monthly and hourly area energy of plain text, one reading per line, from a file or folder."""
     return jobs.text_usage_job(read_text_lines(spark, path), new_output_dir(spark, "text_usage"))
+
+
+def upload_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder of uploaded text files, written as readings and quarantine."""
+    return jobs.upload_folder_job(spark, folder, new_output_dir(spark, "upload_folder"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 FEED_SCHEMA = T.StructType(
     [
@@ -78,6 +79,38 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(*unknown, line).select(*FEED_SCHEMA.names)
 
 
+def read_upload_folder(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+    """Every line of a folder of text files with its number in its file: file_name, landed_at, line_no, value.
+
+    Lines end at LF, CR or CRLF; a byte-order mark before a line is dropped. Folders named
+    ``file_name=.../landed_at=...`` say so themselves; other files go by their path and
+    modification time. Large files are read in parallel parts: each part counts its own
+    lines, and the parts before it in the file give the number of its first. The lines are
+    written under ``work_dir`` once, as a second scan could cut the files elsewhere.
+    """
+    text = spark.read.text(folder)
+    if {"file_name", "landed_at"} <= set(text.columns):
+        name, landed = F.col("file_name").cast("string"), F.col("landed_at").cast("timestamp")
+    else:
+        text = spark.read.option("recursiveFileLookup", True).text(folder)
+        name, landed = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    scanned = text.select(
+        name.alias("file_name"),
+        landed.alias("landed_at"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", "^\uFEFF", "").alias("value"),
+    )
+    scanned.write.mode("overwrite").parquet(work_dir)
+    lines = spark.read.schema(scanned.schema).parquet(work_dir)
+    parts = lines.groupBy("path", "part").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("part")) - F.col("lines")
+    numbered = lines.join(parts.select("path", "part", "first", before.alias("before")), ["path", "part"])
+    line_no = F.col("place") - F.col("first") + F.col("before") + 1
+    return numbered.select("file_name", "landed_at", line_no.alias("line_no"), "value")
+
+
 def read_meters(spark: SparkSession, path: str) -> DataFrame:
     """The meter registry change log, one row per version."""
     return spark.read.schema(METERS_SCHEMA).parquet(path)
