@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
+from functools import cache, lru_cache
 from itertools import accumulate, count
 
 import numpy as np
@@ -35,7 +35,7 @@ from meterlens.llm.tokens import tokenizer_file
 CHUNK_CHARACTERS = 4_000_000
 
 #: Words that a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 #: The lower half of a number that holds two ids.
 _LOW = 0xFFFFFFFF
@@ -178,9 +178,9 @@ class Words:
             self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _words(path_a: str, path_b: str, written: bool = True) -> Words:
-    """The worker's memory of words."""
+    """The worker's memory of words; asking for another kind drops the one before."""
     return Words(path_a, path_b, written)
 
 
