@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlens.functions.measures import AREAS, exact_sum
 from meterlens.operators import dedup
-from meterlens.operators.ingest import READING_COLUMNS, parse_readings, reject_lines
+from meterlens.operators.ingest import READING_COLUMNS, REJECT_COLUMNS, parse_readings
+from meterlens.plans.jobs import routed_lines
 from meterlens.sources.feed import FEED_SCHEMA
-from meterlens.sources.sinks import path_exists
+from meterlens.sources.sinks import path_exists, write_table
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -60,7 +61,8 @@ def commit_run(spark: SparkSession, state_dir: str, run: int, landed_to: int | N
 def _pending(feed: DataFrame, after, until) -> DataFrame:
     pending = feed
     if after is not None:
-        pending = pending.filter(F.unix_micros("landed_at") > after)
+        # Compared as a timestamp, the bound reaches the scan and skips what landed before.
+        pending = pending.filter(F.col("landed_at") > F.timestamp_micros(F.lit(after)))
     if until is not None:
         pending = pending.filter(F.col("landed_at") <= F.lit(until))
     return pending
@@ -69,31 +71,32 @@ def _pending(feed: DataFrame, after, until) -> DataFrame:
 def ingest_increment(feed: DataFrame, state_dir: str, until=None, stop_before_commit: bool = False) -> int | None:
     """Ingest the rows landed since the last committed run; return the run number, None if idle.
 
-    Readings go to ``state_dir/readings/run=<n>`` and rejected lines to
-    ``state_dir/quarantine/run=<n>``.  ``stop_before_commit`` ends the run after
-    writing but before committing, as an interrupted run would.
+    One pass over the new rows classifies, parses and writes them under
+    ``state_dir/lines/run=<n>``, readings and rejected lines apart, and notes their number
+    and newest landing time on the way. ``stop_before_commit`` ends the run after writing
+    but before committing, as an interrupted run would.
     """
     spark = feed.sparkSession
     done = last_progress(spark, state_dir)
-    pending = _pending(feed, done.landed_to, until)
-    bounds = pending.agg(F.max(F.unix_micros("landed_at")).alias("to"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return None
     run = done.run + 1
-    parse_readings(pending).write.mode("overwrite").parquet(f"{state_dir}/readings/run={run}")
-    reject_lines(pending).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
-    if stop_before_commit:
-        return run
-    commit_run(spark, state_dir, run, bounds["to"], bounds["n"])
+    seen = Observation()
+    newest = F.max(F.unix_micros("landed_at")).alias("to")
+    pending = _pending(feed, done.landed_to, until).observe(seen, newest, F.count(F.lit(1)).alias("n"))
+    write_table(routed_lines(pending), f"{state_dir}/lines/run={run}", partition_by=["table"])
+    if seen.get["n"] == 0:
+        return None
+    if not stop_before_commit:
+        commit_run(spark, state_dir, run, seen.get["to"], seen.get["n"])
     return run
 
 
 def _committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     done = last_progress(spark, state_dir)
-    empty = spark.createDataFrame([], FEED_SCHEMA)
-    columns = (parse_readings if table == "readings" else reject_lines)(empty).schema
-    data = spark.read.schema(T.StructType([*columns, _RUN])).parquet(f"{state_dir}/{table}")
-    return data.filter(F.col("run") <= F.lit(done.run))
+    schema = routed_lines(spark.createDataFrame([], FEED_SCHEMA)).schema
+    if not done.run:
+        return spark.createDataFrame([], schema)
+    data = spark.read.schema(T.StructType([*schema, _RUN])).parquet(f"{state_dir}/lines")
+    return data.filter((F.col("run") <= F.lit(done.run)) & (F.col("table") == table))
 
 
 def committed_readings(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def committed_readings(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def committed_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """The rejected lines of all committed runs."""
-    return _committed(spark, state_dir, "quarantine").drop("run")
+    return _committed(spark, state_dir, "quarantine").select(*REJECT_COLUMNS)
 
 
 TOTAL_COLUMNS = ("meter_id", "year", "month", "area", "usage_wh", "minutes")

@@ -8,7 +8,7 @@ from meterlens.operators import dedup, usage
 from meterlens.operators.ingest import READING_COLUMNS, parse_readings
 from meterlens.plans import incremental
 from meterlens.streaming import feed_stream
-from tests.fixtures import GOLDEN_LINES, feed_rows
+from tests.fixtures import GOLDEN_LINES, feed_frame, feed_rows
 from meterlens.sources.feed import FEED_SCHEMA
 
 T0 = dt.datetime(2008, 8, 1, tzinfo=dt.timezone.utc)
@@ -84,3 +84,10 @@ def test_stream_totals_equal_batch_after_restart(spark, tmp_path):
     )
     cols = ["grain", "area", "bucket", "usage_wh"]
     assert rows_of(streamed, cols) == rows_of(batch, cols)
+
+
+def test_landing_bound_reaches_the_scan(spark, tmp_path):
+    feed_frame(spark, GOLDEN_LINES).write.parquet(str(tmp_path / "feed"))
+    pending = incremental._pending(spark.read.parquet(str(tmp_path / "feed")), 1_600_000_000_000_000, None)
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(landed_at" in plan
