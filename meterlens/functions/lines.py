@@ -64,8 +64,11 @@ _ANY_NUMBERS = _numbers_line("+", "[0-9]+")
 def _holds_numbers(value: Column) -> Column:
     """Whether fields 3-9 are finite decimal numbers; rare sizes are read to be sure."""
     body = drop_trailing_separators(value)
-    numbers = F.transform(F.slice(F.split(body, ";", -1), 3, 7), lambda f: strip_controls(f).try_cast("double"))
-    finite = F.forall(numbers, lambda n: F.coalesce(F.abs(n) < float("inf"), F.lit(False)))
+    # One by one: a function over an array would take the whole status out of generated code.
+    finite = F.lit(True)
+    for position in range(3, FIELD_COUNT + 1):
+        number = F.split_part(body, F.lit(";"), F.lit(position)).try_cast("double")
+        finite = finite & F.coalesce(F.abs(number) < float("inf"), F.lit(False))
     return F.when(body.rlike(_USUAL_NUMBERS), True).when(body.rlike(_ANY_NUMBERS), finite).otherwise(False)
 
 
