@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterlens.functions.clock import wall_clock_micros
-from meterlens.functions.measures import AREAS, MEASURES, banded_sum, banded_total, exact_sum, merged_sums
+from meterlens.functions.measures import AREAS, MEASURES, banded_sum, banded_total, exact_mean, exact_sum, merged_sums
 
 _POWER = "active_power_kw"
+#: Differences up to this size come from rounding, not from the readings.
+_ROUNDING = 1e-9
 
 
 def site_daily_load_factor(current: DataFrame) -> DataFrame:
@@ -129,3 +131,80 @@ def elbow_choice(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     nearest = F.filter(F.transform("drops", lambda drop, i: F.when(drop >= F.array_max("drops") - 1e-9, i + 1)), lambda k: k.isNotNull())
     k = F.when(F.size("costs") < 3, 1).otherwise(F.get(nearest, F.lit(0))).cast("int")
     return listed.withColumn("drops", drops).select(*by, k.alias("k"), "costs")
+
+
+def voltage_quality(current: DataFrame, nominal_v: float = 230.0, deviation: float = 0.1, most_outside: float = 0.05) -> DataFrame:
+    """Each meter's week of ten-minute mean voltages against the limits around ``nominal_v``.
+
+    Weeks start on Sunday. A week passes if at most ``most_outside`` of its spans lie outside
+    the limits; spans without a reading do not count.
+    """
+    span = [F.to_date("ts").alias("date"), F.hour("ts").alias("hour"), F.floor(F.minute("ts") / 10).alias("tenth")]
+    spans = current.groupBy("meter_id", *span).agg(exact_mean("voltage_v").alias("volts"))
+    low = F.col("volts") < nominal_v * (1 - deviation) - _ROUNDING
+    high = F.col("volts") > nominal_v * (1 + deviation) + _ROUNDING
+    week_start = F.date_sub("date", F.dayofweek("date") - 1).alias("week_start")
+    weeks = spans.groupBy("meter_id", week_start).agg(
+        F.count("*").alias("spans"),
+        F.count_if(low).alias("low_spans"),
+        F.count_if(high).alias("high_spans"),
+        F.min("volts").alias("lowest_v"),
+        F.max("volts").alias("highest_v"),
+    )
+    outside = F.col("low_spans") + F.col("high_spans")
+    return weeks.withColumn("passed", outside <= F.col("spans") * most_outside + _ROUNDING)
+
+
+def like_for_like_change(current: DataFrame) -> DataFrame:
+    """Each meter's year against the year before, over the months and hours of day that both cover.
+
+    Every shared month and hour weighs the same, so gaps and seasons don't pass for savings.
+    """
+    cell = ["meter_id", F.month("ts").alias("month"), F.hour("ts").alias("hour")]
+    levels = current.groupBy(*cell, F.year("ts").alias("year")).agg(exact_mean(_POWER).alias("level"))
+    earlier = F.lag(F.struct("year", "level")).over(Window.partitionBy("meter_id", "month", "hour").orderBy("year"))
+    shared = levels.withColumn("earlier", earlier).filter("earlier.year = year - 1")
+    years = shared.groupBy("meter_id", "year").agg(
+        F.count("*").alias("cells"), exact_mean("earlier.level").alias("before_kw"), exact_mean("level").alias("after_kw")
+    )
+    return years.withColumn("ratio", F.when(F.col("before_kw") > 0, F.col("after_kw") / F.col("before_kw")))
+
+
+def tariff_comparison(
+    current: DataFrame,
+    flat_price: float = 0.25,
+    day_price: float = 0.30,
+    night_price: float = 0.18,
+    night_hours: tuple[int, int] = (22, 6),
+) -> DataFrame:
+    """Each meter's monthly cost under one flat price and under a day and a night price.
+
+    ``night_hours`` are the first hour of the night and the first one after it. ``shift_saving``
+    is what heating water at night instead of by day would save under the second tariff.
+    """
+    begin, end = night_hours
+    hour = F.hour("ts")
+    night = (hour >= begin) & (hour < end) if begin <= end else (hour >= begin) | (hour < end)
+    used = lambda when, measure: F.coalesce(exact_sum(F.when(when, F.col(measure))), F.lit(0.0))
+    months = current.groupBy("meter_id", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
+        (used(~night, _POWER) / 60).alias("day_kwh"),
+        (used(night, _POWER) / 60).alias("night_kwh"),
+        (used(~night, AREAS["water_heater_and_ac"]) / 1000 * (day_price - night_price)).alias("shift_saving"),
+    )
+    flat, split = F.col("flat_cost"), F.col("day_night_cost")
+    alike = F.abs(flat - split) <= _ROUNDING * F.greatest(F.abs(flat), F.abs(split))
+    return months.select(
+        "*",
+        ((F.col("day_kwh") + F.col("night_kwh")) * flat_price).alias("flat_cost"),
+        (F.col("day_kwh") * day_price + F.col("night_kwh") * night_price).alias("day_night_cost"),
+    ).select(
+        "meter_id",
+        "year",
+        "month",
+        "day_kwh",
+        "night_kwh",
+        "flat_cost",
+        "day_night_cost",
+        F.when(alike, "equal").when(flat < split, "flat").otherwise("day_night").alias("cheaper"),
+        "shift_saving",
+    )

@@ -500,3 +500,66 @@ SELECT week_key, CAST(position AS INTEGER) AS position, value FROM (
 )
 """
 )
+
+ORACLE_SQL.update(
+    {
+        "voltage_quality": READINGS_SQL
+        + _WINNERS
+        + """
+, spans AS (
+  SELECT meter_id, time_bucket(INTERVAL 10 MINUTES, ts) AS span, avg(voltage_v) AS v FROM winners GROUP BY ALL
+), weeks AS (
+  SELECT meter_id, CAST(span AS DATE) - CAST(dayofweek(span) AS INTEGER) AS week_start, count(*) AS spans,
+    count(*) FILTER (v < 207 - 1e-9) AS low_spans, count(*) FILTER (v > 253 + 1e-9) AS high_spans,
+    min(v) AS lowest_v, max(v) AS highest_v
+  FROM spans GROUP BY ALL
+)
+SELECT *, 20 * (low_spans + high_spans) <= spans AS passed FROM weeks
+""",
+        "like_for_like_change": READINGS_SQL
+        + _WINNERS
+        + """
+, levels AS (
+  SELECT meter_id, year(ts) AS y, month(ts) AS m, hour(ts) AS h, avg(active_power_kw) AS kw FROM winners GROUP BY ALL
+)
+SELECT a.meter_id, CAST(a.y AS INTEGER) AS year, count(*) AS cells, avg(b.kw) AS before_kw, avg(a.kw) AS after_kw,
+  CASE WHEN avg(b.kw) > 0 THEN avg(a.kw) / avg(b.kw) END AS ratio
+FROM levels a JOIN levels b ON a.meter_id = b.meter_id AND a.m = b.m AND a.h = b.h AND a.y = b.y + 1
+GROUP BY a.meter_id, a.y
+""",
+        "tariff_comparison": READINGS_SQL
+        + _WINNERS
+        + """
+, used AS (
+  SELECT meter_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+    coalesce(sum(active_power_kw) FILTER (hour(ts) BETWEEN 6 AND 21), 0) / 60 AS day_kwh,
+    coalesce(sum(active_power_kw) FILTER (hour(ts) NOT BETWEEN 6 AND 21), 0) / 60 AS night_kwh,
+    coalesce(sum(water_heater_and_ac_wh) FILTER (hour(ts) BETWEEN 6 AND 21), 0) / 1000 * 0.12 AS shift_saving
+  FROM winners GROUP BY ALL
+), costs AS (
+  SELECT *, (day_kwh + night_kwh) * 0.25 AS flat_cost, day_kwh * 0.30 + night_kwh * 0.18 AS day_night_cost FROM used
+)
+SELECT *, CASE WHEN abs(flat_cost - day_night_cost) <= 1e-9 * greatest(abs(flat_cost), abs(day_night_cost)) THEN 'equal'
+  WHEN flat_cost < day_night_cost THEN 'flat' ELSE 'day_night' END AS cheaper
+FROM costs
+""",
+        "appliance_runs": READINGS_SQL
+        + _WINNERS
+        + _AREAS_LONG.format(src="winners")
+        + """
+, active AS (
+  SELECT meter_id, area, ts, lag(ts) OVER (PARTITION BY meter_id, area ORDER BY ts) AS earlier FROM areas WHERE wh > 2
+), numbered AS (
+  SELECT *, count(*) FILTER (earlier IS NULL OR ts - earlier > INTERVAL 10 MINUTES)
+    OVER (PARTITION BY meter_id, area ORDER BY ts) AS run
+  FROM active
+), runs AS (
+  SELECT meter_id, area, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS active_readings FROM numbered
+  GROUP BY meter_id, area, run
+)
+SELECT runs.*, sum(wh) AS energy_wh
+FROM runs JOIN areas ON areas.meter_id = runs.meter_id AND areas.area = runs.area AND ts BETWEEN start_ts AND end_ts
+GROUP BY ALL
+""",
+    }
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.measures import AREAS, MEASURES
-from meterlens.operators import clustering, dedup, forecast, household, load_model, quality, registry, usage
+from meterlens.operators import appliances, clustering, dedup, forecast, household, load_model, quality, registry, sub_meters, usage
 from meterlens.operators.ingest import line_quality as count_statuses
 from meterlens.operators.ingest import parse_readings, reject_lines
 from meterlens.plans import jobs, stored_tables
@@ -514,6 +514,36 @@ def meter_weekly_cost_choice(spark: SparkSession, tables_dir: str, max_k: int =
     return weeks.join(chosen, "meter_id").select("meter_id", "weeks", "k", "costs")
 
 
+def voltage_quality(spark: SparkSession, tables_dir: str, nominal_v: float = 230.0, deviation: float = 0.1) -> DataFrame:
+    """Supply voltage of every household, week by week, against the usual limits."""
+    return household.voltage_quality(_latest(spark, tables_dir), nominal_v, deviation)
+
+
+def like_for_like_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each household uses more or less than the year before."""
+    return household.like_for_like_change(_latest(spark, tables_dir))
+
+
+def tariff_comparison(
+    spark: SparkSession, tables_dir: str, flat_price: float = 0.25, day_price: float = 0.30, night_price: float = 0.18
+) -> DataFrame:
+    """Whether a flat price or a day and night price is cheaper for each household and month."""
+    return household.tariff_comparison(_latest(spark, tables_dir), flat_price, day_price, night_price)
+
+
+def appliance_runs(spark: SparkSession, tables_dir: str, threshold_wh: float = 2.0, pause_minutes: int = 10) -> DataFrame:
+    """Every run of the appliances behind each sub-meter."""
+    return appliances.appliance_runs(_latest(spark, tables_dir), threshold_wh, pause_minutes)
+
+
+def sub_meter_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's areas as a model of other homes estimates them; the model of all homes is saved."""
+    out = new_output_dir(spark, "sub_meter_estimates")
+    current = write_and_read(_latest(spark, tables_dir).select("meter_id", "ts", *MEASURES), f"{out}/readings")
+    homes = write_and_read(sub_meters.home_groups(current), f"{out}/homes")
+    return sub_meters.estimate_areas(current, sub_meters.fit_area_model(current, homes, f"{out}/model"), homes)
+
+
 def text_usage_job(spark: SparkSession, path: str) -> DataFrame:
     """Monthly and hourly area energy of plain text, one reading per line, from a file or folder."""
     return jobs.text_usage_job(read_text_lines(spark, path), new_output_dir(spark, "text_usage"))
