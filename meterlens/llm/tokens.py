@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 500_000
 
 
-#: Words made of Latin letters and perhaps one run of marks; other words take the tokenizer's full path.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?|]{0,3})")
+#: Words made of Latin letters and perhaps one run of ASCII marks, without the apostrophes that both
+#: kinds of tokenizer treat apart; other words take the tokenizer's full path.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -35,14 +36,14 @@ class WordwiseEncoder:
     """Encodes UTF-8 texts to unsigned 32-bit ids in the machine's (little-endian) order, without special tokens.
 
     ``path`` names a tokenizer file that either drops white space or, as byte-level
-    ones do, joins a space to the word behind it. Strings that look like special
-    tokens are ordinary text.
+    ones do, joins a space to the word behind it. Strings of special tokens inside a text
+    become these tokens, as the tokenizer does by itself.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._keeps_spaces = self._ids("x") != self._ids(" x")
         self._merge = self._tokenizer.model.tokenize
         self._known = _Known(self, b" " if self._keeps_spaces else b"")
@@ -70,8 +71,11 @@ class WordwiseEncoder:
             return b""
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
+        lowered = text.lower()
+        if any(map(lowered.__contains__, self._special)):
+            return self.packed(text)
         if not self._keeps_spaces:
-            return b"".join(map(self._known.__getitem__, text.split()))
+            return b"".join(map(self._known.__getitem__, lowered.split()))
         first, *rest = text.split(b" ")
         try:
             return b"".join([self.packed(first), *map(self._known.__getitem__, rest)])
@@ -89,7 +93,14 @@ class _Known(dict):
         self._encoder, self._before = encoder, before.decode()
         self._marks: dict[str, bytes] = {}
 
+    def clear(self) -> None:
+        super().clear()
+        self._marks.clear()
+
     def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():
+            ids = self[word] = self._encoder.merged(self._before + word.decode())
+            return ids
         text = word.decode("utf-8", "replace")
         if self._before and not text[:1].strip():
             raise _SpacesMeet

@@ -12,14 +12,12 @@ from tokenizers import Tokenizer
 
 from meterlens.llm.tokens import encoder, tokenizer_file
 
-PIECES = ["the", "The", "don't", "é", "é", "42", "...", " ", " ", "  ", "\n", "\t", " ", "\x1f", "\x85", "　", "̈", "<|endoftext|>", "漢字", "İ", "Σ"]
+PIECES = ["the", "The", "don't", "é", "é", "42", "...", " ", " ", "  ", "\n", "\t", " ", "\x1f", "\x85", "　", "̈", "<|endoftext|>", "<|EndOfText|>", "<|", "endoftext", "###", "$.", "'", "`{~", "漢字", "İ", "Σ"]
 
 
 @cache
 def _tokenizer(name):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
