@@ -23,9 +23,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: Times its own size that a source may reach.
 MOST_REPEATS = 3.0
 #: Buckets that documents of one source and size are numbered in.
-BUCKETS = 256
-#: Offsets that are tried for a source; the one whose words come nearest to the target is used.
-OFFSETS = 32
+BUCKETS = 4096
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, seed: int = 1) -> DataFrame:
@@ -36,25 +34,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     and the others share the rest by weight. Equal input gives equal copies; among rows
     alike in ``doc_id`` and text it does not matter which is taken. Existing columns with
     the new names are replaced.
+
+    What a source takes differs from its target by the size of its largest document at most.
     """
     added = ("size", "source_size", "target", "copies")
     names = [c for c in docs.columns if c not in added]
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     bucket = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).cast("int")
-    sized = docs.select(F.struct(*map(quoted, names)).alias("row"), "source", "doc_id", size.alias("size"), bucket.alias("bucket"), F.xxhash64("text").alias("text_hash"))
-    counts = sized.groupBy("source", "size", "bucket").agg(F.count("*").alias("n"))
-    steps = _row_positions(counts)
-    plan = _source_plan(steps, weights, share, seed)
-    in_bucket = W.partitionBy("source", "size", "bucket")
-    begins = _bucket_positions(counts, steps)
-    numbered = sized.select("*", F.row_number().over(in_bucket.orderBy("doc_id", "text_hash")).alias("number"))
-    placed = numbered.join(
-        begins.withColumnsRenamed({"source": "s", "size": "z", "bucket": "b"}),
-        F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("bucket") == F.col("b")),
-    ).drop("s", "z", "b")
+    # Never null, so that rows meet by plain equality, and in the order of the sources.
+    key = F.coalesce(F.concat(F.lit("a"), F.col("source").cast("string")), F.lit("b"))
+    sized = docs.select(
+        F.struct(*map(quoted, names)).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+        key.alias("key"), size.alias("size"), bucket.alias("bucket"),
+    )
+    counts = sized.groupBy("key", "size", "bucket").agg(F.count("*").alias("n"))
+    # Whole rows move once: they are numbered and meet their place by the same columns.
+    place = ["key", "size", "bucket"]
+    numbered = sized.select("*", F.row_number().over(W.partitionBy(*place).orderBy("doc_id", "text_hash")).alias("number"))
+    placed = numbered.join(_bucket_positions(counts).join(_source_plan(counts, weights, share, seed), "key"), place)
     position = F.col("begin") + F.col("number")
-    mixed = placed.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    return mixed.select(
+    return placed.select(
         *(f"row.{quoted(c)}" for c in names), "size", "source_size", "target", _crossed(position - 1, position).alias("copies")
     )
 
@@ -71,32 +70,27 @@ def _crossed(begin: Column, end: Column) -> Column:
     return (F.floor(end * F.col("rate") + F.col("offset")) - F.floor(begin * F.col("rate") + F.col("offset"))).cast("long")
 
 
-def _row_positions(counts: DataFrame) -> DataFrame:
-    """Per source and size: the documents n and how many smaller ones stand before them."""
-    sizes = counts.groupBy("source", "size").agg(F.sum("n").alias("n"))
-    before = W.partitionBy("source").orderBy("size").rowsBetween(W.unboundedPreceding, -1)
-    return sizes.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
-
-
-def _bucket_positions(counts: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per source, size and bucket: the number of documents before the bucket."""
-    before = W.partitionBy("source", "size").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
-    inside = counts.select("source", "size", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("inside"))
-    sizes = steps.select(F.col("source").alias("s"), F.col("size").alias("z"), "begin")
-    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
-    return inside.join(sizes, same).select("source", "size", "bucket", (F.col("begin") + F.col("inside")).alias("begin"))
+def _bucket_positions(counts: DataFrame) -> DataFrame:
+    """Per source, size and bucket: the number of documents before the bucket in the source's row."""
+    before = lambda *keys: W.partitionBy(*keys).rowsBetween(W.unboundedPreceding, -1)
+    sizes = counts.groupBy("key", "size").agg(F.sum("n").alias("n"))
+    smaller = sizes.select("key", "size", F.coalesce(F.sum("n").over(before("key").orderBy("size")), F.lit(0)).alias("smaller"))
+    inside = F.coalesce(F.sum("n").over(before("key", "size").orderBy("bucket")), F.lit(0)).alias("inside")
+    return counts.select("key", "size", "bucket", inside).join(smaller, ["key", "size"]).select(
+        "key", "size", "bucket", (F.col("smaller") + F.col("inside")).alias("begin")
+    )
 
 
-def _source_plan(steps: DataFrame, weights: tuple[float, ...], share: float, seed: int) -> DataFrame:
-    """(source, source_size, target, rate, offset), one row per source."""
-    sources = steps.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
-    place = F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.array(*map(F.lit, weights)), F.pmod(place, F.lit(len(weights))).cast("int"))
-    weighted = sources.select("source", "source_size", weight.alias("weight"))
+def _source_plan(counts: DataFrame, weights: tuple[float, ...], share: float, seed: int) -> DataFrame:
+    """(key, source_size, target, rate, offset), one row per source."""
+    sources = counts.groupBy("key").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
+    turn = F.row_number().over(W.orderBy("key")) - 1
+    weight = F.get(F.array(*map(F.lit, weights)), F.pmod(turn, F.lit(len(weights))).cast("int"))
+    weighted = sources.select("key", "source_size", weight.alias("weight"))
     # Sources fill up in the order of most / weight. The level at which the first one that
     # is not full holds its weight's part of what is left is the level of all after it.
     most = F.col("source_size") * MOST_REPEATS
-    filling = W.orderBy((most / F.col("weight")).asc(), F.asc_nulls_last("source"))
+    filling = W.orderBy((most / F.col("weight")).asc(), "key")
     everything = W.partitionBy()
     level = (
         F.sum("source_size").over(everything) * share
@@ -104,24 +98,7 @@ def _source_plan(steps: DataFrame, weights: tuple[float, ...], share: float, see
     ) / F.sum("weight").over(filling.rowsBetween(0, W.unboundedFollowing))
     levels = weighted.select("*", F.row_number().over(filling).alias("turn"), level.alias("level"))
     open_level = F.min(F.when(F.col("level") * F.col("weight") <= most, F.struct("turn", "level"))).over(everything)["level"]
-    targets = levels.select("source", "source_size", F.coalesce(F.least(most, open_level * F.col("weight")), most).alias("target"))
-    rates = targets.select("*", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"))
-    return _with_offsets(rates, steps, seed)
-
-
-def _with_offsets(rates: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
-    """Adds to each source the tried offset whose words come nearest to the target."""
-    first = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    tried = F.explode(F.sequence(F.lit(0), F.lit(OFFSETS - 1)))
-    drawn = rates.select("*", first.alias("first"), tried.alias("try")).select(
-        "*", F.expr(f"(first + try) / {OFFSETS}").alias("offset")
-    )
-    runs = steps.select(F.col("source").alias("s"), "size", "n", "begin")
-    words = F.col("size") * _crossed(F.col("begin"), F.col("begin") + F.col("n"))
-    sums = (
-        runs.join(drawn, F.col("source").eqNullSafe(F.col("s")))
-        .groupBy("source", "source_size", "target", "rate", "offset")
-        .agg(F.sum(words).alias("words"))
-    )
-    nearest = F.min_by("offset", F.struct(F.abs(F.col("words") - F.col("target")), "offset"))
-    return sums.groupBy("source", "source_size", "target", "rate").agg(nearest.alias("offset"))
+    targets = levels.select("key", "source_size", F.coalesce(F.least(most, open_level * F.col("weight")), most).alias("target"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return targets.select("*", rate.alias("rate"), offset.alias("offset"))

@@ -89,6 +89,42 @@ def test_mix(spark):
     assert sorted(map(key, again)) == sorted(map(key, result))
 
 
+def test_every_document_is_equally_likely(spark):
+    """Sources alike in all but their name draw their own offsets."""
+    sizes = [1, 2, 3, 5, 8, 13, 21, 400]
+    rows = [(100 * source + i, f"s{source:02}", "w " * size) for source in range(80) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = defaultdict(list)
+    for r in mix_sources(docs, (1,), 1.6).select("size", "copies").collect():
+        taken[r["size"]].append(r["copies"])
+    for size in sizes:
+        assert set(taken[size]) == {1, 2}
+        assert sum(taken[size]) / 80 == pytest.approx(1.6, abs=0.17)
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a", "w")], "doc_id long, source string, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = [plan.splitlines()[i + 1 :] for i, line in enumerate(plan.splitlines()) if "Exchange" in line]
+    carrying = [lines for lines in below if " AS row#" in next((x for x in lines if "Project" in x), "")]
+    assert len(carrying) == 1
+
+
+def test_copies_follow_the_row_of_sizes(spark):
+    """Among documents of different sizes, each takes the whole numbers that its share crosses."""
+    sizes = [9, 2, 7, 4, 30, 1, 12]
+    docs = spark.createDataFrame([(i, "a", "w " * n) for i, n in enumerate(sizes)] + [(50, "b", "w " * 300)], "doc_id long, source string, text string")
+    result = sorted((r["size"], r["copies"], r["target"] / r["source_size"]) for r in mix_sources(docs).filter("source = 'a'").collect())
+    rate = result[0][2]
+    found = [copies for _, copies, _ in result]
+    crossed = lambda offset: [int((i + 1) * rate + offset) - int(i * rate + offset) for i in range(len(sizes))]
+    assert found in [crossed(step / 1000) for step in range(1000)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(none).count() == 0
