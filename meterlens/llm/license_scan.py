@@ -5,8 +5,8 @@ line, as notices are often wrapped. A sparse logistic regression over its words
 pairs, those that notices use, names the licence family or ``none``. It learns from the templates below, whole and
 in part, against ordinary paragraphs of the corpus. A family counts only above a
 probability that held-out ordinary paragraphs do not reach, and only if the paragraph
-shares enough words with a template of that family; of wrapped notices also enough pairs of
-neighbouring words, as several lines of ordinary text soon hold many single words.
+has the family's name and shares enough words, and enough pairs of neighbouring words, with a
+template of that family, as long ordinary texts soon hold many single words.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is distributed under the terms of the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
         "Released under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "creative-commons": (
         "Licensed under CC BY-NC 4.0.",
@@ -47,25 +49,49 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "Licensed under the GPL v2 or later.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ),
+    "isc": (
+        "Licensed under the ISC License.",
+        "SPDX-License-Identifier: ISC",
     ),
     "mit": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "SPDX-License-Identifier: MIT",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
     ),
 }
+#: Words of which a notice of the family has at least one; other texts may share all the rest.
+NAMES = {
+    "apache": ("apache",),
+    "bsd": ("bsd", "redistribution"),
+    "creative-commons": ("cc", "creative"),
+    "gpl": ("gnu", "gpl"),
+    "isc": ("isc",),
+    "mit": ("mit", "granted"),
+    "mpl": ("mozilla", "mpl"),
+    "unlicense": ("unlicense", "unencumbered"),
+}
 NONE = "none"
 
 #: Documents whose paragraphs stand for ordinary text at most, and characters taken of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 8_192
 #: Part of a template's words that a paragraph must share with it.
 SHARED_WORDS = 0.6
-#: Part of a template's word pairs that a paragraph of several lines must share with it.
+#: Part of a template's word pairs that a paragraph must share with it.
 SHARED_PAIRS = 0.5
+#: Pairs that it must share at least with a short template, if that has as many.
+LEAST_PAIRS = 3
 #: Probability below which no family counts, however well ordinary paragraphs are told apart.
 LEAST_PROBABILITY = 0.5
 
@@ -108,7 +134,7 @@ def train(docs: DataFrame) -> LicenseModel:
     held = stages.transform(ordinary.filter("held").select(_grams("words").alias("grams")))
     highest = held.agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
     ordinary.unpersist()
-    return LicenseModel(stages, families, min(max(LEAST_PROBABILITY, highest or 0.0), 0.95))
+    return LicenseModel(stages, families, max(LEAST_PROBABILITY, highest or 0.0))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -133,9 +159,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         "text",
     )
     words = _words("text")
-    of_family = lambda measure: F.coalesce(*(F.when(F.col("family") == f, measure(words, [f])) for f in TEMPLATES))
-    confirmed = likely.withColumn("likeness", of_family(_likeness)).filter(F.col("likeness") >= SHARED_WORDS)
-    confirmed = confirmed.filter((F.col("n_lines") == 1) | of_family(_in_order)).withColumn("nearness", of_family(_nearness))
+    confirmed = likely.withColumn("likeness", _of_family(words, _likeness)).filter(F.col("likeness") >= SHARED_WORDS)
+    confirmed = confirmed.filter(F.exists(_pieces(words), lambda piece: _of_family(piece, _named) & _of_family(piece, _in_order)))
+    confirmed = confirmed.withColumn("nearness", _of_family(words, _nearness))
     return _nearest(confirmed).select("doc_id", "paragraph", "family", "probability", "likeness", "text")
 
 
@@ -215,6 +241,25 @@ def _passages(docs: DataFrame, *keys: str) -> DataFrame:
     return texts.filter(telling(F.col("text")))
 
 
+def _of_family(words: Column, measure: Callable[[Column, list[str]], Column]) -> Column:
+    """The measure of ``words`` for the family that the classifier names."""
+    return F.coalesce(*(F.when(F.col("family") == f, measure(words, [f])) for f in TEMPLATES))
+
+
+def _pieces(words: Column) -> Column:
+    """Overlapping pieces of a paragraph, each twice as long as the longest template.
+
+    A notice lies whole in one of them, while words strewn over a long text do not.
+    """
+    last = F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / _LONGEST).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(words, i * _LONGEST + 1, F.lit(2 * _LONGEST)))
+
+
+def _named(words: Column, families: list[str]) -> Column:
+    """Whether ``words`` has a name of one of the families."""
+    return F.arrays_overlap(words, F.array(*(F.lit(name) for f in families for name in NAMES[f])))
+
+
 def _nearest(found: DataFrame) -> DataFrame:
     """Of overlapping passages of a text, those nearest to a template."""
     fields = [c for c in found.columns if c not in ("row", "doc_id", "paragraph", "n_lines")]
@@ -250,7 +295,12 @@ def _likeness(words: Column, families: list[str]) -> Column:
 def _in_order(words: Column, families: list[str]) -> Column:
     """Whether ``words`` has enough words and pairs of neighbours of one of the families' templates."""
     pairs = _pairs(words)
-    near = lambda t: (_shared(t, words) >= SHARED_WORDS * len(set(t))) & (_shared(_template_pairs(t), pairs) >= SHARED_PAIRS * len(set(_template_pairs(t))))
+
+    def near(template: list[str]) -> Column:
+        own = set(_template_pairs(template))
+        enough = max(SHARED_PAIRS * len(own), min(LEAST_PAIRS, len(own)))
+        return (_shared(template, words) >= SHARED_WORDS * len(set(template))) & (_shared(sorted(own), pairs) >= enough)
+
     return _largest(families, near)
 
 

@@ -61,6 +61,27 @@ def test_finds_wrapped_notices_once_at_their_first_line(spark):
     assert found == expected + [(3000, line, "bsd") for line in (0, 2, 4)]
 
 
+#: Made-up sentences that share many words with notices.
+ORDINARY = [
+    "The court released its opinion under seal; the driver had no license and the MIT professor testified.",
+    "Fishing boats are licensed under the harbour act, version 2.0 of which the council passed in spring.",
+    "He was released under the terms of the bail and lost his license.",
+    "The identifier on the license of the van was MIT 204, not SPDX.",
+]
+TAGS = {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache", "Licensed under the ISC license": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense"}
+
+
+def test_tags_are_found_and_ordinary_sentences_are_not(spark):
+    draw = random.Random(4)
+    words = ["the", "of", "under", "this", "is", "terms", "version", "source", "license", "mit", "released", "project", "licensed", "permission", "and"]
+    rows = [(i, " ".join(draw.choices(words + [f"w{k}" for k in range(60)], k=draw.choice([20, 1000])))) for i in range(200)]
+    rows += [(1000 + i, text) for i, text in enumerate(ORDINARY)] + [(2000 + i, text) for i, text in enumerate(TAGS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in find_licenses(docs, train(docs)).collect()}
+    assert found == {2000 + i: family for i, family in enumerate(TAGS.values())}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_licenses(none, train(none)).count() == 0
