@@ -107,7 +107,7 @@ def short_outage_fill(current: DataFrame, most_minutes: int = 60) -> DataFrame:
     steps = F.ceil(F.col("gap") / minute).cast("int") - 1
     short = gaps.filter((F.col("gap") > minute) & (F.col("gap") <= most_minutes * minute))
     filled = short.select("*", F.explode(F.sequence(F.lit(1), steps)).alias("step"))
-    part = F.col("step") * minute / F.col("gap")
+    part = F.col("step").cast("long") * minute / F.col("gap")
 
     def between(measure: str) -> Column:
         return (F.col(measure) + (F.col(f"later.{measure}") - F.col(measure)) * part).alias(measure)

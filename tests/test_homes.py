@@ -135,3 +135,10 @@ def test_a_home_never_sees_its_own_sub_meters(spark, tmp_path):
 def test_one_home_has_nothing_to_learn_from(spark, tmp_path):
     assert estimates(spark, list(homes(1, 5)), tmp_path / "one") == []
     assert len(estimates(spark, list(homes(2, 5)), tmp_path / "two")) == 10
+
+
+def test_hour_long_outage_is_filled(spark):
+    rows = [reading(1, NOON, kw=0.0), reading(1, NOON + minutes(60), kw=60.0), reading(1, NOON + minutes(121), kw=1.0)]
+    filled = household.short_outage_fill(spark.createDataFrame(rows, SCHEMA), 60).filter("filled").orderBy("ts").collect()
+    assert [r["ts"] for r in filled] == [NOON + minutes(i) for i in range(1, 60)]
+    assert [r["active_power_kw"] for r in filled] == pytest.approx(range(1, 60))
