@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from meterlens.functions.calendar import week_columns, week_key
-from meterlens.functions.measures import MEASURES, banded_sum, banded_total
+from meterlens.functions.measures import MEASURES, banded_sum, banded_total, merged_sums
 from meterlens.operators.ingest import classify_and_parse
 from meterlens.sources.sinks import path_exists
 
@@ -21,11 +21,11 @@ _COLUMNS = "output string, year int, week int, week_key string, n long, " + ", "
 
 
 def week_sums_stream(feed: DataFrame, lateness_days: int = 2) -> DataFrame:
-    """Running sums of each week's rows, on-time and late ones apart.
+    """Running sums of each week's on-time rows and of its late ones.
 
     A week's deadline is ``lateness_days`` after its last day. Rows without a date form week
     1900_0, for which all are late. Lines that are no readings count for the newest landing
-    time only, under a null week. State is bounded by the number of weeks.
+    time only, under a null week. State is bounded by twice the number of weeks.
     """
     lines = classify_and_parse(feed)
     ok = F.col("status") == "ok"
@@ -37,14 +37,24 @@ def week_sums_stream(feed: DataFrame, lateness_days: int = 2) -> DataFrame:
         F.when(F.col("date").isNotNull(), _deadline(F.col("date"), year, week, lateness_days)).otherwise(F.lit(-(1 << 63))).alias("deadline"),
         *MEASURES,
     )
-    late = F.col("landed") > F.col("deadline")
+    late = (F.col("landed") > F.col("deadline")).alias("late")
+    return keyed.groupBy("year", "week", late).agg(
+        F.max("landed").alias("newest"),
+        F.max("deadline").alias("deadline"),
+        F.count("*").alias("n"),
+        F.struct(*(banded_sum(m).alias(m) for m in MEASURES)).alias("sums"),
+    )
 
-    def sums(name: str, rows: Column) -> list[Column]:
-        whole = F.struct(*(banded_sum(F.when(rows, F.col(m))).alias(m) for m in MEASURES))
-        return [F.count_if(rows).alias(f"n_{name}"), whole.alias(name)]
 
-    return keyed.groupBy("year", "week").agg(
-        F.max("landed").alias("newest"), F.max("deadline").alias("deadline"), *sums("on_time", ~late), *sums("all", F.lit(True))
+def _whole_weeks(sums: DataFrame) -> DataFrame:
+    """One row for each week: number and sums of its on-time rows and of all its rows."""
+    on_time = lambda name: F.when(~F.col("late"), F.col(name))
+    parts = sums.select("*", on_time("n").alias("n_on_time"), on_time("sums").alias("on_time"), F.col("n").alias("n_all"), F.col("sums").alias("all"))
+    return parts.groupBy("year", "week").agg(
+        F.max("newest").alias("newest"),
+        F.max("deadline").alias("deadline"),
+        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_on_time", "n_all")),
+        *(F.struct(*(merged_sums(f"{rows}.{m}").alias(m) for m in MEASURES)).alias(rows) for rows in ("on_time", "all")),
     )
 
 
@@ -68,7 +78,7 @@ def write_closed_weeks(sums: DataFrame, output_dir: str, checkpoint_dir: str) ->
         spark = batch.sparkSession
         newest = F.max("newest").over(Window.partitionBy())
         # One row for each week: few enough for one task.
-        weeks = batch.withColumn("newest", newest).filter("year is not null and newest > deadline").persist()
+        weeks = _whole_weeks(batch).withColumn("newest", newest).filter("year is not null and newest > deadline").persist()
         try:
             for output, rows in (("closed", "on_time"), ("corrected", "all")):
                 found = weeks.filter("n_on_time > 0" if output == "closed" else "n_all > n_on_time")

@@ -67,3 +67,9 @@ def test_weeks_close_once(spark, tmp_path):
     assert spark.read.parquet(f"{out}/corrected").filter("week = 2").count() == 2
     profiles = usage.weekly_profiles(parse_readings(spark.createDataFrame(sum(slices, []), FEED_SCHEMA)))
     assert {r["kitchen_wh"] for r in profiles.filter("week = 2").collect()} == {30.0} and len(MEASURES) == 7
+
+
+def test_each_reading_is_summed_once_for_its_week(spark):
+    rows = [row("3/1/2022", (2022, 1, 4), 10), row("4/1/2022", (2022, 1, 11), 20), row("4/1/2022", (2022, 3, 1), 60)]
+    sums = closed_weeks.week_sums_stream(spark.createDataFrame(rows, FEED_SCHEMA)).orderBy("late").collect()
+    assert [(r["late"], r["n"], float(r["sums"]["kitchen_wh"]["usual"])) for r in sums] == [(False, 2, 30.0), (True, 1, 60.0)]
