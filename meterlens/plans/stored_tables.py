@@ -57,6 +57,12 @@ def stored_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return _files(spark, table_dir, _months(spark, table_dir, last_progress(spark, table_dir).run))
 
 
+def rewritten_months(spark: SparkSession, table_dir: str, run: int) -> DataFrame:
+    """The readings of the months that merge ``run`` wrote, each with its ``month``."""
+    schema = _by_month(_files(spark, table_dir, {})).schema
+    return spark.read.schema(schema).parquet(f"{table_dir}/data/run={run}")
+
+
 def merge_meters(log: DataFrame, table_dir: str) -> int:
     """Merge registry versions into the table of current meters at ``table_dir``.
 

@@ -1,99 +1,53 @@
 """Totals that stay right while files are sent again with corrected readings.
 
-A stream keeps the winning reading of every meter and minute as state. When a copy that
-landed later replaces it, the old value leaves the totals and the new one enters, so each
+Every batch of the stream is merged into a stored table with the winning reading of every
+meter and minute. The totals of the months that it touches are then computed anew, so each
 minute counts once however many copies arrive, and in whatever batches.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterlens.functions.measures import AREAS, MEASURES, banded_sum, merged_sums
+from meterlens.functions.measures import AREAS, banded_sum, merged_sums
 from meterlens.operators.ingest import parse_readings
 from meterlens.operators.usage import area_long
+from meterlens.plans.stored_tables import merge_readings, rewritten_months
 from meterlens.sources.sinks import path_exists
 
-#: What decides between copies of a minute, in this order, as in the batch job.
-_RANK = ("landed_at", "line_no", "site_id", "file_name", *MEASURES)
-_CHANGES = "month int, hour int, " + ", ".join(f"{measure} double" for measure in AREAS.values())
-
 
 def usage_changes_stream(feed: DataFrame) -> DataFrame:
-    """What each batch of a feed stream changes in the usage by month and hour.
-
-    A minute's first reading gives a row with its energy; a correction gives the old
-    energy, negated, and the new. State is one reading for each minute, kept by meter and
-    hour; for a large fleet choose a state store that keeps it on disk.
-    """
-    ts = F.col("ts")
-    readings = parse_readings(feed).filter(ts.isNotNull()).select(
-        "meter_id",
-        F.to_date(ts).alias("day"),
-        F.hour(ts).cast("int").alias("hour"),
-        F.month(ts).alias("month"),
-        ts.cast("string").alias("minute"),
-        F.unix_micros("landed_at").alias("landed_at"),
-        *_RANK[1:],
-    )
-    grouped = readings.groupBy("meter_id", "day", "hour")
-    return grouped.applyInPandasWithState(_replace, _CHANGES, "held binary", "update", GroupStateTimeout.NoTimeout)
-
-
-def _replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the best copy of each minute; give what that changes."""
-    before = pickle.loads(state.get[0]) if state.exists else {}
-    held = dict(before)
-    for batch in batches:
-        # Missing values come before all others, as in Spark's order.
-        ranks = [[(not pd.isna(v), None if pd.isna(v) else v) for v in row] for row in batch[list(_RANK)].itertuples(index=False)]
-        for minute, month, rank in zip(batch["minute"], batch["month"], map(tuple, ranks)):
-            if minute not in held or rank > held[minute][1]:
-                held[minute] = (int(month), rank)
-    places = [_RANK.index(measure) for measure in AREAS.values()]
-    rows = []
-    for minute, (month, rank) in held.items():
-        old = before.get(minute)
-        if old is None or old[1] != rank:
-            rows += [(month, key[2], *(-old[1][p][1] for p in places))] if old else []
-            rows.append((month, key[2], *(rank[p][1] for p in places)))
-    if rows:
-        state.update((pickle.dumps(held),))
-    yield pd.DataFrame(rows, columns=["month", "hour", *AREAS.values()]).astype({"month": "int32", "hour": "int32"})
+    """The readings of a feed stream that can change the usage by month and hour: those with a time."""
+    return parse_readings(feed).filter(F.col("ts").isNotNull())
 
 
 def write_current_usage(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Start a query that adds changes to the totals under ``output_dir`` after each trigger.
+    """Start a query that brings the totals under ``output_dir`` up to date after each trigger.
 
-    Every batch writes new totals beside the old ones and then announces them. A batch that
-    is run again after a stop starts from the totals before it, so nothing counts twice.
+    Current readings are kept in ``readings``, by month. Every batch writes new totals beside
+    the old ones and then announces them. Merging readings again changes nothing, so a batch
+    that is run again after a stop counts once.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        grains = F.array(
-            F.struct(F.lit("month").alias("grain"), F.col("month").alias("bucket")),
-            F.struct(F.lit("hour").alias("grain"), F.col("hour").alias("bucket")),
-        )
-        keyed = batch.select(F.inline(grains), *AREAS.values())
-        totals = keyed.groupBy("grain", "bucket").agg(*(banded_sum(measure).alias(area) for area, measure in AREAS.items()))
+        table = f"{output_dir}/readings"
+        readings = rewritten_months(spark, table, merge_readings(batch, table))
+        sums = (banded_sum(measure).alias(area) for area, measure in AREAS.items())
+        totals = readings.groupBy("month", F.hour("ts").alias("hour")).agg(*sums)
         last = _last_batch(spark, output_dir, before=batch_id)
         if last is not None:
-            both = totals.unionByName(spark.read.parquet(f"{output_dir}/batch={last}"))
-            totals = both.groupBy("grain", "bucket").agg(*(merged_sums(area).alias(area) for area in AREAS))
-        totals.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+            kept = spark.read.parquet(f"{output_dir}/batch={last}")
+            totals = totals.unionByName(kept.join(readings.select("month").distinct(), "month", "left_anti"))
+        # A row for each month and hour: few enough for one file.
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
         announced = spark.createDataFrame([(batch_id,)], "batch long")
         announced.coalesce(1).write.mode("append").parquet(f"{output_dir}/_published")
 
     return (
-        changes.writeStream.outputMode("update")
+        changes.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -106,7 +60,12 @@ def current_usage_table(spark: SparkSession, output_dir: str) -> DataFrame:
     last = _last_batch(spark, output_dir)
     if last is None:
         return spark.createDataFrame([], "grain string, area string, bucket int, usage_wh double, usage_kwh double")
-    wide = spark.read.parquet(f"{output_dir}/batch={last}")
+    grains = F.array(
+        F.struct(F.lit("month").alias("grain"), F.substring_index("month", "-", -1).cast("int").alias("bucket")),
+        F.struct(F.lit("hour").alias("grain"), F.col("hour").alias("bucket")),
+    )
+    keyed = spark.read.parquet(f"{output_dir}/batch={last}").select(F.inline(grains), *AREAS)
+    wide = keyed.groupBy("grain", "bucket").agg(*(merged_sums(area).alias(area) for area in AREAS))
     return area_long(wide, ["grain", "bucket"]).select("grain", "area", "bucket", "usage_wh", "usage_kwh")
 
 

@@ -9,6 +9,7 @@ import pytest
 from meterlens.functions.measures import MEASURES
 from meterlens.operators import dedup, usage
 from meterlens.operators.ingest import parse_readings
+from meterlens.plans.stored_tables import stored_readings
 from meterlens.sources.feed import FEED_SCHEMA
 from meterlens.streaming import closed_weeks, current_usage
 from meterlens.streaming.feed_stream import read_feed_stream
@@ -69,6 +70,12 @@ def test_weeks_close_once(spark, tmp_path):
     assert {r["kitchen_wh"] for r in profiles.filter("week = 2").collect()} == {30.0} and len(MEASURES) == 7
 
 
+def test_current_readings_are_kept_by_minute(spark, tmp_path):
+    out = run(spark, tmp_path, [ROWS[:4], ROWS[4:]], current_usage.usage_changes_stream, current_usage.write_current_usage)
+    kept = stored_readings(spark, f"{out}/readings").orderBy("ts").collect()
+    assert [(r["meter_id"], r["ts"].month, r["ts"].minute, r["kitchen_wh"]) for r in kept] == [(1, 3, 0, 40.0), (1, 3, 1, 7.0), (2, 4, 0, 3.0)]
+
+
 def test_each_reading_is_summed_once_for_its_week(spark):
     rows = [row("3/1/2022", (2022, 1, 4), 10), row("4/1/2022", (2022, 1, 11), 20), row("4/1/2022", (2022, 3, 1), 60)]
     sums = closed_weeks.week_sums_stream(spark.createDataFrame(rows, FEED_SCHEMA)).orderBy("late").collect()
