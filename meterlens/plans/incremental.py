@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,8 +81,8 @@ def ingest_increment(feed: DataFrame, state_dir: str, until=None, stop_before_co
     run = done.run + 1
     seen = Observation()
     newest = F.max(F.unix_micros("landed_at")).alias("to")
-    pending = _pending(feed, done.landed_to, until).observe(seen, newest, F.count(F.lit(1)).alias("n"))
-    write_table(routed_lines(pending), f"{state_dir}/lines/run={run}", partition_by=["table"])
+    lines = routed_lines(_pending(feed, done.landed_to, until)).observe(seen, newest, F.count(F.lit(1)).alias("n"))
+    write_table(lines, f"{state_dir}/lines/run={run}", partition_by=["table"])
     if seen.get["n"] == 0:
         return None
     if not stop_before_commit:
@@ -121,14 +121,31 @@ def _month_totals(current: DataFrame) -> DataFrame:
     return long.select(*TOTAL_COLUMNS)
 
 
+def _in_months(months: list[tuple[int, int]]) -> Column:
+    """Whether a row's year and month are among the given ones."""
+    found = F.lit(False)
+    for year, month in months:
+        found = found | ((F.col("year") == year) & (F.col("month") == month))
+    return found
+
+
+def _totals_of(log: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """The totals of all meters in the given months, from the winning readings of the log.
+
+    Whole months are read, so the log's rows move once, evenly by meter and minute, and never
+    to be matched with the meters of a run.
+    """
+    return _month_totals(dedup.latest_readings(log.filter(_in_months(months))))
+
+
 def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_commit: bool = False) -> int | None:
     """Bring the per-meter monthly totals up to date with the rows landed since the last run.
 
     The run appends its timed ok readings to a log partitioned by year and
-    month of reading time.  Only meter-months touched by the run are
-    recomputed: their winning readings (latest landed copy per minute) are
-    found in the log, pruned to the touched months, and their totals replace
-    the old ones; other totals are carried over.  A re-sent file therefore
+    month of reading time.  Only months touched by the run are recomputed:
+    their winning readings (latest landed copy per minute) are found in the
+    log, pruned to these months, and their totals replace the old ones; other
+    totals are carried over.  A re-sent file therefore
     replaces, not adds to, the values it corrects.  Totals are written as a new
     version per run; the progress record names the version readers use.
     """
@@ -145,20 +162,11 @@ def merge_month_totals(feed: DataFrame, state_dir: str, until=None, stop_before_
 
     log = spark.read.schema(T.StructType([*keyed.schema, _RUN])).parquet(f"{state_dir}/log")
     log = log.filter(F.col("run") <= F.lit(run))
-    touched = log.filter(F.col("run") == run).select("meter_id", "year", "month").distinct()
-    months = [(r["year"], r["month"]) for r in touched.select("year", "month").distinct().collect()]
-    in_months = F.lit(False)
-    for year, month in months:
-        in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
-    affected = log.filter(in_months).join(touched, ["meter_id", "year", "month"], "left_semi")
-    fresh = _month_totals(dedup.latest_readings(affected))
-
+    months = [tuple(r) for r in log.filter(F.col("run") == run).select("year", "month").distinct().collect()]
+    totals = _totals_of(log, months)
     if done.run > 0:
         old = spark.read.parquet(f"{state_dir}/totals/v={done.run}")
-        kept = old.join(touched, ["meter_id", "year", "month"], "left_anti")
-        totals = kept.unionByName(fresh)
-    else:
-        totals = fresh
+        totals = old.filter(~_in_months(months)).unionByName(totals)
     totals.write.mode("overwrite").parquet(f"{state_dir}/totals/v={run}")
     if stop_before_commit:
         return run

@@ -91,3 +91,12 @@ def test_landing_bound_reaches_the_scan(spark, tmp_path):
     pending = incremental._pending(spark.read.parquet(str(tmp_path / "feed")), 1_600_000_000_000_000, None)
     plan = pending._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(landed_at" in plan
+
+
+def test_month_totals_come_from_whole_months(spark):
+    readings = parse_readings(sliced_feed(spark)).filter("ts is not null")
+    log = readings.withColumn("year", F.year("ts")).withColumn("month", F.month("ts"))
+    totals = incremental._totals_of(log, [(2007, 1)])
+    # The log's rows are grouped only, never matched with the meters of a run.
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert {(r["year"], r["month"]) for r in totals.collect()} == {(2007, 1)}
