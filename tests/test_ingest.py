@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterlens.functions.measures import MEASURES
 from meterlens.operators.ingest import classify_lines, line_quality, parse_readings, reject_lines
 from meterlens.operators.usage import week_calendar
+from meterlens.plans import jobs
+from meterlens.sources.feed import FEED_SCHEMA
 from tests.fixtures import GOLDEN_LINES, feed_frame
 
 BASE = "1/1/2007;10:00:00;1;0;240;4;1;2;3"
@@ -136,3 +138,17 @@ def test_parse_has_no_python_evaluation(spark):
     plan = parse_readings(feed_frame(spark, GOLDEN_LINES)).filter(F.col("ts").isNotNull())
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_one_part_of_the_feed_is_written_by_many_tasks(spark, tmp_path):
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {k: spark.conf.get(k) for k in sizes}
+    rows = [(1, 1, f"file {i % 40}", i, BASE, None) for i in range(800)]
+    try:
+        for key in sizes:
+            spark.conf.set(key, "1000b")
+        readings = jobs.ingest_feed(spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1), str(tmp_path)).readings
+        assert readings.count() == 800 and len(readings.inputFiles()) > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
