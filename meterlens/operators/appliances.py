@@ -30,6 +30,15 @@ def appliance_runs(current: DataFrame, threshold_wh: float = 2.0, pause_minutes:
     return _joined(_daily_runs(marked, pause_minutes), pause_minutes)
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows in as many tasks as the session's shuffles have.
+
+    The steps that follow hold a task's rows in several orders at once. Given its number, Spark
+    does not merge small tasks into ones that need many times the memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _within(earlier: str, later: str, pause_minutes: int):
     return wall_clock_micros(F.col(later)) - wall_clock_micros(F.col(earlier)) <= pause_minutes * _MICROS_PER_MINUTE
 
@@ -44,7 +53,8 @@ def _daily_runs(marked: DataFrame, pause_minutes: int) -> DataFrame:
     before = day.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     begins = F.col("on").isNotNull() & ~F.coalesce(_within("last_on", "on", pause_minutes), F.lit(False))
     turns = (
-        marked.withColumn("last_on", F.last("on", ignorenulls=True).over(before))
+        _dealt(marked, "meter_id", "area", "date")
+        .withColumn("last_on", F.last("on", ignorenulls=True).over(before))
         .withColumn("turn", F.count_if(begins).over(so_far))
         # The last active reading of a turn ends its run: read from the end, it is the first one met.
         .withColumn("next_on", F.last("on", ignorenulls=True).over(Window.partitionBy("meter_id", "area", "date", "turn").orderBy(F.desc("ts"))))
@@ -65,7 +75,7 @@ def _joined(runs: DataFrame, pause_minutes: int) -> DataFrame:
     forward = meter.orderBy("date", "turn")
     back = meter.orderBy(F.desc("date"), F.desc("turn"))
     until_before = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = runs.select(
+    placed = _dealt(runs, "meter_id", "area").select(
         "*",
         F.last("end_ts", ignorenulls=True).over(until_before(forward)).alias("earlier_end"),
         F.last("end_ts", ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_end"),

@@ -93,6 +93,14 @@ def test_a_run_goes_on_over_midnight(spark):
     assert [tuple(r) for r in found] == [(1, "laundry", late, late + minutes(9), 2, 14.5)]
 
 
+def test_small_tasks_of_runs_are_not_merged(spark):
+    """Each task holds its readings in several orders at once, so merged tasks would need much memory."""
+    rows = [reading(meter, NOON + minutes(i), kitchen=5.0) for meter in range(20) for i in range(5)]
+    found = appliances.appliance_runs(spark.createDataFrame(rows, SCHEMA))
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert found.count() == 20
+
+
 def homes(n, readings, seed=1):
     """Made-up homes whose boiler adds 3 kW at night and whose kitchen draws what is above 1 kW by day."""
     draw = random.Random(seed)
