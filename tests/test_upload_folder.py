@@ -7,6 +7,7 @@ import re
 import pytest
 
 from meterlens.plans import jobs, queries
+from meterlens.sources.feed import read_upload_folder
 
 LINE = "1/3/2022;07:{:02d}:00;1;0;230;4;{};1;2"
 
@@ -50,3 +51,18 @@ def test_names_from_folders(spark, tmp_path):
     found = queries.upload_folder_ingest(spark, str(tmp_path / "in")).selectExpr("value", "file_name", "string(landed_at)", "line_no").collect()
     expected = {(*row, 1) for row in rows}
     assert {tuple(r) for r in found} == expected
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"in/home{i}").mkdir(parents=True)
+        (tmp_path / f"in/home{i}/a.txt").write_text("x\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "many folders")
+    try:
+        assert read_upload_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
