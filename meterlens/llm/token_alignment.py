@@ -7,7 +7,8 @@ documents that hold it, and every document's links are judged by these counts.
 
 Neither tokenizer merges across a space between two other characters, so the tokens of a
 text are those of its words in a row. Documents are gathered in chunks of a few megabytes,
-and only words that the worker doesn't know yet are encoded and aligned.
+and only words that the worker doesn't know yet are encoded and aligned. Every text is
+encoded once: its links are stored, and the corpus-wide counts are brought to them.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import json
 import os
 import re
 from functools import cache, lru_cache
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -44,9 +46,14 @@ _AT_ONCE = 2000
 #: A space that both tokenizers join to the word behind it, whatever stands around.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _RESULTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+#: Results that need no other text.
+_OWN_RESULTS = _RESULTS[:4]
+#: A chunk numbers its pairs. Each text has its pairs' numbers and how often it holds them; the
+#: chunk's first text also has the pairs and how many of the chunk's texts hold each.
+_LINKS = "chunk long, pairs array<int>, times array<long>, held array<struct<a: int, b: int, docs: long>>"
 
 
-def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+def align_tokens(docs: DataFrame, path_a: str, path_b: str, *keep: str | Column) -> DataFrame:
     """``docs`` plus what its tokens under two tokenizers have in common.
 
     ``path_a`` names a byte-level tokenizer file, ``path_b`` a sentencepiece model; both see
@@ -56,34 +63,45 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     ``groups``, such as ``12,7|9;5|6,6``. A text that is null, empty or not given back byte
     by byte by both tokenizers has no tokens: zeros and an empty string. Repeated rows are
     documents of their own. Columns with the new names are replaced; others pass through.
+
+    All but ``n_best`` and ``count_sum`` is stored before the links are judged. ``keep`` says
+    what of it the result needs, as column names or expressions; without it, everything.
     """
     names = [c for c in docs.columns if c not in (*_RESULTS, "groups")]
     whole = F.struct(*map(quoted, names))
+    others = docs.drop("text").columns
+    text_at = next(i for i, c in enumerate(names) if c not in others)
     characters = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
     chunks = -(-characters // CHUNK_CHARACTERS) or 1
     chunk = F.pmod(F.xxhash64(*(F.col(quoted(f.name)) for f in docs.schema if _hashable(f))), F.lit(chunks))
-    placed = docs.select(chunk.alias("chunk"), whole.alias("row"), F.col("text").alias("_text"))
+    placed = docs.select(chunk.alias("chunk"), whole.alias("row"))
+
+    numbers = [T.StructField(c, T.LongType()) for c in _OWN_RESULTS]
+    links = T.StructField("_token_links", T.StructType.fromDDL(_LINKS))
+    found = T.StructType([placed.schema["row"], *numbers, T.StructField("groups", T.StringType()), links])
+    linked = placed.groupBy("chunk").applyInArrow(_linked_texts(path_a, path_b, text_at), found)
+    linked = linked.select(*(f"row.{quoted(c)}" for c in names), *_OWN_RESULTS, "groups", "_token_links")
+    kept = F.struct(*(keep or map(quoted, linked.columns[:-1])))
+    linked = staged(linked.select(kept.alias("row"), "_token_links.*"), "token-links")
 
-    held = placed.select("chunk", "_text").groupBy("chunk").applyInArrow(
-        _held_pairs(path_a, path_b), "chunk long, a int, b int, docs long"
-    )
-    held = staged(held, "token-pairs")
+    held = linked.select(F.col("chunk").alias("of"), F.posexplode("held").alias("pair", "held")).select("of", "pair", "held.*")
     counts = held.groupBy("a", "b").agg(F.sum("docs").alias("docs"))
     best = F.col("docs") == F.max("docs").over(Window.partitionBy("a"))
-    wanted = held.select("chunk", "a", "b").join(counts.withColumn("best", best), ["a", "b"])
+    wanted = held.select("of", "pair", "a", "b").join(counts.withColumn("best", best), ["a", "b"])
 
-    numbers = [T.StructField(c, T.LongType()) for c in _RESULTS]
-    found = T.StructType([placed.schema["row"], *numbers, T.StructField("groups", T.StringType())])
-    judged = placed.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(_judged_texts(path_a, path_b), found)
-    return judged.select(*(f"row.{quoted(c)}" for c in names), *_RESULTS, "groups")
+    judged = T.StructType([linked.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_best", "count_sum"))])
+    texts = linked.select("chunk", "row", "pairs", "times").groupBy("chunk")
+    rows = texts.cogroup(wanted.select("of", "pair", "docs", "best").groupBy("of")).applyInArrow(_judged_texts, judged)
+    rows = rows.select(*(f"row.{quoted(c)}" for c in linked.schema["row"].dataType.names), "n_best", "count_sum")
+    return rows if keep else rows.select(*map(quoted, names), *_RESULTS, "groups")
 
 
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's byte-level tokens aligned with its sentence pieces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", *_RESULTS, digest.alias("groups_sha256"))
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return align_tokens(docs, *paths, "doc_id", *_OWN_RESULTS, digest).select("doc_id", *_RESULTS, "groups_sha256")
 
 
 def _hashable(field) -> bool:
@@ -93,13 +111,11 @@ def _hashable(field) -> bool:
 class Words:
     """Words that a worker has seen, each encoded and aligned once.
 
-    A word is a piece between two single spaces; it can hold other white space. Groups are
-    kept as text only if ``written``.
+    A word is a piece between two single spaces; it can hold other white space.
     """
 
-    def __init__(self, path_a: str, path_b: str, written: bool = True):
+    def __init__(self, path_a: str, path_b: str):
         self._vocabularies = _vocabulary_a(path_a), _vocabulary_b(path_b)
-        self._keeps_text = written
         self._forget()
 
     def _forget(self) -> None:
@@ -123,15 +139,15 @@ class Words:
         numbers = [np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) for words in split]
         return [found if len(found) and found.min() >= 0 else None for found in numbers]
 
-    def links_of(self, numbers: np.ndarray) -> np.ndarray:
-        """Pairs of all links of the given words."""
+    def links_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all links of the given words, and how many each word has."""
         ends = self.ends[numbers]
         sizes = ends - np.where(numbers > 0, self.ends[numbers - 1], 0)
-        return self.links[np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
+        return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum()), sizes
 
     def _learn(self, words: set[str]) -> None:
         # Words with white space at an edge, at the start or end of a text, keep to themselves.
-        plain = [word for word in words if word[:1].strip() and word[-1:].strip()]
+        plain = [word for word in words if word and not (word[0].isspace() or word[-1].isspace())]
         aligned: list[tuple[np.ndarray, ...]] = []
         for at in range(0, len(plain), _AT_ONCE):
             self._align(plain[at : at + _AT_ONCE], aligned)
@@ -151,11 +167,11 @@ class Words:
     def _align(self, words: list[str], aligned: list[tuple[np.ndarray, ...]]) -> None:
         """Lay both id lists over the bytes of some words and cut them where tokens of both end."""
         text = " ".join(words)
-        ids, ends = [], []
-        for encode, token_bytes in self._vocabularies:
+        whole = b" " + text.encode()
+        ids, ends, cut = [], [], np.zeros(len(whole) + 1, np.int8)
+        for encode, token_bytes, lengths in self._vocabularies:
             own = encode(text)
-            tokens = list(map(token_bytes.__getitem__, own))
-            if b"".join(tokens) != b" " + text.encode():
+            if b"".join(map(token_bytes.__getitem__, own)) != whole:
                 if len(words) == 1:
                     self.number[text] = -1
                 else:
@@ -163,25 +179,26 @@ class Words:
                         self._align([word], aligned)
                 return
             ids.append(own)
-            ends.append(dict(zip(accumulate(map(len, tokens)), count(1))))
-        cuts = sorted(ends[0].keys() & ends[1].keys())
-        to = [np.array([0, *map(index.__getitem__, cuts)]) for index in ends]
-        lasts = np.searchsorted(cuts, list(accumulate(len(word.encode()) + 1 for word in words))) + 1
-        firsts = np.concatenate([[0], lasts[:-1]])
+            ends.append(lengths[own].cumsum())
+            cut[ends[-1]] += 1
+        cuts = np.flatnonzero(cut == 2)
+        to = [np.append(0, np.searchsorted(places, cuts, "right")) for places in ends]
+        word_ends = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
+        lasts = np.searchsorted(cuts, word_ends.cumsum()) + 1
+        firsts = np.append(0, lasts[:-1])
         sizes = np.stack([*(places[lasts] - places[firsts] for places in to), lasts - firsts], axis=1)
         group, pairs, times = _links(*(np.array(own) for own in ids), *map(np.diff, to))
-        aligned.append((sizes, np.diff(np.searchsorted(group, [0, *lasts.tolist()])), pairs, times))
+        aligned.append((sizes, np.diff(np.searchsorted(group, np.append(0, lasts))), pairs, times))
         self.number.update(zip(words, count(self._known)))
         self._known += len(words)
-        if self._keeps_text:
-            groups = _written(*ids, *(places.tolist() for places in to))
-            self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
+        groups = _written(*ids, *(places.tolist() for places in to))
+        self.groups += [";".join(groups[i:j]) for i, j in zip(firsts.tolist(), lasts.tolist())]
 
 
 @lru_cache(maxsize=1)
-def _words(path_a: str, path_b: str, written: bool = True) -> Words:
-    """The worker's memory of words; asking for another kind drops the one before."""
-    return Words(path_a, path_b, written)
+def _words(path_a: str, path_b: str) -> Words:
+    """The worker's memory of words; asking for other tokenizers drops the one before."""
+    return Words(path_a, path_b)
 
 
 def _links(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -212,7 +229,7 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 @cache
 def _vocabulary_a(path: str):
-    """Encoder of a text with a space before it, and the bytes of each id; loaded once a worker.
+    """Encoder of a text with a space before it, the bytes of each id and their number; loaded once a worker.
 
     Where ids are in the order of the merges, as byte-level vocabularies have them, they are
     the ranks by which tiktoken merges, at a fifth of the time.
@@ -225,18 +242,24 @@ def _vocabulary_a(path: str):
     model = json.loads(tokenizer.to_str())["model"]
     merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
     if merged != sorted(merged):
-        return lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, token_bytes
+        return lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, token_bytes, _lengths(token_bytes)
     ranks = {token_bytes[i]: i for i in [*range(256), *merged]}
     quick = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: quick.encode_ordinary(" " + text), token_bytes
+    return lambda text: quick.encode_ordinary(" " + text), token_bytes, _lengths(token_bytes)
 
 
 @cache
 def _vocabulary_b(path: str):
-    """Encoder of a text, which adds the space itself, and the bytes of each id; loaded once a worker."""
+    """Encoder of a text, which adds the space itself, the bytes of each id and their number; loaded once a worker."""
     pieces = SentencePieceProcessor(model_file=path)
     token_bytes = {i: _piece_bytes(pieces, i) for i in range(pieces.get_piece_size())}
-    return lambda text: pieces.encode(text, num_threads=1), token_bytes
+    return lambda text: pieces.encode(text, num_threads=1), token_bytes, _lengths(token_bytes)
+
+
+def _lengths(token_bytes: dict[int, bytes]) -> np.ndarray:
+    lengths = np.zeros(max(token_bytes) + 1, np.int64)
+    lengths[list(token_bytes)] = list(map(len, token_bytes.values()))
+    return lengths
 
 
 @cache
@@ -256,48 +279,62 @@ def _piece_bytes(pieces: SentencePieceProcessor, piece_id: int) -> bytes:
     return bytes([int(piece[3:5], 16)]) if pieces.is_byte(piece_id) else piece.replace("▁", " ").encode()
 
 
-def _held_pairs(path_a: str, path_b: str):
-    """The pairs that a chunk's documents link, and how many of them do."""
+def _totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of stretches of the given sizes, which can be empty."""
+    upto = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), values.cumsum(axis=0, dtype=np.int64)])
+    ends = sizes.cumsum()
+    return upto[ends] - upto[ends - sizes]
+
+
+def _linked_texts(path_a: str, path_b: str, text_at: int):
+    """A chunk's documents with their groups, and their links in the form of ``_LINKS``."""
 
     def run(chunk: pa.Table) -> pa.Table:
-        words = _words(path_a, path_b, written=False)
-        texts = words.of(chunk.column("_text").to_pylist())
-        docs = np.zeros(len(words.pairs), np.int64)
-        for numbers in texts:
-            if numbers is not None:
-                docs[np.unique(words.links_of(np.unique(numbers)))] += 1
+        words = _words(path_a, path_b)
+        texts = words.of(pc.struct_field(chunk.column("row"), text_at).to_pylist())
+        groups = ["" if own is None else ";".join(map(words.groups.__getitem__, own.tolist())) for own in texts]
+        n_words = np.array([0 if own is None else len(own) for own in texts])
+        numbers = np.concatenate([np.zeros(0, np.int64), *(own for own in texts if own is not None)])
+        places, n_places = words.links_of(numbers)
+        text = np.repeat(np.arange(len(texts)), _totals(n_places, n_words))
+        times = words.times[places].astype(np.int64)
+
+        # Equal pairs of a text are put together.
+        keys = text << 32 | words.links[places]
+        order = keys.argsort()
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        times = np.add.reduceat(times[order], first) if len(first) else times
+        text, pairs = keys[first] >> 32, keys[first] & _LOW
+        docs = np.bincount(pairs, minlength=len(words.pairs))
         held = np.flatnonzero(docs)
-        pairs = words.pairs[held]
-        number = pa.array(np.full(len(pairs), chunk.column("chunk")[0].as_py()))
-        ids = [pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & _LOW)]
-        return pa.Table.from_arrays([number, *ids, pa.array(docs[held])], ["chunk", "a", "b", "docs"])
+        number = np.zeros(len(docs), np.int32)
+        number[held] = np.arange(len(held))
+
+        n_pairs = np.bincount(text, minlength=len(texts))
+        ends = pa.array(np.append(0, n_pairs.cumsum()).astype(np.int32))
+        ids = [pa.array(x.astype(np.int32)) for x in (words.pairs[held] >> 32, words.pairs[held] & _LOW)]
+        known = pa.StructArray.from_arrays([*ids, pa.array(docs[held])], ["a", "b", "docs"])
+        once = pa.array(np.append(0, np.full(len(texts), len(held))).astype(np.int32))
+        links = [
+            chunk.column("chunk").combine_chunks(),
+            pa.ListArray.from_arrays(ends, pa.array(number[pairs])),
+            pa.ListArray.from_arrays(ends, pa.array(times)),
+            pa.ListArray.from_arrays(once, known),
+        ]
+        results = [*_totals(words.sizes[numbers], n_words).T, _totals(times, n_pairs)]
+        columns = [chunk.column("row"), *map(pa.array, results), pa.array(groups, pa.string())]
+        columns.append(pa.StructArray.from_arrays(links, ["chunk", "pairs", "times", "held"]))
+        return pa.Table.from_arrays(columns, ["row", *_OWN_RESULTS, "groups", "_token_links"])
 
     return run
 
 
-def _judged_texts(path_a: str, path_b: str):
+def _judged_texts(chunk: pa.Table, counts: pa.Table) -> pa.Table:
     """A chunk's documents with the corpus-wide counts of their links."""
-
-    def run(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        words = _words(path_a, path_b)
-        texts = words.of(chunk.column("_text").to_pylist())
-        known = counts.column("a").to_numpy().astype(np.int64) << 32 | counts.column("b").to_numpy()
-        # Pairs of other chunks' words have no count here, and no text of this one asks for them.
-        _, here, there = np.intersect1d(words.pairs, known, return_indices=True)
-        docs, best = np.zeros((2, len(words.pairs)), np.int64)
-        docs[here], best[here] = (counts.column(c).to_numpy()[there] for c in ("docs", "best"))
-        sums = [words.times, words.times * best[words.links], words.times * docs[words.links]]
-        upto = np.concatenate([np.zeros((1, 3), np.int64), np.stack(sums, axis=1).cumsum(axis=0)])
-        ends = np.concatenate([[0], words.ends])
-        values = np.hstack([words.sizes, upto[ends[1:]] - upto[ends[:-1]]])
-        results, groups = np.zeros((len(texts), len(_RESULTS)), np.int64), []
-        for i, numbers in enumerate(texts):
-            if numbers is None:
-                groups.append("")
-            else:
-                results[i] = values[numbers].sum(axis=0)
-                groups.append(";".join(map(words.groups.__getitem__, numbers.tolist())))
-        columns = [chunk.column("row"), *(pa.array(c) for c in results.T), pa.array(groups, pa.string())]
-        return pa.Table.from_arrays(columns, ["row", *_RESULTS, "groups"])
-
-    return run
+    values = np.zeros((counts.num_rows, 2), np.int64)
+    values[counts.column("pair").to_numpy()] = np.stack([counts.column(c).to_numpy() for c in ("best", "docs")], axis=1)
+    n_pairs = pc.list_value_length(chunk.column("pairs")).to_numpy().astype(np.int64)
+    pairs, times = (pc.list_flatten(chunk.column(c)).to_numpy() for c in ("pairs", "times"))
+    results = _totals(values[pairs] * times[:, None], n_pairs)
+    return pa.Table.from_arrays([chunk.column("row"), *map(pa.array, results.T)], ["row", "n_best", "count_sum"])

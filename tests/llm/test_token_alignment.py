@@ -110,5 +110,19 @@ def test_memory_is_emptied(monkeypatch):
         assert ("" if numbers is None else ";".join(words.groups[n] for n in numbers)) == written(whole(text))
 
 
+def test_texts_are_read_once(spark, small_dir):
+    # What is left to do after the links are stored needs neither texts nor tokenizers.
+    files = ta.token_alignment(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "documents.parquet" in f]
+
+
+def test_only_kept_columns(spark):
+    rows = spark.createDataFrame([(1, "The cat sat."), (2, None)], "doc_id long, text string")
+    found = ta.align_tokens(rows, A, B, "doc_id", "n_links").orderBy("doc_id")
+    everything = ta.align_tokens(rows, A, B).orderBy("doc_id").select(*found.columns)
+    assert found.columns == ["doc_id", "n_links", "n_best", "count_sum"]
+    assert found.collect() == everything.collect()
+
+
 def test_no_rows(spark):
     assert ta.align_tokens(spark.createDataFrame([], "doc_id long, text string"), A, B).count() == 0
