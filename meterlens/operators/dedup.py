@@ -2,15 +2,15 @@
 
 Files are re-sent with corrections and lines repeat, so a meter minute can
 appear many times.  The winner is the copy landed last, then the largest line
-number; rows still tied are identical.  Choosing it is a ``max`` over a struct
-led by ``(landed_at, line_no)``: an associative, commutative reduction that gives the same table
-whatever the order or repetition of the input batches.
+number; rows still tied are identical.  It ranks first among the rows of its meter and
+minute, which gives the same table whatever the order or repetition of the input batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meterlens.functions.measures import MEASURES, exact_mean, exact_sum
 
@@ -23,7 +23,10 @@ CURRENT_COLUMNS = (
     *MEASURES,
 )
 
-_PAYLOAD = ("landed_at", "line_no", "site_id", "file_name", *MEASURES)
+#: Where a reading comes from, in the order in which copies are compared.
+_PLACE = ("landed_at", "line_no", "site_id", "file_name")
+
+_PAYLOAD = (*_PLACE, *MEASURES)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -33,10 +36,18 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
-    # Few minutes repeat, so combining before the shuffle would only sort every row twice.
-    spread = rows.repartition("meter_id", "ts")
-    best = spread.groupBy("meter_id", "ts").agg(F.max(F.struct(*_PAYLOAD)).alias("_w"))
-    return best.select("meter_id", "ts", *(F.col(f"_w.{c}").alias(c) for c in _PAYLOAD))
+    """The first of the ranked rows of each meter and minute.
+
+    Rows are ranked by their place, so that measures which a job does not use are never shuffled.
+    Copies of one line are identical; only rows without a full place are compared by measures too.
+    """
+    placed = F.col("landed_at").isNotNull() & F.col("line_no").isNotNull() & F.col("file_name").isNotNull()
+    ranked = rows.withColumn("_unplaced", F.when(~placed, F.struct(*MEASURES)))
+    # Given its number, Spark does not merge tasks by their compressed size into ones that need more memory.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    minute = Window.partitionBy("meter_id", "ts").orderBy(*(F.desc(c) for c in (*_PLACE, "_unplaced")))
+    best = ranked.repartition(tasks, "meter_id", "ts").withColumn("_rank", F.row_number().over(minute))
+    return best.filter(F.col("_rank") == 1).select("meter_id", "ts", *_PAYLOAD)
 
 
 def merge_target_schema(readings: DataFrame):
