home_energy_report: total the readings once instead of twice

Symptom: the feed was scanned, parsed and shuffled twice for one report.
Evidence: the households' months are read for the report and again for the homes that each is compared with; 7,975,167 rows were read and 231 MB shuffled for a feed of 3,981,425 lines (0.06 GB).
Fix: the months are written beside the report and read back for both uses; they have one row per meter and month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1839 -> 1136 s, shuffle 5.77 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.64 GB, longest task 62 -> 57 s, peak JVM execution memory of a task 273 -> 111 MB; at 6 GB of input CPU 9584 -> 5565 s, shuffle 41.01 -> 18.50 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 3.84 GB, longest task 72 -> 74 s, peak JVM execution memory of a task 520 -> 487 MB; with hot keys, at 1 GB of input CPU 1604 -> 1050 s, shuffle 5.74 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.66 GB, longest task 57 -> 57 s, peak JVM execution memory of a task 273 -> 111 MB.

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from meterlens.functions.clock import wall_clock_micros
 from meterlens.functions.measures import AREAS, MEASURES, banded_sum, banded_total, exact_mean, exact_sum, merged_sums
+from meterlens.sources.sinks import write_and_read
 
 _POWER = "active_power_kw"
 #: Differences up to this size come from rounding, not from the readings.
@@ -47,10 +48,12 @@ def daily_usage_vs_habit(current: DataFrame) -> DataFrame:
     return days.withColumn("ratio", F.when(F.col("expected_kwh") > 0, F.col("actual_kwh") / F.col("expected_kwh")))
 
 
-def home_energy_report(current: DataFrame, sites: DataFrame) -> DataFrame:
+def home_energy_report(current: DataFrame, sites: DataFrame, months_dir: str | None = None) -> DataFrame:
     """Every household's month: total and metered energy, the rest, and the mean of similar homes.
 
-    Similar homes are the other meters on the same kind of site in that month.
+    Similar homes are the other meters on the same kind of site in that month. Given a
+    ``months_dir``, the households' months are kept there, as they are read again for the homes
+    that they are compared with; without one the readings are totalled twice.
     """
     months = current.groupBy("meter_id", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         F.count("*").alias("minutes"),
@@ -58,6 +61,8 @@ def home_energy_report(current: DataFrame, sites: DataFrame) -> DataFrame:
         *((exact_sum(measure) / 1000).alias(f"{area}_kwh") for area, measure in AREAS.items()),
         F.max_by("site_id", "ts").alias("site_id"),
     )
+    if months_dir:
+        months = write_and_read(months, months_dir)
     kinds = months.join(sites.select("site_id", "kind"), "site_id", "left").withColumn("mean_kw", F.col("kw") / F.col("minutes"))
     alike = ["kind", "year", "month"]
     groups = kinds.filter("kind is not null").groupBy(*alike).agg(F.count("*").alias("homes"), F.sum("mean_kw").alias("homes_kw"))

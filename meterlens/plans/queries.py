@@ -487,8 +487,9 @@ def daily_usage_vs_habit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def home_energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly energy report of every household, written as a result table."""
-    report = household.home_energy_report(_latest(spark, tables_dir), _sites(spark, tables_dir))
-    return write_and_read(report, new_output_dir(spark, "home_energy_report"))
+    out = new_output_dir(spark, "home_energy_report")
+    report = household.home_energy_report(_latest(spark, tables_dir), _sites(spark, tables_dir), f"{out}/months")
+    return write_and_read(report, f"{out}/report")
 
 
 def fleet_hourly_load_utc(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_home_report(current, sites):
     assert (rows[3]["kind"], rows[3]["peers"], rows[3]["peers_mean_kw"]) == (None, 0, None)
 
 
+def test_home_report_totals_readings_once(current, sites, tmp_path):
+    plain = household.home_energy_report(current, sites)
+    kept = household.home_energy_report(current, sites, str(tmp_path / "months"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, plain.collect()))
+    # Only readings have a voltage: what is left to run no longer reads them.
+    assert "voltage_v" not in kept._jdf.queryExecution().analyzed().toString()
+    nobody = household.home_energy_report(current.limit(0), sites, str(tmp_path / "none"))
+    assert nobody.collect() == []
+
+
 def test_fleet_load(current, sites):
     rows = {r["hour_utc"]: tuple(r)[1:3] for r in household.fleet_hourly_load_utc(current, sites).collect()}
     assert rows == {dt.datetime(2022, 3, 1, 9): (4, 2), dt.datetime(2022, 3, 2, 9): (1, 1), None: (1, 1)}
