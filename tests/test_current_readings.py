@@ -6,6 +6,8 @@ import datetime as dt
 
 from meterlens.functions.measures import MEASURES
 from meterlens.operators import dedup
+from meterlens.plans import queries
+from tests.fixtures import GOLDEN_LINES, feed_frame
 
 MINUTE = dt.datetime(2022, 3, 1, 10, 0)
 LANDED = dt.datetime(2022, 3, 2, tzinfo=dt.timezone.utc)
@@ -59,3 +61,14 @@ def test_measures_that_a_job_does_not_use_are_not_shuffled(spark):
     current = dedup.latest_readings(spark.createDataFrame([reading()], SCHEMA))
     moved = shuffled_columns(current.groupBy("meter_id").sum("kitchen_wh"))
     assert "kitchen_wh" in moved and "voltage_v" not in moved
+
+
+def test_hourly_usage_shuffles_the_areas_and_no_other_measure(spark, tmp_path):
+    # Every line comes twice, as in an upload that was stored again.
+    feed = feed_frame(spark, GOLDEN_LINES)
+    feed.union(feed).write.parquet(str(tmp_path / "meter_feed.parquet"))
+    hourly = queries.clean_hourly_usage(spark, str(tmp_path))
+    moved = shuffled_columns(hourly)
+    assert [m for m in MEASURES if m in moved] == list(queries.AREA_MEASURES)
+    feed.dropDuplicates().write.parquet(str(tmp_path / "once" / "meter_feed.parquet"))
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, queries.clean_hourly_usage(spark, str(tmp_path / "once")).collect()))
